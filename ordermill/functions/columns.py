@@ -105,7 +105,8 @@ def double_text(c) -> Column:
     Spark writes doubles the way Java does, switching to ``d.dddE±n`` below
     1e-3 and from 1e7 on; those are expanded back to plain decimals here.
     """
-    s = _col(c).cast("string")
+    # Adding 0.0 turns -0.0 into 0.0, so zero has one spelling.
+    s = (_col(c).cast("double") + F.lit(0.0)).cast("string")
     sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     body = F.regexp_replace(s, "^-", "")
     mant = F.regexp_extract(body, r"^([0-9.]+)E", 1)
