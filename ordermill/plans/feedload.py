@@ -63,7 +63,13 @@ def quarantine_table(wh: Warehouse) -> DataFrame:
     return q.select("file_name", "line_no", "landed_at", "line", "reason")
 
 
-def ingest_feed(wh: Warehouse, lines: DataFrame, at: datetime | None = None, skip_loaded: bool = True) -> DataFrame:
+def ingest_feed(
+    wh: Warehouse,
+    lines: DataFrame,
+    at: datetime | None = None,
+    skip_loaded: bool = True,
+    broadcast_headers: bool | None = None,
+) -> DataFrame:
     """Load the loadable lines of files not loaded yet into the bronze feed
     table (stamped with the load time) and their rejected lines into the
     quarantine; returns every loaded feed row in the 18 source columns plus
@@ -73,7 +79,7 @@ def ingest_feed(wh: Warehouse, lines: DataFrame, at: datetime | None = None, ski
     done = loaded_rows(wh)
     if skip_loaded and done is not None:
         lines = lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
-    classified = feed.classify_lines(lines)
+    classified = feed.classify_lines(lines, broadcast_headers=broadcast_headers)
     rows = feed.typed_rows(classified).withColumn(BRONZE_STAMP, stamp_literal(at))
     _write_by_file(rows, _dir(wh, FEED_TABLE))
     _write_by_file(feed.rejected_lines(classified), _dir(wh, QUARANTINE_TABLE))

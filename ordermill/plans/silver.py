@@ -73,6 +73,12 @@ def add_price_measures(lines: DataFrame, broadcast_groups: bool) -> DataFrame:
     is the ceiling of sales over price, NULL when the price is 0 or NULL.
     """
     df = with_group_stats(lines, PRICE_GROUP, {"__group_min": F.min("sales")}, broadcast_groups)
+    return price_measures_from_min(df)
+
+
+def price_measures_from_min(df: DataFrame) -> DataFrame:
+    """The three price measures from each line's ``__group_min``, the
+    cheapest sale of its group (dropped from the result)."""
     price = round_cents("__group_min")
     df = df.withColumn("potential_selling_price", price)
     df = df.withColumn("potential_delivery_charges", F.col("sales") - F.col("potential_selling_price"))

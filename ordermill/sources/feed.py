@@ -94,13 +94,21 @@ def _value(c: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
 
 
-def classify_lines(lines: DataFrame, max_broadcast_files: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, max_broadcast_files: int = DEFAULT_BROADCAST_ROWS, broadcast_headers: bool | None = None
+) -> DataFrame:
     """Every non-header line with its 18 raw column values (by header name),
     ``kind`` ('skipped' or 'data') and ``reason``: NULL for a loadable line,
-    otherwise the first broken rule."""
+    otherwise the first broken rule.
+
+    The per-file header table is broadcast when it has at most
+    ``max_broadcast_files`` rows; ``broadcast_headers`` skips that check for
+    callers that already know the number of files (a streaming batch)."""
     split = split_lines(lines)
     positions = header_positions(split)
-    if has_at_most(positions.select("file_name"), max_broadcast_files):
+    if broadcast_headers is None:
+        broadcast_headers = has_at_most(positions.select("file_name"), max_broadcast_files)
+    if broadcast_headers:
         positions = F.broadcast(positions)
     data = split.filter(F.col("kind") != "header").join(positions, "file_name", "left")
     vals = {c: _value(c) for c in SOURCE_COLUMNS}
