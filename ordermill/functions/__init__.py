@@ -13,7 +13,7 @@ from ordermill.functions.columns import (
     postal_code_text,
     replace_prefix,
     round_cents,
-    test_customer_reason,
+    customer_drop_reason,
     unix_date_utc,
 )
 
@@ -30,6 +30,6 @@ __all__ = [
     "postal_code_text",
     "replace_prefix",
     "round_cents",
-    "test_customer_reason",
+    "customer_drop_reason",
     "unix_date_utc",
 ]

@@ -82,7 +82,7 @@ def id_prefix(c, sep: str = "-") -> Column:
     return F.substring_index(_col(c), sep, 1)
 
 
-def test_customer_reason(c, words=TEST_CUSTOMER_WORDS) -> Column:
+def customer_drop_reason(c, words=TEST_CUSTOMER_WORDS) -> Column:
     """Why a customer name marks test data: 'null_name', the first keyword it
     contains (lower-cased, even inside a word), or NULL for a real customer."""
     col = _col(c)
@@ -95,7 +95,7 @@ def test_customer_reason(c, words=TEST_CUSTOMER_WORDS) -> Column:
 
 def is_test_customer(c, words=TEST_CUSTOMER_WORDS) -> Column:
     """True for a NULL name or one containing a test keyword."""
-    return test_customer_reason(c, words).isNotNull()
+    return customer_drop_reason(c, words).isNotNull()
 
 
 def double_text(c) -> Column:

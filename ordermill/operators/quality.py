@@ -8,7 +8,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions import id_prefix, is_test_customer, name_initials, parse_day_first, test_customer_reason
+from ordermill.functions import id_prefix, is_test_customer, name_initials, parse_day_first, customer_drop_reason
 from ordermill.schemas import ORDER_LINE_KEY, PRODUCT_MAX_LENGTHS
 
 PLACE_COLUMNS = ["customer_id", "customer_name", "country", "city", "state", "region", "postal_code"]
@@ -79,7 +79,7 @@ def customer_id_prefix_repair(mismatches: DataFrame) -> DataFrame:
 
 def test_customer_rows(df: DataFrame) -> DataFrame:
     """Rows the silver build drops as test data, with the reason."""
-    reason = test_customer_reason("customer_name")
+    reason = customer_drop_reason("customer_name")
     return df.select("row_id", "customer_id", "customer_name", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
