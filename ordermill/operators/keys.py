@@ -36,20 +36,32 @@ def sort_columns(cols: Sequence[Column | str], nulls_last: bool = True) -> list[
     return out
 
 
+# Sets up to this many rows are numbered in one task; larger ones in parallel.
+SINGLE_TASK_ROWS = 200_000
+
+
 def assign_positions(
     df: DataFrame,
     order_by: Sequence[Column],
     name: str,
     offset: Column | int = 0,
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
-    """Add ``name``: 1-based position of each row in ``order_by`` plus ``offset``
-    (a literal or a one-value Column such as a scalar subquery result).
+    """Add ``name``: 1-based position of each row in ``order_by`` plus ``offset``.
 
     ``order_by`` must be a total order over the rows for the numbering to be
     fully determined; rows that tie receive consecutive numbers in an open
-    order.  Needs a checkpoint folder on the session.
+    order.  A set of at most ``single_task_rows`` rows (counted first, the
+    count stopping past the limit) is numbered by one window task; a larger
+    one is range-partitioned and numbered in parallel, which needs a
+    checkpoint folder on the session.
     """
+    off = offset if isinstance(offset, Column) else F.lit(offset)
+    if df.limit(single_task_rows + 1).count() <= single_task_rows:
+        # Bounded by the check above: one sorted task is cheaper here.
+        pos = F.row_number().over(Window.orderBy(*order_by))
+        return df.withColumn(name, pos.cast("long") + off)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(max(n, 1), *order_by).sortWithinPartitions(*order_by)
@@ -60,7 +72,6 @@ def assign_positions(
     counts = numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
-    off = offset if isinstance(offset, Column) else F.lit(offset)
     # One row per partition: its size is bounded by the partition count.
     out = numbered.join(F.broadcast(offsets), "__pid").withColumn(
         name, (F.col("__before") + F.col("__pos") + F.lit(1) + off)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.cleaning import stamp_literal
-from ordermill.plans.silver import build_silver
+from ordermill.plans.silver import write_silver
 from ordermill.schemas import BRONZE_STAMP, SOURCE_COLUMNS
 from ordermill.sources import feed
 from ordermill.sources.warehouse import Warehouse
@@ -105,5 +105,4 @@ def merge_feed_into_silver(wh: Warehouse, lines: DataFrame, at: datetime | None
     order in which files were loaded."""
     at = at or datetime.now()
     ingest_feed(wh, lines, at)
-    merged = build_silver(merged_bronze_rows(wh), at)
-    return wh.replace(merged, "silver", "order_lines")
+    return write_silver(wh, merged_bronze_rows(wh), at)

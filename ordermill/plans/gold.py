@@ -74,9 +74,9 @@ def upsert_products(wh: Warehouse, key_mode: str = "stable") -> DataFrame:
 
 
 def dimension_sizes_ok(frames: dict[str, DataFrame], limit: int = DEFAULT_BROADCAST_ROWS) -> dict[str, bool]:
-    """Which written dimensions are small enough to broadcast (row counts of
-    Parquet tables come from file footers)."""
-    return {name: has_at_most(df, limit) for name, df in frames.items()}
+    """Which written dimensions are small enough to broadcast.  The frames are
+    written Parquet tables, whose row counts come from the file footers."""
+    return {name: df.count() <= limit for name, df in frames.items()}
 
 
 def load_dimensions(wh: Warehouse, silver: DataFrame) -> dict[str, DataFrame]:

@@ -43,7 +43,7 @@ from ordermill.plans.bronze import bronze_rows, load_bronze
 from ordermill.plans.feedload import ingest_feed, merge_feed_into_silver, quarantine_table
 from ordermill.plans.nightly import run_nightly_load
 from ordermill.plans.report import exploratory_report
-from ordermill.plans.silver import build_silver
+from ordermill.plans.silver import build_silver, write_silver
 from ordermill.schemas import BRONZE_STAMP, ORDER_LINE_KEY, PRICE_GROUP, SOURCE_COLUMNS
 from ordermill.sources import feed
 from ordermill.sources.warehouse import Warehouse
@@ -338,7 +338,7 @@ def build_silver_tables(wh: Warehouse, extract_df: DataFrame, at: datetime | Non
     at = at or datetime.now()
     wh.create_layers()
     b = load_bronze(wh, extract_df, at)
-    return wh.replace(build_silver(b, at), "silver", "order_lines")
+    return write_silver(wh, b, at)
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,8 +348,11 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seeded_product_warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
+    """A job warehouse with silver built from the extract and the product
+    dimension as given."""
     wh = job_warehouse(spark, data_dir, job)
-    build_silver_tables(wh, extract(spark, data_dir))
+    wh.create_layers()
+    write_silver(wh, bronze(spark, data_dir))
     gold.seed_table(wh, "gold", "dim_product", source_table(spark, data_dir, "product_dim"))
     return wh
 
@@ -390,9 +393,7 @@ def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _star_warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
-    wh = _seeded_product_warehouse(spark, data_dir, job)
-    wh.create_star_tables()
-    return wh
+    return _seeded_product_warehouse(spark, data_dir, job)
 
 
 def gold_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,7 +405,8 @@ def gold_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dimension_job(spark: SparkSession, data_dir: str, table: str, build) -> DataFrame:
     wh = job_warehouse(spark, data_dir, table + "_load")
-    s = build_silver_tables(wh, extract(spark, data_dir))
+    wh.create_layers()
+    s = write_silver(wh, bronze(spark, data_dir))
     return wh.replace(build(s), "gold", table)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.operators.keys import ensure_checkpoint_dir
 from ordermill.plans import gold
 from ordermill.plans.bronze import load_bronze, read_extract_csv
-from ordermill.plans.silver import build_silver
+from ordermill.plans.silver import write_silver
 from ordermill.sources.warehouse import Warehouse
 
 STAGES = ["warehouse_schema_setup", "bronze_load", "silver_build", "product_dim_upsert"]
@@ -41,7 +41,7 @@ def run_nightly_load(
     at = at or datetime.now()
     warehouse_schema_setup(wh, product_seed)
     bronze = load_bronze(wh, extract, at)
-    wh.replace(build_silver(bronze, at), "silver", "order_lines")
+    write_silver(wh, bronze, at)
     return gold.upsert_products(wh, "stable")
 
 

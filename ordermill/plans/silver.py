@@ -37,6 +37,7 @@ from ordermill.operators.cleaning import (
 )
 from ordermill.operators.joins import DEFAULT_BROADCAST_ROWS, distinct_at_most, with_group_stats
 from ordermill.schemas import BRONZE_STAMP, ORDER_LINE_KEY, PRICE_GROUP, SILVER_COLUMNS
+from ordermill.sources.warehouse import Warehouse
 
 
 def parse_order_dates(df: DataFrame, strict: bool = True) -> DataFrame:
@@ -89,6 +90,26 @@ def price_measures_from_min(df: DataFrame) -> DataFrame:
     return df.withColumn("potential_quantities", qty).drop("__group_min")
 
 
+def silver_lines(bronze: DataFrame) -> DataFrame:
+    """Rules 1 to 6 in silver's shape, without the price measures: one row
+    per (order ID, product ID) with the postal code as text and the bronze
+    stamp kept."""
+    lines = cleaned_lines(bronze).drop("row_id")
+    if "landed_at" in lines.columns:
+        lines = lines.drop("landed_at")
+    lines = lines.withColumn("postal_code", postal_code_text("postal_code"))
+    if BRONZE_STAMP not in lines.columns:
+        lines = lines.withColumn(BRONZE_STAMP, F.lit(None).cast("timestamp_ntz"))
+    return lines
+
+
+def finish_silver(lines: DataFrame, at: datetime, broadcast_groups: bool) -> DataFrame:
+    """Rule 7 and the silver stamp over :func:`silver_lines` output."""
+    df = add_price_measures(lines, broadcast_groups)
+    df = df.withColumn("data_ingestion_timestamp_silver", stamp_literal(at))
+    return df.select(*SILVER_COLUMNS)
+
+
 def build_silver(
     bronze: DataFrame,
     at: datetime | None = None,
@@ -100,16 +121,29 @@ def build_silver(
     ``landed_at`` for rows that arrived in later delta files.  The per-group
     price table is broadcast when the input has at most
     ``max_broadcast_groups`` (category, sub-category) pairs, which is checked
-    on the input's two key columns only.
+    on the input's two key columns only.  To write silver, prefer
+    :func:`write_silver`, which computes the deduplicated lines once.
     """
     at = at or datetime.now()
     small = distinct_at_most(bronze, PRICE_GROUP, max_broadcast_groups)
-    lines = cleaned_lines(bronze).drop("row_id")
-    if "landed_at" in lines.columns:
-        lines = lines.drop("landed_at")
-    lines = lines.withColumn("postal_code", postal_code_text("postal_code"))
-    if BRONZE_STAMP not in lines.columns:
-        lines = lines.withColumn(BRONZE_STAMP, F.lit(None).cast("timestamp_ntz"))
-    df = add_price_measures(lines, small)
-    df = df.withColumn("data_ingestion_timestamp_silver", stamp_literal(at))
-    return df.select(*SILVER_COLUMNS)
+    return finish_silver(silver_lines(bronze), at, small)
+
+
+def write_silver(
+    wh: Warehouse,
+    bronze: DataFrame,
+    at: datetime | None = None,
+    max_broadcast_groups: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Build silver from bronze and replace the silver table; returns it.
+
+    The deduplicated lines are written once to a staging version; the price
+    table is then aggregated from that copy (a scan of three columns) and
+    joined back, so the shuffle of rule 6 runs once and the large side is
+    never shuffled for rule 7.
+    """
+    at = at or datetime.now()
+    staged_path = wh.stage(silver_lines(bronze), "silver", "order_lines_staged")
+    staged = wh.spark.read.parquet(staged_path)
+    small = distinct_at_most(staged, PRICE_GROUP, max_broadcast_groups)
+    return wh.replace(finish_silver(staged, at, small), "silver", "order_lines")

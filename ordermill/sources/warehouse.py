@@ -57,12 +57,13 @@ class Warehouse:
             )
 
     def create_star_tables(self) -> None:
-        """Create the six gold dimensions and the sales fact, empty, where absent."""
+        """Create the six gold dimensions and the sales fact, empty, where
+        absent.  Only catalog entries are made; no data is written."""
         self.create_layers()
         for table, schema in GOLD_TABLES.items():
             if not self.exists("gold", table):
-                empty = self.spark.createDataFrame([], schema)
-                self.replace(empty, "gold", table)
+                path = f"{self.table_dir('gold', table)}/{self._new_version()}"
+                self.spark.catalog.createTable(self.name("gold", table), path=path, source="parquet", schema=schema)
 
     def setup(self) -> None:
         """Schema setup: namespaces and empty star tables."""
