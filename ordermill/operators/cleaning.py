@@ -15,12 +15,16 @@ from ordermill.functions import is_test_customer, replace_prefix
 
 
 def drop_all_null_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Keep rows with at least one non-NULL value among ``cols`` (default: all)."""
+    """Keep rows with at least one non-NULL value among ``cols`` (default: all).
+
+    The test is one ``greatest`` over the columns' not-NULL flags rather than
+    a chain of ORs: the optimizer derives constraints from every OR branch,
+    and over many columns that derivation grows without bound.
+    """
     cols = list(cols or df.columns)
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.col(c).isNotNull()
-    return df.filter(cond)
+    if len(cols) == 1:
+        return df.filter(F.col(cols[0]).isNotNull())
+    return df.filter(F.greatest(*[F.col(c).isNotNull() for c in cols]))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
