@@ -155,13 +155,22 @@ def distinct_column_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def approx_column_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: exact row count and a HyperLogLog++ estimate of distinct
-    non-NULL values (relative standard deviation ``rsd``)."""
-    aggs = [F.count(F.lit(1)).alias("__rows")] + [
-        F.approx_count_distinct(F.col(c), rsd).alias(f"__a{i}") for i, c in enumerate(df.columns)
-    ]
-    wide = df.agg(*aggs)
-    pairs = [
-        F.struct(F.lit(c).alias("column_name"), F.col("__rows").alias("rows"), F.col(f"__a{i}").cast("double").alias("approx_distinct"))
-        for i, c in enumerate(df.columns)
-    ]
-    return wide.select(F.explode(F.array(*pairs)).alias("__p")).select("__p.*")
+    non-NULL values (relative standard deviation ``rsd``).
+
+    The rows are unpivoted to (column, value) first, so each column keeps one
+    sketch in the aggregation buffer and the partial aggregation ships one
+    sketch per column per task.
+    """
+    stacked = _stacked_values(df, df.columns)
+    present = ~(F.col("t").isNull() & F.col("l").isNull() & F.col("d").isNull())
+    value = F.when(present, F.struct("t", "l", "d"))
+    out = stacked.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct(value, rsd).cast("double").alias("approx_distinct"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(out, "column_name", "left").select(
+        "column_name",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"),
+    )
