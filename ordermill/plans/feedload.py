@@ -79,7 +79,9 @@ def ingest_feed(
     done = loaded_rows(wh)
     if skip_loaded and done is not None:
         lines = lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
-    classified = feed.classify_lines(lines, broadcast_headers=broadcast_headers)
+    # Parse once: the classified lines are staged, and both outputs read the copy.
+    staged = wh.stage(feed.classify_lines(lines, broadcast_headers=broadcast_headers), "bronze", "feed_classified")
+    classified = wh.spark.read.parquet(staged)
     rows = feed.typed_rows(classified).withColumn(BRONZE_STAMP, stamp_literal(at))
     _write_by_file(rows, _dir(wh, FEED_TABLE))
     _write_by_file(feed.rejected_lines(classified), _dir(wh, QUARANTINE_TABLE))

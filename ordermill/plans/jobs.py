@@ -504,7 +504,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rebuilt over the extract and every loadable feed row, replaced in
     the warehouse."""
     wh = job_warehouse(spark, data_dir, "silver_incremental_merge")
-    build_silver_tables(wh, extract(spark, data_dir))
+    wh.create_layers()
+    load_bronze(wh, extract(spark, data_dir))
     return merge_feed_into_silver(wh, feed_lines(spark, data_dir))
 
 
@@ -545,6 +546,7 @@ def product_dim_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = job_warehouse(spark, data_dir, "product_dim_daily_replay")
     wh.create_layers()
     start = source_table(spark, data_dir, "product_dim")
-    final, outcomes = gold.replay_product_days(start, feed_rows(spark, data_dir))
+    loaded = ingest_feed(wh, feed_lines(spark, data_dir))
+    final, outcomes = gold.replay_product_days(start, loaded)
     wh.replace(outcomes, "gold", "dim_product_replay_days")
     return wh.replace(final, "gold", "dim_product")

@@ -61,11 +61,11 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return df.withColumn("kind", kind)
 
 
-def header_positions(split: DataFrame) -> DataFrame:
+def header_positions(lines: DataFrame) -> DataFrame:
     """One row per file: for each of the 18 columns, the 1-based position of
     its header field (names trimmed, lower-cased, blanks and hyphens as '_'),
-    or 0 when the header lacks it."""
-    headers = split.filter(F.col("kind") == "header").select(
+    or 0 when the header lacks it.  Only line 1 of each file is parsed."""
+    headers = split_lines(lines.filter(F.col("line_no") == 1)).select(
         "file_name",
         F.transform("fields", lambda f: F.lower(F.regexp_replace(F.trim(f), "[ -]", "_"))).alias("__names"),
     )
@@ -105,7 +105,7 @@ def classify_lines(
     ``max_broadcast_files`` rows; ``broadcast_headers`` skips that check for
     callers that already know the number of files (a streaming batch)."""
     split = split_lines(lines)
-    positions = header_positions(split)
+    positions = header_positions(lines)
     if broadcast_headers is None:
         broadcast_headers = has_at_most(positions.select("file_name"), max_broadcast_files)
     if broadcast_headers:
