@@ -139,7 +139,10 @@ class SilverMerger:
         cand = self._cleaned(rows).withColumn("order_month", _month())
         state = self.state()
         keys = cand.select(*ORDER_LINE_KEY).distinct().withColumn("__c", F.lit(1))
-        hit = null_safe_join(state.select(*ORDER_LINE_KEY, "order_month"), keys, ORDER_LINE_KEY, "inner")
+        # A batch's keys are few next to the state: broadcast them (after a
+        # bounded count) so the state's key columns are scanned, not shuffled.
+        small = has_at_most(keys, DEFAULT_BROADCAST_ROWS)
+        hit = null_safe_join(state.select(*ORDER_LINE_KEY, "order_month"), keys, ORDER_LINE_KEY, "inner", broadcast_right=small)
         touched = hit.select("order_month").unionByName(cand.select("order_month")).distinct()
         # One row per calendar month: a bounded list.
         months = sorted(r["order_month"] for r in touched.collect())
