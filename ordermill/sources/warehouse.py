@@ -142,29 +142,6 @@ class Warehouse:
         """Replace a table's schema and contents; returns the written rows."""
         return self.publish(layer, table, self.stage(df, layer, table, partition_by))
 
-    # -- append-only tables -----------------------------------------------
-    def _append_dir(self, layer: str, table: str) -> str:
-        return f"{self.table_dir(layer, table)}/appends"
-
-    def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Append rows as a new load folder of an append-only table and return
-        the appended rows.  Existing loads are never rewritten; a failed
-        append leaves no visible folder (uncommitted output stays hidden)."""
-        path = f"{self._append_dir(layer, table)}/load={self._new_version()}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def read_appended(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """All loads of an append-only table, or None before the first load."""
-        path = self._append_dir(layer, table)
-        try:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField("load", T.StringType())]))
-            return reader.parquet(path).drop("load")
-        except Exception:  # no load has been committed yet
-            return None
-
     def publish_view(self, layer: str, view: str, select_sql: str) -> DataFrame:
         """Create or replace a catalog view; it is evaluated whenever read."""
         self.create_layers()

@@ -93,6 +93,7 @@ def test_odd_lines(spark):
     classified = feed.classify_lines(df)
     reasons = {r["line_no"]: r["reason"] for r in feed.rejected_lines(classified).collect()}
     assert reasons == {5: "field_count", 6: "row_id", 7: "date", 8: "postal_code", 9: "sales"}
+    assert sorted(set(reasons.values()), key=feed.REJECT_REASONS.index) == feed.REJECT_REASONS
     rows = {r["line_no"]: r for r in feed.typed_rows(classified).collect()}
     assert set(rows) == {2, 10}
     assert rows[2]["sales"] == 12.5 and rows[2]["postal_code"] == 2108.0 and rows[2]["customer_name"] == "Lee, Ann"
