@@ -68,3 +68,15 @@ def test_column_pruning_reaches_the_scan(spark, small_dir):
     formatted = plan_text(scan, "formatted")
     assert "ReadSchema: struct<order_id:string>" in formatted
     assert "PushedFilters: [IsNotNull(order_id), StringStartsWith(order_id,CA)]" in formatted
+
+
+def test_keep_latest_combines_before_the_shuffle(spark):
+    # One key carries a third of the rows; the partial step must reduce it
+    # to one row per task before the exchange.
+    rows = [("hot" if i % 3 == 0 else f"k{i}", i % 7, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, d int, r int").repartition(6)
+    out = keep_latest(df, ["k"], ["d", "r"])
+    text = plan_text(out)
+    assert "partial_max" in text and text.index("partial_max") > text.index("Exchange")
+    hot = [r for r in out.collect() if r["k"] == "hot"]
+    assert hot == [max((x for x in rows if x[0] == "hot"), key=lambda x: (x[1], x[2]))]
