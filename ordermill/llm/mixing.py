@@ -88,5 +88,5 @@ def replicate(
         .drop("__source", "__steps", "__draw")
     )
     dealt = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "__copies"))).drop("__copies")
-    place = dealt.withColumn("__place", F.xxhash64(F.lit(seed + 1), F.col(key), F.col("copy")))
-    return place.repartition("__place").sortWithinPartitions("__place").drop("__place")
+    place = F.xxhash64(F.lit(seed + 1), F.col(key), F.col("copy"))
+    return dealt.repartition(place).sortWithinPartitions(place)

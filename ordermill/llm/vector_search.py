@@ -82,7 +82,14 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame:
     rank (from 1), vec_id and score.  A query's own id is no result for it;
     ties go to the smaller vec_id; shorter vectors count as ending in zeros.
     Scores are exact as long as they stay below 2**53.
+
+    Rows without vec_id or vector take no part.  A repeated row can be found
+    as often as it occurs; queries that share a vec_id are answered once, for
+    the greatest of their vectors.
     """
+    rows = rows.where("vec_id is not null and vector is not null")
+    queries = queries.where("vector is not null").groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    queries = queries.where("vec_id is not null")
     query_blocks = -(-queries.count() // QUERY_BLOCK) or 1
     row_blocks = -(-rows.count() // ROW_BLOCK) or 1
     at = F.xxhash64("vec_id")
