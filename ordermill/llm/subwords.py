@@ -30,11 +30,14 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Stretches remembered per worker; the memory is emptied when it is full.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 # Texts are looked up together until they have this many characters.
 TOGETHER = 500_000
 
+# Tokens decoded at a time.
+DECODED = 1_000_000
+
 # A blank between white space on both sides belongs to the white space.
 _LOOSE_BLANK = re.compile(r"\s (?:\s|\Z)")
 _AFTER_WORD = re.compile(r"(?<=\S)(?= )")
@@ -104,15 +107,28 @@ class Subwords:
             self.token_bytes[i] = (
                 bytes(map(value.__getitem__, token)) if all(c in value for c in token) else token.encode()
             )
-        self.token_length = np.array([len(token) for token in self.token_bytes], dtype=np.int64)
+        self.token_length = np.array([len(token) for token in self.token_bytes], dtype=np.int32)
+        self.token_at = np.cumsum(self.token_length, dtype=np.int32) - self.token_length
+        self.all_bytes = np.frombuffer(b"".join(self.token_bytes), dtype=np.uint8)
         self.known: dict[str, bytes] = {}
 
     def _learn(self, stretches: set[str]) -> None:
-        new = sorted(stretches.difference(self.known))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for stretch, found in zip(part, self.library.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[stretch] = array("I", found.ids).tobytes()
+        """Encode the stretches not met before.  Those that start with a blank
+        and a sign are encoded as one text, in which the pattern cuts between
+        them; the lengths of the tokens tell where each one ends."""
+        words, others = [], []
+        for stretch in stretches.difference(self.known):
+            starts_word = stretch[:1] == " " and (stretch[1:2].isalnum() or "!" <= stretch[1:2] <= "~")
+            (words if starts_word else others).append(stretch)
+        for at in range(0, len(words), 10_000):
+            part = words[at : at + 10_000]
+            ids = np.array(self.library.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            ends = np.cumsum([len(word.encode()) for word in part])
+            cuts = [0, *(4 * (1 + np.searchsorted(np.cumsum(self.token_length[ids]), ends))).tolist()]
+            found = ids.tobytes()
+            self.known.update(zip(part, map(found.__getitem__, map(slice, cuts, cuts[1:]))))
+        for stretch, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[stretch] = array("I", found.ids).tobytes()
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Ids of each whole text, as unsigned 32-bit integers; None is empty."""
@@ -139,6 +155,14 @@ class Subwords:
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids))
 
+    def decode_all(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that ``ids`` stand for, looked up together."""
+        lengths = self.token_length[ids]
+        before = np.cumsum(lengths) - lengths
+        at = np.repeat(self.token_at[ids] - before, lengths)
+        at += np.arange(len(at), dtype=at.dtype)
+        return self.all_bytes[at]
+
     def starts(self, text: str, ids: np.ndarray) -> np.ndarray:
         """Character position at which each token starts.  A token that starts
         inside a character gets that character's position."""
@@ -197,8 +221,12 @@ def decoded_bytes(ids: Column | str, path: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(tokens: pa.Array) -> pa.Array:
-        subwords = opened(path)
-        return pa.array([subwords.decode_bytes(i or []) for i in tokens.to_pylist()], pa.binary())
+        subwords, texts = opened(path), []
+        for own in tokens:
+            ids = own.values.to_numpy() if own.is_valid else np.array([], dtype=np.int32)
+            parts = [subwords.decode_all(ids[at : at + DECODED]) for at in range(0, len(ids), DECODED)]
+            texts.append(b"".join(part.tobytes() for part in parts))
+        return pa.array(texts, pa.binary())
 
     return decode(ids)
 
