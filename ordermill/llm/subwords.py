@@ -30,7 +30,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Stretches remembered per worker; the memory is emptied when it is full.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 # Texts are looked up together until they have this many characters.
 TOGETHER = 500_000
@@ -178,10 +178,11 @@ def opened(path: str) -> Subwords:
     return Subwords(path)
 
 
-def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    """The arrays, of 32-bit integers, as a column of lists."""
     ends = np.cumsum([0, *map(len, arrays)])
-    values = np.concatenate(arrays) if arrays else np.array([], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.astype(kind.to_pandas_dtype()), kind))
+    values = np.concatenate([np.array([], dtype=arrays[0].dtype if arrays else np.int32), *arrays])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int32)))
 
 
 def token_ids(text: Column | str, path: str) -> Column:
@@ -189,7 +190,7 @@ def token_ids(text: Column | str, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _lists(list(opened(path).encode_all(texts.to_pylist())), pa.int32())
+        return _lists(list(opened(path).encode_all(texts.to_pylist())))
 
     return encode(text)
 
@@ -211,7 +212,7 @@ def token_starts(text: Column | str, ids: Column | str, path: str) -> Column:
     def locate(texts: pa.Array, tokens: pa.Array) -> pa.Array:
         subwords = opened(path)
         pairs = zip(texts.to_pylist(), tokens.to_pylist())
-        return _lists([subwords.starts(t or "", np.array(i or [], dtype=np.int64)) for t, i in pairs], pa.int32())
+        return _lists([subwords.starts(t or "", np.array(i or [], dtype=np.int64)) for t, i in pairs])
 
     return locate(text, ids)
 

@@ -1,24 +1,29 @@
 """Exact search for the vectors with the largest inner product.
 
 Rows are dealt into blocks, and every block of queries meets every block of
-candidates.  Within a block each dimension is a list sorted by value.  A query
-reads all lists from their best end, a stretch at a time, and never looks a
-row up out of turn: what it has read of a row, plus the worst and the best that
-the unread rest can hold, bounds the row's score from below and above.  It
-stops once few rows can still reach the k best, and settles those exactly.
+candidates.  Within a block each dimension is a list sorted by value.  All
+lists are read from their best end, a stretch at a time, and no row is ever
+looked up out of turn: what has been read of a row, plus the worst and the best
+that the unread rest can hold, bounds the row's score from below and above.
+Reading stops once few rows can still reach the k best; those are settled
+exactly.  The queries of a block read the lists together, so their bounds are
+products of matrices.
 """
 
 from __future__ import annotations
 
+from typing import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUERY_BLOCK = 2048
 ROW_BLOCK = 8192
-# Lists are read in this many stretches.
-STRETCHES = 8
+# Queries that read the lists together.
+TOGETHER = 256
 
 
 def scaled(vector: Column | str, scale: int = 256) -> Column:
@@ -34,44 +39,46 @@ def is_usable(vector: Column | str) -> Column:
 
 
 class SortedLists:
-    """The rows of a block, with each dimension's order from low to high."""
+    """The rows of a block as sorted lists.  Every dimension has two lists, of
+    its values and of their negatives, so that any query is a sum over lists
+    with weights that are not negative, and large values always come first."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
         self.ids, self.rows = ids, rows
-        self.order = np.argsort(rows, axis=0, kind="stable").T
-        self.values = np.take_along_axis(rows.T, self.order, axis=1)
-
-    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best rows other than the query's own; rows
-        of equal score are ordered by id."""
-        n, dims = self.rows.shape
-        falling = query > 0  # large values come first where the query is positive
-        order = np.where(falling[:, None], self.order[:, ::-1], self.order)
-        gains = np.where(falling[:, None], self.values[:, ::-1], self.values) * query[:, None]
-        known, unread = np.zeros(n), np.ones((dims, n), dtype=np.float32)
-        others = self.ids != query_id
-        open_rows = np.flatnonzero(others)
-        stretch = max(4 * k, -(-n // STRETCHES))
-        for at in range(0, n - stretch, stretch):
-            read = order[:, at : at + stretch]
-            known += np.bincount(read.ravel(), gains[:, at : at + stretch].ravel(), minlength=n)
-            unread[np.arange(dims)[:, None], read] = 0
-            lower = known + gains[:, -1].astype(np.float64) @ unread
-            upper = known + gains[:, at + stretch].astype(np.float64) @ unread
-            if np.count_nonzero(others) > k:
-                limit = np.partition(lower[others], -k)[-k]
-                open_rows = np.flatnonzero(others & (upper >= limit))
-            if len(open_rows) <= 16 * k:
+        both = np.concatenate([rows, -rows], axis=1).T
+        self.order = np.argsort(-both, axis=1, kind="stable")
+        self.values = np.take_along_axis(both, self.order, axis=1)
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the ids and scores of the k best rows other than its
+        own; rows of equal score are ordered by id."""
+        weights = np.concatenate([np.maximum(queries, 0), np.maximum(-queries, 0)], axis=1)
+        n = len(self.ids)
+        seen, unread = np.zeros_like(self.values), np.ones_like(self.values)
+        others = query_ids[:, None] != self.ids
+        read = 0
+        while True:  # each stretch is half of what is left
+            part = slice(read, read + (n - read + 1) // 2)
+            np.put_along_axis(seen, self.order[:, part], self.values[:, part], axis=1)
+            np.put_along_axis(unread, self.order[:, part], 0, axis=1)
+            read = part.stop
+            known = weights @ seen
+            lower = np.where(others, known + weights * self.values[:, -1] @ unread, -np.inf)
+            upper = known + weights * self.values[:, read - 1] @ unread
+            limit = np.partition(lower, -k, axis=1)[:, -k, None] if n > k else -np.inf
+            open_rows = others & (upper >= limit)
+            if read == n or 16 * np.count_nonzero(open_rows) <= open_rows.size:
                 break
-        scores = self.rows[open_rows] @ query
-        first = np.lexsort((self.ids[open_rows], -scores))[:k]
-        return self.ids[open_rows[first]], scores[first]
+        for query, at in zip(queries, map(np.flatnonzero, open_rows)):
+            scores = self.rows[at] @ query
+            first = np.lexsort((self.ids[at], -scores))[:k]
+            yield self.ids[at[first]], scores[first]
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    rows = np.zeros((len(vectors), width), dtype=np.int64)
-    for row, vector in zip(rows, vectors.to_pylist()):
-        row[: len(vector)] = vector
+    lengths = pc.list_value_length(vectors).to_numpy()
+    rows = np.zeros((len(vectors), width))
+    rows[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return rows
 
 
@@ -103,14 +110,19 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame:
     given = given.withColumn("query_block", every(query_blocks))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, int]] = []
+        found: list[tuple[np.ndarray, ...]] = [(np.array([], dtype=np.int64),) * 3]
         if left.num_rows and right.num_rows:
-            width = max(max(map(len, t["vector"].to_pylist())) for t in (left, right))
-            lists = SortedLists(right["vec_id"].to_numpy(), _matrix(right["vector"], width))
-            for query_id, query in zip(left["vec_id"].to_pylist(), _matrix(left["vector"], width)):
-                found += [(query_id, *pair) for pair in zip(*map(np.ndarray.tolist, lists.best(query_id, query, k)))]
-        columns = zip(("query_id", "vec_id", "score"), zip(*found) if found else ((), (), ()))
-        return pa.table({name: pa.array(values, pa.int64()) for name, values in columns})
+            width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (left, right))
+            asked, given = _matrix(left["vector"], width), _matrix(right["vector"], width)
+            if width * np.abs(asked).max(initial=0) * np.abs(given).max(initial=0) < 1 << 24:
+                asked, given = asked.astype(np.float32), given.astype(np.float32)  # still exact
+            ids, lists = left["vec_id"].to_numpy(), SortedLists(right["vec_id"].to_numpy(), given)
+            for at in range(0, len(ids), TOGETHER):
+                own = ids[at : at + TOGETHER]
+                for query_id, (rows, scores) in zip(own, lists.best(own, asked[at : at + TOGETHER], k)):
+                    found.append((np.full(len(rows), query_id), rows, scores.astype(np.int64)))
+        names = ("query_id", "vec_id", "score")
+        return pa.table({name: np.concatenate(values) for name, values in zip(names, zip(*found))})
 
     blocks = ["query_block", "row_block"]
     found = (
