@@ -77,31 +77,41 @@ def dim_date(silver: DataFrame) -> DataFrame:
     return keyed(dates, ["dates"], "dim_date_key")
 
 
-def fact_sales(silver: DataFrame, dims: dict[str, DataFrame], broadcast: dict[str, bool]) -> DataFrame:
+def dimension_candidates(silver: DataFrame) -> dict[str, DataFrame]:
+    """The rows, still without keys, that silver brings to each dimension with
+    declared rules."""
+    return {
+        "dim_orders": silver.select("order_id").distinct(),
+        "dim_location": location_rows(silver).distinct(),
+        "dim_shipment": silver.select("ship_mode").distinct(),
+        "dim_customer": latest_customer_rows(silver),
+        "dim_product": product_candidates(silver),
+    }
+
+
+def fact_sales(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One row per silver line with seven dimension keys and four measures.
 
     ``dims`` holds the dimension frames (orders, location, shipment, customer,
-    date, product); ``broadcast`` says which of them passed a size check and
-    may be broadcast; the others are joined by shuffling on their keys.
+    date, product).  Where a dimension has several rows for one natural key,
+    such as products without an ID, the smallest surrogate key counts, so a
+    line never multiplies.
     """
     df = silver.withColumn("__postal", F.col("postal_code").try_cast("int"))
 
     def look(frame, dim_name, left_keys, right_keys, key_col, alias):
-        d = dims[dim_name].select(*[F.col(r).alias(f"__{alias}{i}") for i, r in enumerate(right_keys)], F.col(key_col).alias(alias))
-        if broadcast.get(dim_name):
-            d = F.broadcast(d)
+        names = [f"__{alias}{i}" for i in range(len(right_keys))]
+        d = dims[dim_name].groupBy(*[F.col(r).alias(n) for r, n in zip(right_keys, names)]).agg(F.min(key_col).alias(alias))
         cond = None
-        for i, lk in enumerate(left_keys):
-            c = frame[lk].eqNullSafe(d[f"__{alias}{i}"])
+        for lk, n in zip(left_keys, names):
+            c = frame[lk].eqNullSafe(d[n])
             cond = c if cond is None else cond & c
-        return frame.join(d, cond, "left").drop(*[f"__{alias}{i}" for i in range(len(right_keys))])
+        return frame.join(d, cond, "left").drop(*names)
 
     df = look(df, "orders", ["order_id"], ["order_id"], "dim_order_key", "dim_order_key")
     # A NULL date gives a NULL key: dates are matched with plain equality.
     for src, alias in (("order_date", "dim_order_date_key"), ("ship_date", "dim_shipment_date_key")):
         d = dims["date"].select(F.col("dates").alias(f"__{alias}"), F.col("dim_date_key").alias(alias))
-        if broadcast.get("date"):
-            d = F.broadcast(d)
         df = df.join(d, df[src] == d[f"__{alias}"], "left").drop(f"__{alias}")
     df = look(df, "location", ["country", "region", "state", "city", "__postal"], LOCATION_KEY, "dim_location_key", "dim_location_key")
     df = look(df, "shipment", ["ship_mode"], ["ship_mode"], "dim_shipment_key", "dim_shipment_key")
@@ -152,7 +162,8 @@ def scd1_upsert(
     matches a source row (NULL matches NULL) takes the source's ``attrs``,
     NULL included.  Source keys absent from ``current`` become new rows, keyed
     by ``max(current key) + position`` in key order (NULL last), unless
-    ``new_keys`` (key, surrogate) supplies their keys.
+    ``new_keys`` (key, surrogate) supplies their keys, of which the smallest
+    counts.
     """
     src = one_per_key(source, key, attrs)
     renamed = src.select(F.col(key).alias("__k"), *[F.col(a).alias(f"__n_{a}") for a in attrs], F.lit(True).alias("__hit"))
@@ -164,7 +175,8 @@ def scd1_upsert(
     )
     fresh = src.join(current.select(F.col(key).alias("__k")).distinct(), src[key].eqNullSafe(F.col("__k")), "left_anti")
     if new_keys is not None:
-        added = null_safe_join(fresh, new_keys.select(key, surrogate), [key], "left")
+        one_key = new_keys.groupBy(key).agg(F.min(surrogate).alias(surrogate))
+        added = null_safe_join(fresh, one_key, [key], "left")
     else:
         top = current.agg(F.max(surrogate).alias("m")).first()["m"]
         added = keyed(fresh, [key], surrogate, key_type, int(top or 0))
@@ -173,10 +185,15 @@ def scd1_upsert(
 
 def product_changes(current: DataFrame, candidates: DataFrame) -> DataFrame:
     """What an upsert of ``candidates`` would do to each non-NULL product:
-    'insert', 'update', 'unchanged' or 'absent'."""
-    old = current.filter(F.col("product_id").isNotNull()).select(
-        F.col("product_id").alias("__oid"), "dim_product_key",
-        *[F.col(a).alias(f"old_{a}") for a in PRODUCT_ATTRS], F.lit(True).alias("__in_old"),
+    'insert', 'update', 'unchanged' or 'absent'.  If ``current`` has several
+    rows for a product, the one with the smallest surrogate key counts, then
+    the one with the greatest attributes."""
+    best = current.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.max(F.struct((-F.col("dim_product_key")).alias("__low"), "dim_product_key", *PRODUCT_ATTRS)).alias("__b")
+    )
+    old = best.select(
+        F.col("product_id").alias("__oid"), F.col("__b.dim_product_key").alias("dim_product_key"),
+        *[F.col(f"__b.{a}").alias(f"old_{a}") for a in PRODUCT_ATTRS], F.lit(True).alias("__in_old"),
     )
     new = one_per_key(candidates.filter(F.col("product_id").isNotNull()), "product_id", PRODUCT_ATTRS).select(
         F.col("product_id").alias("__nid"), *[F.col(a).alias(f"new_{a}") for a in PRODUCT_ATTRS], F.lit(True).alias("__in_new"),

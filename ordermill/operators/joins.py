@@ -14,8 +14,9 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a table may have to be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Most groups whose statistics are sent to every executor.  A group's row holds
+# its two names and a few numbers, so this is a few MB at most.
+MOST_BROADCAST_GROUPS = 10_000
 
 
 def has_at_most(df: DataFrame, limit: int) -> bool:

@@ -36,35 +36,18 @@ def sort_columns(cols: Sequence[Column | str], nulls_last: bool = True) -> list[
     return out
 
 
-# Sets up to this many rows are numbered in one task; larger ones in parallel.
-SINGLE_TASK_ROWS = 200_000
-
-
-def assign_positions(
-    df: DataFrame,
-    order_by: Sequence[Column],
-    name: str,
-    offset: Column | int = 0,
-    partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
+def assign_positions(df: DataFrame, order_by: Sequence[Column], name: str, offset: Column | int = 0) -> DataFrame:
     """Add ``name``: 1-based position of each row in ``order_by`` plus ``offset``.
 
     ``order_by`` must be a total order over the rows for the numbering to be
     fully determined; rows that tie receive consecutive numbers in an open
-    order.  A set of at most ``single_task_rows`` rows (counted first, the
-    count stopping past the limit) is numbered by one window task; a larger
-    one is range-partitioned and numbered in parallel, which needs a
-    checkpoint folder on the session.
+    order.  The checkpoint goes to the session's checkpoint folder, or below
+    its warehouse folder if it has none.
     """
     off = offset if isinstance(offset, Column) else F.lit(offset)
-    if df.limit(single_task_rows + 1).count() <= single_task_rows:
-        # Bounded by the check above: one sorted task is cheaper here.
-        pos = F.row_number().over(Window.orderBy(*order_by))
-        return df.withColumn(name, pos.cast("long") + off)
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(max(n, 1), *order_by).sortWithinPartitions(*order_by)
+    ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    ranged = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     pinned = ranged.checkpoint(eager=True)
     numbered = pinned.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)

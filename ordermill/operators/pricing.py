@@ -76,8 +76,7 @@ def quantity_nearest(rows: DataFrame, broadcast: bool) -> DataFrame:
     number, so 2.4999999999999996 becomes 3."""
     df = with_group_stats(rows, PRICE_GROUP, {"max_sales": F.max("sales"), "min_sales": F.min("sales")}, broadcast)
     ratio = F.when(F.col("min_sales") != 0, F.col("sales") / F.col("min_sales"))
-    fifteen = F.format_string("%.14e", ratio).try_cast("decimal(38,18)")
-    qty = F.round(fifteen, 0).cast("decimal(38,0)")
+    qty = F.format_string("%.14e", ratio).try_cast("decimal(38,0)")
     return df.select(*PRODUCT_CITY, "max_sales", "min_sales", F.when(ratio.isNotNull(), qty).alias("quantity"))
 
 

@@ -3,13 +3,15 @@ conflicting attributes and the invariants silver promises."""
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import id_prefix, is_test_customer, name_initials, parse_day_first, customer_drop_reason
-from ordermill.schemas import ORDER_LINE_KEY, PRODUCT_MAX_LENGTHS
+from ordermill.operators.joins import null_safe_join
+from ordermill.schemas import GOLD_RULES, ORDER_LINE_KEY, PRODUCT_MAX_LENGTHS
 
 PLACE_COLUMNS = ["customer_id", "customer_name", "country", "city", "state", "region", "postal_code"]
 
@@ -114,16 +116,16 @@ def attribute_conflicts(
     """Distinct (key, attrs...) tuples, with ``line_count``, for every key that
     has two or more such tuples (NULL equal to NULL; text compared exactly).
 
-    Rows are first reduced to one per tuple; the tuples per key are counted
-    with a window over that reduced set, where a key holds few tuples.
+    Rows are first reduced to one per tuple; the tuples of each key are then
+    counted, and the keys with several are joined back.
     """
     src = df.filter(F.col(key).isNotNull()) if skip_null_key else df
     aggs = [F.count(F.lit(1)).alias("line_count")]
     for name, agg in (extra_aggs or {}).items():
         aggs.append(agg.alias(name))
     tuples = src.groupBy(key, *attrs).agg(*aggs)
-    per_key = Window.partitionBy(key)
-    return tuples.withColumn("__tuples", F.count(F.lit(1)).over(per_key)).filter("__tuples > 1").drop("__tuples")
+    several = tuples.groupBy(key).agg(F.count(F.lit(1)).alias("__tuples")).filter("__tuples > 1").drop("__tuples")
+    return null_safe_join(tuples, several, [key], "inner")
 
 
 def product_name_conflicts(silver: DataFrame) -> DataFrame:
@@ -161,6 +163,29 @@ def product_constraint_violations(candidates: DataFrame, max_lengths: dict[str,
     return dup.unionByName(long_)
 
 
+def dimension_violations(candidates: dict[str, DataFrame]) -> DataFrame:
+    """Values that break a rule of the gold dimension they are meant for: one
+    row per table_name, column_name, rule ('too_long' or 'not_unique') and
+    value, with the number of candidates that have it.  NULL breaks none."""
+    found = []
+    for table, rows in candidates.items():
+        unique, most = GOLD_RULES[table]
+        cells = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(n).alias("most"), F.lit(c == unique).alias("unique"))
+            for c, n in most.items()
+        ])
+        counted = (
+            rows.select(F.explode(cells).alias("cell")).select("cell.*").where("value is not null")
+            .groupBy("column_name", "value", "most", "unique").agg(F.count(F.lit(1)).alias("candidates"))
+        )
+        broken = F.array_compact(F.array(
+            F.when(F.char_length("value") > F.col("most"), F.lit("too_long")),
+            F.when(F.col("unique") & (F.col("candidates") > 1), F.lit("not_unique")),
+        ))
+        found.append(counted.select(F.lit(table).alias("table_name"), "column_name", F.explode(broken).alias("rule"), "value", "candidates"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def silver_quality_checks(silver: DataFrame) -> DataFrame:
     """The invariants silver promises, one row per check with its violation
     count and whether it passed ('shipped_before_ordered' is informational)."""

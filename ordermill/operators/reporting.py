@@ -50,41 +50,35 @@ def approx_distinct_customers(silver: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-def star_lines(fact: DataFrame, dims: dict[str, DataFrame], broadcast: dict[str, bool]) -> DataFrame:
+def star_lines(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows with their order year, region, customer segment and ship mode
     looked up in the dimensions (a NULL key gives NULL attributes)."""
-    def dim(name, cols):
-        d = dims[name].select(*cols)
-        return F.broadcast(d) if broadcast.get(name) else d
-
-    date = dim("date", [F.col("dim_date_key").alias("dim_order_date_key"), F.year("dates").alias("order_year")])
-    loc = dim("location", ["dim_location_key", "region"])
-    cust = dim("customer", ["dim_customer_key", "customer_segment"])
-    ship = dim("shipment", ["dim_shipment_key", "ship_mode"])
+    date = dims["date"].select(F.col("dim_date_key").alias("dim_order_date_key"), F.year("dates").alias("order_year"))
+    loc = dims["location"].select("dim_location_key", "region")
+    cust = dims["customer"].select("dim_customer_key", "customer_segment")
+    ship = dims["shipment"].select("dim_shipment_key", "ship_mode")
     df = fact.join(date, "dim_order_date_key", "left")
     df = df.join(loc, "dim_location_key", "left")
     df = df.join(cust, "dim_customer_key", "left")
     return df.join(ship, "dim_shipment_key", "left")
 
 
-def region_segment_sales(fact: DataFrame, dims: dict[str, DataFrame], broadcast: dict[str, bool]) -> DataFrame:
+def region_segment_sales(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Star query: lines and sales by order year, region, segment and ship mode."""
-    lines = star_lines(fact, dims, broadcast)
+    lines = star_lines(fact, dims)
     return lines.groupBy("order_year", "region", "customer_segment", "ship_mode").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("sales"),
     )
 
 
-def fact_reconciliation(silver: DataFrame, fact: DataFrame, dim_date: DataFrame, broadcast_dates: bool) -> DataFrame:
+def fact_reconciliation(silver: DataFrame, fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Per order year: silver and fact line counts and sales totals, and
     whether they agree (counts equal, sums within 1e-9 relative)."""
     s = silver.groupBy(F.year("order_date").alias("order_year")).agg(
         F.count(F.lit(1)).alias("silver_lines"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("silver_sales")
     )
     dates = dim_date.select(F.col("dim_date_key").alias("dim_order_date_key"), F.year("dates").alias("order_year"))
-    if broadcast_dates:
-        dates = F.broadcast(dates)
     f = fact.join(dates, "dim_order_date_key", "left").groupBy("order_year").agg(
         F.count(F.lit(1)).alias("fact_lines"), F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("fact_sales")
     )

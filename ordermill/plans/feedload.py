@@ -1,110 +1,86 @@
-"""Landed delta files into bronze, and bronze into silver.
+"""Landed delta files into the bronze feed table, each file once.
 
-The bronze feed table and its quarantine are partitioned by file: each file's
-rows are written to a partition of their own with dynamic partition
-overwrite.  Writing a file again replaces its partition instead of adding to
-it, so a file is loaded exactly once however often a load is retried, and a
-load skips files whose partition already exists.
+A load first writes the files' rows, then their rejected lines, and last the
+names of the files.  Only rows of named files count, so a load that stops at
+any point changes nothing and can simply run again, and a file that was loaded
+before is skipped.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermill.operators.cleaning import stamp_literal
-from ordermill.plans.silver import write_silver
-from ordermill.schemas import BRONZE_STAMP, SOURCE_COLUMNS
+from ordermill.schemas import BRONZE_STAMP, SOURCE_COLUMNS, SOURCE_SCHEMA
 from ordermill.sources import feed
 from ordermill.sources.warehouse import Warehouse
 
 FEED_TABLE = "feed_order_lines"
 QUARANTINE_TABLE = "feed_quarantine"
+FILES_TABLE = "feed_files"
 
+_PLACE = [
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
+]
+_ATTEMPT = T.StructField("attempt", T.StringType())
+_SCHEMAS = {
+    FEED_TABLE: T.StructType([*SOURCE_SCHEMA, *_PLACE, T.StructField(BRONZE_STAMP, T.TimestampNTZType()), _ATTEMPT]),
+    QUARANTINE_TABLE: T.StructType([
+        *_PLACE, T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()), _ATTEMPT
+    ]),
+    FILES_TABLE: T.StructType([_PLACE[0], _ATTEMPT]),
+}
 
-def file_key(col: str = "file_name"):
-    """Partition value for a landed file: a hash of its path."""
-    return F.substring(F.sha2(F.col(col), 256), 1, 24)
 
+def _path(wh: Warehouse, table: str) -> str:
+    return f"{wh.table_dir('bronze', table)}/loads"
 
-def _dir(wh: Warehouse, table: str) -> str:
-    return f"{wh.table_dir('bronze', table)}/by_file"
 
-
-def _read(wh: Warehouse, table: str) -> DataFrame | None:
+def _read(wh: Warehouse, table: str) -> DataFrame:
     try:
-        return wh.spark.read.parquet(_dir(wh, table)).drop("file_key")
-    except Exception:  # nothing loaded yet
-        return None
+        return wh.spark.read.schema(_SCHEMAS[table]).parquet(_path(wh, table))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return wh.spark.createDataFrame([], _SCHEMAS[table])  # nothing loaded yet
 
 
-def _write_by_file(df: DataFrame, path: str) -> None:
-    (
-        df.withColumn("file_key", file_key())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_key")
-        .parquet(path)
-    )
+def _loaded(wh: Warehouse, table: str) -> DataFrame:
+    return _read(wh, table).join(_read(wh, FILES_TABLE), ["file_name", "attempt"], "left_semi").drop("attempt")
 
 
-def loaded_rows(wh: Warehouse) -> DataFrame | None:
-    """Every feed row loaded so far, or None before the first load."""
-    return _read(wh, FEED_TABLE)
+def loaded_rows(wh: Warehouse) -> DataFrame:
+    """Every feed row loaded so far: the 18 source columns, file_name, line_no,
+    landed_at and the bronze stamp."""
+    return _loaded(wh, FEED_TABLE).select(*SOURCE_COLUMNS, "file_name", "line_no", "landed_at", BRONZE_STAMP)
 
 
 def quarantine_table(wh: Warehouse) -> DataFrame:
-    """Every rejected feed line so far."""
-    q = _read(wh, QUARANTINE_TABLE)
-    if q is None:
-        return wh.spark.createDataFrame([], "file_name string, line_no bigint, landed_at timestamp, line string, reason string")
-    return q.select("file_name", "line_no", "landed_at", "line", "reason")
-
-
-def ingest_feed(
-    wh: Warehouse,
-    lines: DataFrame,
-    at: datetime | None = None,
-    skip_loaded: bool = True,
-    broadcast_headers: bool | None = None,
-) -> DataFrame:
-    """Load the loadable lines of files not loaded yet into the bronze feed
-    table (stamped with the load time) and their rejected lines into the
-    quarantine; returns every loaded feed row in the 18 source columns plus
-    file_name, line_no and landed_at."""
+    """Every rejected line of the files loaded so far."""
+    return _loaded(wh, QUARANTINE_TABLE).select("file_name", "line_no", "landed_at", "line", "reason")
+
+
+def ingest_feed(wh: Warehouse, lines: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Load the files of ``lines`` that have not been loaded yet, stamped with
+    the load time; returns the loaded rows of all files of ``lines`` in the 18
+    source columns plus file_name, line_no and landed_at."""
     wh.create_layers()
-    at = at or datetime.now()
-    done = loaded_rows(wh)
-    if skip_loaded and done is not None:
-        lines = lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
-    # Parse once: the classified lines are staged, and both outputs read the copy.
-    staged = wh.stage(feed.classify_lines(lines, broadcast_headers=broadcast_headers), "bronze", "feed_classified")
-    classified = wh.spark.read.parquet(staged)
-    rows = feed.typed_rows(classified).withColumn(BRONZE_STAMP, stamp_literal(at))
-    _write_by_file(rows, _dir(wh, FEED_TABLE))
-    _write_by_file(feed.rejected_lines(classified), _dir(wh, QUARANTINE_TABLE))
-    out = loaded_rows(wh)
-    return out.select(*SOURCE_COLUMNS, "file_name", "line_no", "landed_at")
-
-
-def merged_bronze_rows(wh: Warehouse) -> DataFrame:
-    """The bronze extract (counted as landed earliest) and the bronze feed rows."""
-    base = wh.read("bronze", "order_lines").withColumn("landed_at", F.lit(None).cast("timestamp"))
-    delta = loaded_rows(wh)
-    if delta is None:
-        return base
-    return base.unionByName(delta.select(*SOURCE_COLUMNS, BRONZE_STAMP, "landed_at"))
-
-
-def merge_feed_into_silver(wh: Warehouse, lines: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Load new landed files into bronze, then rebuild silver over the extract
-    and all feed rows and replace it; returns silver as written.
-
-    Per (order ID, product ID) the latest order date wins, then the latest
-    landing, then the highest row ID, so the result does not depend on the
-    order in which files were loaded."""
-    at = at or datetime.now()
-    ingest_feed(wh, lines, at)
-    return write_silver(wh, merged_bronze_rows(wh), at)
+    attempt = F.lit(uuid.uuid4().hex).alias("attempt")
+    new = lines.join(_read(wh, FILES_TABLE), "file_name", "left_anti")
+    # Parsed once: both outputs and the list of files read the staged copy.
+    classified = wh.spark.read.parquet(wh.stage(feed.classify_lines(new), "bronze", "feed_classified"))
+    rows = feed.typed_rows(classified).withColumn(BRONZE_STAMP, stamp_literal(at or datetime.now()))
+    rows.select("*", attempt).write.mode("append").parquet(_path(wh, FEED_TABLE))
+    feed.rejected_lines(classified).select("*", attempt).write.mode("append").parquet(_path(wh, QUARANTINE_TABLE))
+    files = classified.select("file_name").distinct().select("file_name", attempt)
+    files.write.mode("append").parquet(_path(wh, FILES_TABLE))
+    loaded = loaded_rows(wh).join(lines.select("file_name").distinct(), "file_name", "left_semi")
+    return loaded.select(*SOURCE_COLUMNS, "file_name", "line_no", "landed_at")

@@ -13,19 +13,32 @@ from pyspark.sql import functions as F
 from ordermill.functions import unix_date_utc
 from ordermill.operators import dimensional as dim
 from ordermill.operators.cleaning import stamp_literal
-from ordermill.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from ordermill.operators.keys import assign_positions, sort_columns
-from ordermill.operators.quality import product_constraint_violations
+from ordermill.operators.quality import dimension_violations, product_constraint_violations
 from ordermill.plans.silver import cleaned_lines
 from ordermill.schemas import BRONZE_STAMP, PRODUCT_ATTRS, PRODUCT_MAX_LENGTHS, SOURCE_COLUMNS
 from ordermill.sources.warehouse import Warehouse
 
-# The product view: distinct product tuples of silver numbered by product ID.
+# The product view: distinct products of silver, numbered in order of their ID.
 # It is evaluated whenever it is read, so it always numbers the current silver.
+# Products are numbered within shelves, which share the start of the ID; the
+# products on the shelves before are added.
 PRODUCT_VIEW_SQL = """
-SELECT t.*, ROW_NUMBER() OVER (
-         ORDER BY t.product_id ASC NULLS LAST, t.product_name, t.category, t.sub_category) AS dim_product_key
-FROM (SELECT DISTINCT product_id, product_name, category, sub_category FROM {silver}) AS t
+WITH product AS (
+    SELECT left(product_id, 10) AS shelf, product_id, product_name, category, sub_category
+    FROM {silver}
+    GROUP BY ALL
+),
+shelf_start AS (
+    SELECT shelf AS at, sum(count(*)) OVER (ORDER BY shelf NULLS LAST) - count(*) AS products_before
+    FROM product
+    GROUP BY shelf
+)
+SELECT product_id, product_name, category, sub_category,
+       products_before + rank() OVER (
+           PARTITION BY shelf ORDER BY product_id, product_name, category, sub_category
+       ) AS dim_product_key
+FROM product JOIN shelf_start ON shelf <=> at
 """
 
 
@@ -47,6 +60,12 @@ def check_products(wh: Warehouse, candidates: DataFrame) -> DataFrame:
     return violations
 
 
+def check_dimensions(wh: Warehouse, silver: DataFrame) -> DataFrame:
+    """Write what ``silver`` would break in any dimension to
+    ``gold.star_violations`` and return it."""
+    return wh.replace(dimension_violations(dim.dimension_candidates(silver)), "gold", "star_violations")
+
+
 def seed_table(wh: Warehouse, layer: str, table: str, rows: DataFrame) -> DataFrame:
     """Replace a table with given rows (used to start from an existing state)."""
     return wh.replace(rows, layer, table)
@@ -73,12 +92,6 @@ def upsert_products(wh: Warehouse, key_mode: str = "stable") -> DataFrame:
     return wh.replace(merged, "gold", "dim_product")
 
 
-def dimension_sizes_ok(frames: dict[str, DataFrame], limit: int = DEFAULT_BROADCAST_ROWS) -> dict[str, bool]:
-    """Which written dimensions are small enough to broadcast.  The frames are
-    written Parquet tables, whose row counts come from the file footers."""
-    return {name: df.count() <= limit for name, df in frames.items()}
-
-
 def load_dimensions(wh: Warehouse, silver: DataFrame) -> dict[str, DataFrame]:
     """Build and replace the five silver-derived dimensions; returns them as written."""
     return {
@@ -92,8 +105,7 @@ def load_dimensions(wh: Warehouse, silver: DataFrame) -> dict[str, DataFrame]:
 
 def load_fact(wh: Warehouse, silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Stage the sales fact, check it has one row per silver line, publish it."""
-    small = dimension_sizes_ok(dims)
-    staged = wh.stage(dim.fact_sales(silver, dims, small), "gold", "fact_sales")
+    staged = wh.stage(dim.fact_sales(silver, dims), "gold", "fact_sales")
     fact_rows = wh.spark.read.parquet(staged).count()
     silver_rows = silver.count()
     if fact_rows != silver_rows:
@@ -105,6 +117,8 @@ def load_star(wh: Warehouse) -> tuple[DataFrame, dict[str, DataFrame]]:
     """All six dimensions and the fact from the silver table; the product
     dimension is brought up to date by the product upsert first."""
     silver = wh.read("silver", "order_lines")
+    if not check_dimensions(wh, silver).isEmpty():
+        raise LoadRejected("dimension checks failed; see gold.star_violations")
     product = upsert_products(wh)
     dims = load_dimensions(wh, silver)
     dims["product"] = product
@@ -144,8 +158,7 @@ def replay_product_days(initial: DataFrame, feed_rows: DataFrame, at=None) -> tu
         F.col("__day").alias("landing_day"),
         F.when(F.col("__bad"), "rejected").otherwise("loaded").alias("outcome"),
     )
-    small_bad = has_at_most(bad, DEFAULT_BROADCAST_ROWS)
-    accepted = candidates.join(F.broadcast(bad) if small_bad else bad, "__day", "left_anti")
+    accepted = candidates.join(bad, "__day", "left_anti")
     latest = accepted.groupBy("product_id").agg(
         F.max(F.struct("__day", *PRODUCT_ATTRS)).alias("__l"), F.min("__day").alias("__first")
     ).select("product_id", "__first", *[F.col(f"__l.{a}").alias(a) for a in PRODUCT_ATTRS])

@@ -2,10 +2,9 @@
 
 Each job takes a ``SparkSession`` and the folder holding the source tables
 (``order_lines``, ``feed_lines`` and ``product_dim`` as Parquet) and returns
-its result as a DataFrame.  Jobs that write tables do so in a warehouse of
-their own under the session's warehouse folder (one per source folder and
-job), so jobs never see each other's tables and a rerun replaces what the
-previous run of the same job wrote.
+its result as a DataFrame.  Jobs that write tables do so in a new warehouse
+under the session's warehouse folder, so a run never sees what other jobs or
+earlier runs wrote.
 
 The frames the analysis jobs start from:
 
@@ -24,9 +23,7 @@ The frames the analysis jobs start from:
 
 from __future__ import annotations
 
-import hashlib
-import os
-import re
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +33,14 @@ from ordermill.functions import parse_day_first
 from ordermill.operators import dimensional as dim
 from ordermill.operators import pricing, profiling, quality, reporting
 from ordermill.operators.cleaning import drop_all_null_rows, extract_rows, fix_order_prefix, keep_latest, stamp_literal
-from ordermill.operators.joins import DEFAULT_BROADCAST_ROWS, distinct_at_most
-from ordermill.operators.keys import ensure_checkpoint_dir
+from ordermill.operators.joins import MOST_BROADCAST_GROUPS, distinct_at_most
 from ordermill.plans import gold
 from ordermill.plans.bronze import bronze_rows, load_bronze
-from ordermill.plans.feedload import ingest_feed, merge_feed_into_silver, quarantine_table
+from ordermill.plans.feedload import ingest_feed, quarantine_table
 from ordermill.plans.nightly import run_nightly_load
 from ordermill.plans.report import exploratory_report
-from ordermill.plans.silver import build_silver, write_silver
+from ordermill.plans.silver import build_silver, silver_lines, write_silver
+from ordermill.plans.silver_state import SilverMerger
 from ordermill.schemas import BRONZE_STAMP, ORDER_LINE_KEY, PRICE_GROUP, SOURCE_COLUMNS
 from ordermill.sources import feed
 from ordermill.sources.warehouse import Warehouse
@@ -89,6 +86,11 @@ def silver(spark: SparkSession, data_dir: str, at: datetime | None = None) -> Da
     return build_silver(bronze(spark, data_dir, at), at)
 
 
+def unpriced_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver without the price measures, for reports that do not need them."""
+    return silver_lines(bronze(spark, data_dir))
+
+
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_table(spark, data_dir, "feed_lines").select("file_name", "landed_at", "line_no", "line")
 
@@ -111,18 +113,15 @@ def merged_silver(spark: SparkSession, data_dir: str, at: datetime | None = None
 
 
 def price_groups_small(df: DataFrame) -> bool:
-    return distinct_at_most(df, PRICE_GROUP, DEFAULT_BROADCAST_ROWS)
+    return distinct_at_most(df, PRICE_GROUP, MOST_BROADCAST_GROUPS)
 
 
 def job_warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
-    """A warehouse of the job's own for one source folder, under the session's
-    warehouse folder; also makes sure the session has a checkpoint folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:8]
-    safe = re.sub(r"[^a-z0-9_]", "_", job.lower())
-    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    root = f"{base}/ordermill/{safe}_{tag}"
-    ensure_checkpoint_dir(spark, f"{root}/_checkpoints")
-    return Warehouse(spark, root, prefix=f"om_{safe}_{tag}_")
+    """A new warehouse for one run of a job, under the session's warehouse
+    folder, so that a run never meets what an earlier one left."""
+    run = uuid.uuid4().hex[:12]
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ordermill/{job}/{run}"
+    return Warehouse(spark, root, prefix=f"om_{job}_{run}_")
 
 
 # -- extract profiling ---------------------------------------------------------
@@ -279,32 +278,32 @@ def subcategory_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sales_quantiles_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate sales percentiles per sub-category of silver."""
-    return pricing.approx_sales_quantiles(silver(spark, data_dir))
+    return pricing.approx_sales_quantiles(unpriced_silver(spark, data_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per order year and region of silver."""
-    return reporting.approx_distinct_customers(silver(spark, data_dir))
+    return reporting.approx_distinct_customers(unpriced_silver(spark, data_dir))
 
 
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines and sales per month and sub-category of silver."""
-    return reporting.monthly_category_sales(silver(spark, data_dir))
+    return reporting.monthly_category_sales(unpriced_silver(spark, data_dir))
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer of silver: orders, lines, sales and date range."""
-    return reporting.customer_order_summary(silver(spark, data_dir))
+    return reporting.customer_order_summary(unpriced_silver(spark, data_dir))
 
 
 def ship_delay_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ship mode of silver: delays and early shipments."""
-    return reporting.ship_delay_by_mode(silver(spark, data_dir))
+    return reporting.ship_delay_by_mode(unpriced_silver(spark, data_dir))
 
 
 def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose name or segment differs between silver lines."""
-    return quality.customer_attribute_conflicts(silver(spark, data_dir))
+    return quality.customer_attribute_conflicts(unpriced_silver(spark, data_dir))
 
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +327,7 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The n bronze rows with the smallest row IDs (NULL last), ties broken by
     the other columns in header order."""
-    b = bronze_load(spark, data_dir).select(*SOURCE_COLUMNS)
+    b = bronze(spark, data_dir).select(*SOURCE_COLUMNS)
     return b.orderBy(*[F.col(c).asc_nulls_last() for c in SOURCE_COLUMNS]).limit(n)
 
 
@@ -446,15 +445,14 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact against silver by order year."""
     wh = _star_warehouse(spark, data_dir, "fact_reconciliation")
     fact, dims = gold.load_star(wh)
-    small = gold.dimension_sizes_ok({"date": dims["date"]})["date"]
-    return reporting.fact_reconciliation(wh.read("silver", "order_lines"), fact, dims["date"], small)
+    return reporting.fact_reconciliation(wh.read("silver", "order_lines"), fact, dims["date"])
 
 
 def region_segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star query: sales by order year, region, segment and ship mode."""
     wh = _star_warehouse(spark, data_dir, "region_segment_sales")
     fact, dims = gold.load_star(wh)
-    return reporting.region_segment_sales(fact, dims, gold.dimension_sizes_ok(dims))
+    return reporting.region_segment_sales(fact, dims)
 
 
 def exploratory_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -501,12 +499,13 @@ def feed_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rebuilt over the extract and every loadable feed row, replaced in
-    the warehouse."""
+    """Every loadable feed row merged into the silver of the extract; silver is
+    replaced in the warehouse."""
     wh = job_warehouse(spark, data_dir, "silver_incremental_merge")
-    wh.create_layers()
-    load_bronze(wh, extract(spark, data_dir))
-    return merge_feed_into_silver(wh, feed_lines(spark, data_dir))
+    merger = SilverMerger(wh)
+    merger.initialize(bronze(spark, data_dir, merger.at))
+    merger.merge(ingest_feed(wh, feed_lines(spark, data_dir), merger.at))
+    return wh.replace(merger.silver(), "silver", "order_lines")
 
 
 def feed_correction_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -519,7 +518,7 @@ def feed_correction_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with more than one name or classification in merged silver."""
-    return quality.product_name_conflicts(merged_silver(spark, data_dir))
+    return quality.product_name_conflicts(silver_lines(merged_bronze(spark, data_dir)))
 
 
 def gold_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -531,6 +530,13 @@ def gold_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.replace(quality.product_constraint_violations(candidates), "gold", "dim_product_violations")
 
 
+def star_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of merged silver that would break a rule of any gold dimension,
+    written to the violations table; a star load with any is refused."""
+    wh = job_warehouse(spark, data_dir, "star_constraint_violations")
+    return gold.check_dimensions(wh, silver_lines(merged_bronze(spark, data_dir)))
+
+
 def customer_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension brought up to date with merged silver."""
     wh = job_warehouse(spark, data_dir, "customer_dim_upsert")

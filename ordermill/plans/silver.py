@@ -28,14 +28,13 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions import parse_day_first, postal_code_text, round_cents
+from ordermill.functions import is_day_first_date, is_test_customer, parse_day_first, postal_code_text, round_cents
 from ordermill.operators.cleaning import (
-    exclude_test_customers,
     fix_order_prefix,
     keep_latest,
     stamp_literal,
 )
-from ordermill.operators.joins import DEFAULT_BROADCAST_ROWS, distinct_at_most, with_group_stats
+from ordermill.operators.joins import MOST_BROADCAST_GROUPS, distinct_at_most, with_group_stats
 from ordermill.schemas import BRONZE_STAMP, ORDER_LINE_KEY, PRICE_GROUP, SILVER_COLUMNS
 from ordermill.sources.warehouse import Warehouse
 
@@ -60,9 +59,16 @@ def cleaned_lines(bronze: DataFrame, extra_keys: Sequence[str] = ()) -> DataFram
     ``landed_at`` where present).  ``extra_keys`` deduplicates within groups,
     such as one landing day."""
     df = fix_order_prefix(bronze)
-    df = parse_order_dates(df, strict=True)
+    # The check is part of the filter: a separate step would run after it, and
+    # miss bad dates on the rows that go.
+    keep = ~is_test_customer("customer_name")
+    for c in ("order_date", "ship_date"):
+        unreadable = F.col(c).isNotNull() & ~is_day_first_date(c)
+        message = F.concat(F.lit("unparseable day/month/year date: "), F.col(c))
+        keep = F.when(unreadable, F.raise_error(message).cast("boolean")).otherwise(keep)
+    df = df.filter(keep)
+    df = parse_order_dates(df, strict=False)
     df = df.withColumn("sales", round_cents("sales"))
-    df = exclude_test_customers(df)
     return latest_lines(df, extra_keys)
 
 
@@ -113,7 +119,7 @@ def finish_silver(lines: DataFrame, at: datetime, broadcast_groups: bool) -> Dat
 def build_silver(
     bronze: DataFrame,
     at: datetime | None = None,
-    max_broadcast_groups: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_groups: int = MOST_BROADCAST_GROUPS,
 ) -> DataFrame:
     """Silver order lines from bronze rows (lazy; nothing is written).
 
@@ -133,7 +139,7 @@ def write_silver(
     wh: Warehouse,
     bronze: DataFrame,
     at: datetime | None = None,
-    max_broadcast_groups: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_groups: int = MOST_BROADCAST_GROUPS,
 ) -> DataFrame:
     """Build silver from bronze and replace the silver table; returns it.
 

@@ -1,8 +1,10 @@
--- Bronze rows at their sub-category's cheapest sale.
-SELECT * FROM (
+-- Bronze rows sold at the lowest amount of their sub-category.
+WITH extremes AS (
+    SELECT category AS c, sub_category AS s, min(sales) AS lowest, max(sales) AS highest
+    FROM order_lines
+    GROUP BY ALL
+)
 SELECT category, sub_category, product_name, city,
-       max(sales) OVER (PARTITION BY category, sub_category) AS max_sales,
-       min(sales) OVER (PARTITION BY category, sub_category) AS min_sales,
-       sales - min(sales) OVER (PARTITION BY category, sub_category) AS delievery_charges
+       highest AS max_sales, lowest AS min_sales, 0.0::DOUBLE AS delievery_charges
 FROM order_lines
-) WHERE delievery_charges = 0
+JOIN extremes ON category IS NOT DISTINCT FROM c AND sub_category IS NOT DISTINCT FROM s AND sales = lowest

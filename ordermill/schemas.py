@@ -58,6 +58,16 @@ FEED_META = ["file_name", "line_no", "landed_at"]
 # Maximum lengths of the product dimension's text columns (gold DDL).
 PRODUCT_MAX_LENGTHS = {"product_name": 300, "category": 100, "sub_category": 100}
 
+# Rules of the gold dimensions: the column whose values must be unique, and the
+# most characters that each text may have.
+GOLD_RULES = {
+    "dim_orders": ("order_id", {"order_id": 80}),
+    "dim_location": (None, {"country": 50, "region": 50, "state": 50, "city": 50}),
+    "dim_shipment": (None, {"ship_mode": 80}),
+    "dim_customer": ("customer_id", {"customer_id": 80, "customer_name": 100, "customer_segment": 60}),
+    "dim_product": ("product_id", {"product_id": 80, "product_name": 300, "category": 100, "sub_category": 100}),
+}
+
 # Gold star schema, as declared by the warehouse DDL.
 GOLD_TABLES = {
     "dim_orders": T.StructType([

@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import is_day_first_date, parse_day_first, unix_date_utc
-from ordermill.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from ordermill.schemas import SOURCE_COLUMNS, SOURCE_HEADERS
 
-# One CSV field per match: a closed quoted field, an unclosed one running to the
-# end of the line, or an unquoted field.  Possessive quantifiers keep matching
-# linear in the line length.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*+"|"(?:[^"]|"")*+$|[^,]*+)'
+# A quoted stretch: up to its closing quote, or to the end of the line.
+QUOTED_PATTERN = r'"([^"]*+(?:""[^"]*+)*+)(?:"|\z)'
+
+# One field per match, with the comma before it.  Commas within quoted stretches
+# belong to the field.  Possessive quantifiers keep matching linear in the length.
+FIELD_PATTERN = rf',([^",]*+(?:{QUOTED_PATTERN}[^",]*+)*+)'
 
 # Validity rules, in the order a rejected line reports the first it breaks.
 REJECT_REASONS = ["field_count", "row_id", "date", "postal_code", "sales"]
@@ -37,17 +38,14 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 def raw_fields(line: Column) -> Column:
     """The line's fields as written, quotes still in place."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
-    """A field's value: enclosing quotes dropped and ``""`` read as ``"``."""
-    closed = field.rlike(r'^"(?:[^"]|"")*+"$')
-    return (
-        F.when(closed, F.regexp_replace(F.regexp_replace(F.regexp_replace(field, '^"', ""), '"$', ""), '""', '"'))
-        .when(field.startswith('"'), F.regexp_replace(F.regexp_replace(field, '^"', ""), '""', '"'))
-        .otherwise(field)
-    )
+    """A field's value: the quotes around quoted stretches are dropped, and
+    ``""`` within them is read as ``"``."""
+    bare = F.regexp_replace(F.regexp_replace(field, QUOTED_PATTERN, "$1"), '""', '"')
+    return F.when(field.contains('"'), bare).otherwise(field)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -94,22 +92,12 @@ def _value(c: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
 
 
-def classify_lines(
-    lines: DataFrame, max_broadcast_files: int = DEFAULT_BROADCAST_ROWS, broadcast_headers: bool | None = None
-) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-header line with its 18 raw column values (by header name),
     ``kind`` ('skipped' or 'data') and ``reason``: NULL for a loadable line,
-    otherwise the first broken rule.
-
-    The per-file header table is broadcast when it has at most
-    ``max_broadcast_files`` rows; ``broadcast_headers`` skips that check for
-    callers that already know the number of files (a streaming batch)."""
+    otherwise the first broken rule."""
     split = split_lines(lines)
     positions = header_positions(lines)
-    if broadcast_headers is None:
-        broadcast_headers = has_at_most(positions.select("file_name"), max_broadcast_files)
-    if broadcast_headers:
-        positions = F.broadcast(positions)
     data = split.filter(F.col("kind") != "header").join(positions, "file_name", "left")
     vals = {c: _value(c) for c in SOURCE_COLUMNS}
 

@@ -18,6 +18,7 @@ import time
 import uuid
 from typing import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,8 +87,10 @@ class Warehouse:
         log = f"{self.table_dir(layer, table)}/_published"
         try:
             row = self.spark.read.text(log).agg(F.max("value").alias("v")).first()
-        except Exception:  # no log yet: the table was never published
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # the table was never published
         if row is None or row["v"] is None:
             return None
         return f"{self.table_dir(layer, table)}/{row['v']}"
@@ -113,7 +116,11 @@ class Warehouse:
     def _register(self, layer: str, table: str, location: str) -> None:
         self.create_layers()
         name = self.name(layer, table)
-        if self.spark.catalog.tableExists(name):
+        known = self.spark.catalog.tableExists(name)
+        if known and self.spark.table(name).schema != self.spark.read.parquet(location).schema:
+            self.spark.sql(f"DROP TABLE {name}")  # only the catalog's entry: the files stay
+            known = False
+        if known:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(name)
         else:

@@ -1,78 +1,40 @@
-"""Structured Streaming over the landing folder of delta CSV files.
+"""Structured Streaming over landed delta files.
 
-The landing folder is read with the file source as whole files
-(``wholetext``), so every micro-batch holds complete files; a file's lines
-are numbered from its text, its path relative to the landing folder becomes
-``file_name`` and its modification time ``landed_at``.  Each micro-batch is
-handed to ``foreachBatch``, whose writes are idempotent per file or per
-partition, so a batch replayed after a restart changes nothing.  The query's
-checkpoint records which files were taken, so a restarted stream continues
-with the first file it had not finished.
+The landing folder holds the physical lines of the files (file_name,
+landed_at, line_no, line) as Parquet, all lines of a file in one part, so every
+micro-batch has complete files.  Each batch goes to ``foreachBatch``, whose
+writes change nothing when a batch is replayed; the query's checkpoint records
+which parts were taken, so a restarted stream continues where it stopped.
 
-Three sinks are provided:
-
-* :func:`ingest_batch` appends each file's loadable rows to the bronze feed
-  table and its rejected lines to the quarantine (both one partition per
-  file, replaced if the file is loaded again);
-* :func:`SilverMerger` merges each file's rows into a keyed silver state
-  partitioned by order month, rewriting only the months a batch touches, and
-  keeps per-sub-category prices and daily sales totals current;
-* the silver and daily-sales results are read with :func:`silver_view` and
-  :func:`daily_sales`.
+* :func:`ingest_batch` loads each file into bronze and quarantine once;
+* :meth:`SilverMerger.sink` also merges each file's rows into silver.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.functions import postal_code_text
-from ordermill.operators.cleaning import keep_latest, stamp_literal
-from ordermill.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most, null_safe_join
 from ordermill.plans.feedload import ingest_feed
-from ordermill.plans.silver import cleaned_lines, price_measures_from_min
-from ordermill.schemas import BRONZE_STAMP, ORDER_LINE_KEY, PRICE_GROUP, SILVER_COLUMNS, SOURCE_COLUMNS
 from ordermill.sources.warehouse import Warehouse
 
-STATE_TABLE = "order_lines_state"
-PRICES_TABLE = "subcategory_prices"
-DAILY_TABLE = "daily_sales"
-NULL_MONTH = "none"
+LINES = "file_name string, landed_at timestamp, line_no bigint, line string"
+
 
+def land_lines(lines: DataFrame, landing_dir: str) -> None:
+    """Add the lines of complete files to the landing folder."""
+    lines.select("file_name", "landed_at", "line_no", "line").repartition("file_name").write.mode("append").parquet(landing_dir)
 
-def landing_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of landed lines (file_name, landed_at, line_no, line) read
-    from whole files below ``landing_dir``, oldest file first."""
-    root = landing_dir.rstrip("/")
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "36500d")
-        .load(root)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("__path"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-        )
-    )
-    rel = F.expr(f"substring(__path, instr(__path, '{root}/') + {len(root) + 1})")
-    parts = files.select(rel.alias("file_name"), "landed_at", F.split("value", "\n", -1).alias("__lines"))
-    exploded = parts.select("file_name", "landed_at", F.size("__lines").alias("__n"), F.posexplode("__lines").alias("__pos", "line"))
-    # The piece after the final line break is not a line.
-    kept = exploded.filter(~((F.col("__pos") == F.col("__n") - 1) & (F.col("line") == "")))
-    return kept.select("file_name", "landed_at", (F.col("__pos") + 1).cast("long").alias("line_no"), "line")
+
+def landing_lines(spark: SparkSession, landing_dir: str, parts_per_batch: int = 1) -> DataFrame:
+    """A stream of the lines in the landing folder, oldest part first."""
+    return spark.readStream.schema(LINES).option("maxFilesPerTrigger", parts_per_batch).parquet(landing_dir)
 
 
 def ingest_batch(wh: Warehouse):
     """foreachBatch sink: load each file of the batch into bronze once."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # A batch holds at most files_per_batch files, so its header table is small.
-        ingest_feed(wh, batch, skip_loaded=True, broadcast_headers=True)
+        ingest_feed(wh, batch)
     return sink
 
 
@@ -86,114 +48,3 @@ def run_stream(
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def _month(col: str = "order_date"):
-    return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit(NULL_MONTH))
-
-
-class SilverMerger:
-    """Keeps silver current as files arrive.
-
-    The state holds one row per (order ID, product ID) with the silver
-    columns plus ``row_id`` and ``landed_at``, which decide later merges; it
-    is partitioned by order month.  A batch's rows are cleaned (silver rules
-    1 to 6 within the batch), the months holding their keys are found with a
-    scan of the key columns only, and just those months are merged and
-    rewritten.  The per-sub-category prices and the daily sales of the
-    rewritten months are refreshed after every batch.
-    """
-
-    def __init__(self, wh: Warehouse, at: datetime | None = None):
-        self.wh = wh
-        self.at = at or datetime.now()
-        self.state_dir = f"{wh.table_dir('silver', STATE_TABLE)}/by_month"
-        self.daily_dir = f"{wh.table_dir('gold', DAILY_TABLE)}/by_month"
-
-    # -- state -----------------------------------------------------------------
-    def state(self) -> DataFrame:
-        return self.wh.spark.read.parquet(self.state_dir)
-
-    def _write_state(self, rows: DataFrame) -> None:
-        (
-            rows.withColumn("order_month", _month())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_month")
-            .parquet(self.state_dir)
-        )
-
-    def initialize(self, bronze: DataFrame) -> None:
-        """Start the state from bronze extract rows (counted as landed earliest)."""
-        rows = bronze.withColumn("landed_at", F.lit(None).cast("timestamp"))
-        self._write_state(self._cleaned(rows))
-        self._refresh(None)
-
-    def _cleaned(self, bronze_rows: DataFrame) -> DataFrame:
-        lines = cleaned_lines(bronze_rows)
-        return lines.withColumn("postal_code", postal_code_text("postal_code"))
-
-    def merge(self, feed_rows: DataFrame) -> None:
-        """Merge typed feed rows into the state."""
-        rows = feed_rows.select(*SOURCE_COLUMNS, "landed_at").withColumn(BRONZE_STAMP, stamp_literal(self.at))
-        cand = self._cleaned(rows).withColumn("order_month", _month())
-        state = self.state()
-        keys = cand.select(*ORDER_LINE_KEY).distinct().withColumn("__c", F.lit(1))
-        # A batch's keys are few next to the state: broadcast them (after a
-        # bounded count) so the state's key columns are scanned, not shuffled.
-        small = has_at_most(keys, DEFAULT_BROADCAST_ROWS)
-        hit = null_safe_join(state.select(*ORDER_LINE_KEY, "order_month"), keys, ORDER_LINE_KEY, "inner", broadcast_right=small)
-        touched = hit.select("order_month").unionByName(cand.select("order_month")).distinct()
-        # One row per calendar month: a bounded list.
-        months = sorted(r["order_month"] for r in touched.collect())
-        if not months:
-            return
-        old = state.filter(F.col("order_month").isin(months)).drop("order_month")
-        merged = keep_latest(old.unionByName(cand.drop("order_month")), ORDER_LINE_KEY, ["order_date", "landed_at", "row_id"])
-        # Months are rewritten from the merged rows only, so a key that moved
-        # to another month leaves its old month.  The checkpoint cuts the
-        # merged rows loose from the partitions they replace.
-        self._write_state(merged.checkpoint(eager=True))
-        self._refresh(months)
-
-    # -- derived tables ------------------------------------------------------------
-    def _refresh(self, months: list[str] | None) -> None:
-        state = self.state()
-        prices = state.groupBy(*PRICE_GROUP).agg(F.min("sales").alias("__group_min"))
-        self.wh.replace(prices, "silver", PRICES_TABLE)
-        rows = state if months is None else state.filter(F.col("order_month").isin(months))
-        daily = rows.groupBy("order_month", "order_date").agg(
-            F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales")
-        )
-        (
-            daily.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_month")
-            .parquet(self.daily_dir)
-        )
-
-    def sink(self):
-        """foreachBatch sink: load the batch's files into bronze, then merge
-        their loadable rows."""
-        def run(batch: DataFrame, batch_id: int) -> None:
-            loaded = ingest_feed(self.wh, batch, self.at, skip_loaded=False, broadcast_headers=True)
-            files = batch.select("file_name").distinct()
-            self.merge(loaded.join(files, "file_name", "left_semi"))
-        return run
-
-
-def silver_view(merger: SilverMerger) -> DataFrame:
-    """Silver as of the last merged batch: the state with each line's
-    implied price, charge and quantity from the current prices."""
-    state = merger.state().drop("order_month", "row_id", "landed_at")
-    prices = merger.wh.read("silver", PRICES_TABLE)
-    small = has_at_most(prices, DEFAULT_BROADCAST_ROWS)
-    joined = null_safe_join(state, prices, PRICE_GROUP, "left", broadcast_right=small)
-    with_measures = price_measures_from_min(joined)
-    out = with_measures.withColumn("data_ingestion_timestamp_silver", stamp_literal(merger.at))
-    return out.select(*SILVER_COLUMNS)
-
-
-def daily_sales(merger: SilverMerger) -> DataFrame:
-    """Lines and sales per order date of the current silver."""
-    return merger.wh.spark.read.parquet(merger.daily_dir).select("order_date", "lines", "sales")

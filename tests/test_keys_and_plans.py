@@ -21,11 +21,9 @@ def test_parallel_positions_equal_a_global_row_number(spark):
     data = [(rnd.choice([None, "a", "b", "c", "É"]) , rnd.randint(0, 50), i) for i in range(3000)]
     df = spark.createDataFrame(data, "k string, v int, i int").repartition(5)
     order = sort_columns(["k", "v", "i"])
-    got = assign_positions(df, order, "pos", offset=10, single_task_rows=100)
+    got = assign_positions(df, order, "pos", offset=10)
     want = df.withColumn("pos", F.row_number().over(Window.orderBy(*order)) + 10)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    small = assign_positions(df, order, "pos", offset=10)
-    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
 @settings(max_examples=8, deadline=None)
