@@ -14,7 +14,7 @@ import codecs
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import Iterable, Iterator
 
 import numpy as np
@@ -95,23 +95,34 @@ class Subwords:
     """A vocabulary file opened for encoding whole texts and decoding ids."""
 
     def __init__(self, path: str):
+        self.path = path
         if path.endswith(".json"):
-            self.library = Tokenizer.from_file(path)
-            # The strings of special tokens are ordinary text in a document.
-            self.library.encode_special_tokens = True
+            value = {character: byte for byte, character in enumerate(byte_characters())}
+            vocabulary = {
+                bytes(map(value.__getitem__, token)) if all(c in value for c in token) else token.encode(): i
+                for token, i in self.library.get_vocab().items()
+            }
         else:
-            self.library = tokenizer_from_ranks(read_ranks(path))
-        value = {character: byte for byte, character in enumerate(byte_characters())}
-        self.token_bytes = [b""] * (1 + max(self.library.get_vocab().values()))
-        for token, i in self.library.get_vocab().items():
-            self.token_bytes[i] = (
-                bytes(map(value.__getitem__, token)) if all(c in value for c in token) else token.encode()
-            )
+            vocabulary = read_ranks(path)
+        self.token_bytes = [b""] * (1 + max(vocabulary.values()))
+        for token, i in vocabulary.items():
+            self.token_bytes[i] = token
         self.token_length = np.array([len(token) for token in self.token_bytes], dtype=np.int32)
         self.token_at = np.cumsum(self.token_length, dtype=np.int32) - self.token_length
         self.all_bytes = np.frombuffer(b"".join(self.token_bytes), dtype=np.uint8)
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The library's tokenizer; workers that only decode ids of a rank file
+        never build it."""
+        if not self.path.endswith(".json"):
+            return tokenizer_from_ranks(read_ranks(self.path))
+        library = Tokenizer.from_file(self.path)
+        # The strings of special tokens are ordinary text in a document.
+        library.encode_special_tokens = True
+        return library
+
     def _learn(self, stretches: set[str]) -> None:
         """Encode the stretches not met before.  Those that start with a blank
         and a sign are encoded as one text, in which the pattern cuts between
