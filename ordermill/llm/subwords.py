@@ -203,7 +203,8 @@ def token_ids(text: Column | str, path: str) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         return _lists(list(opened(path).encode_all(texts.to_pylist())))
 
-    return encode(text)
+    # Else Spark encodes again for every function that reads the ids.
+    return encode.asNondeterministic()(text)
 
 
 def token_count(text: Column | str, path: str) -> Column:
