@@ -7,9 +7,9 @@ once, one numpy lane for each.
 For the next id the model makes three guesses: the id that followed the last
 two ids (order 2), the one that followed the last id (order 1) and the one
 that dominates the block (order 0).  Either a guess is right or the id is
-written out in one of five widths.  The counts of these eight events, kept
-apart by how often each guess has been right lately, are added up over the
-three orders and drive the range coder.
+written out in one of five widths.  Each order keeps adaptive chances of these
+eight events, apart for how often its guess has been right lately.  The mean of
+the three, order 2 counting twice, drives the range coder.
 
 A packed sequence is, for each block: number of ids, number of 16-bit words,
 CRC-32 of the ids (three little-endian 32-bit integers), then the words.
@@ -27,7 +27,16 @@ MOST = (1 << 20) - 1  # largest id
 
 _WIDTHS = np.array([0, 0, 0, 8, 11, 13, 16, 20], dtype=np.uint64)
 _EVENTS = len(_WIDTHS)
-_GAIN, _HALVE_EVERY = 4, 32
+# Chances are kept as running sums: the place from 0 to 2**14 at which each
+# event starts.  Eight such 16-bit numbers are moved about as one value.
+_WHOLE, _RATE, _LEAST = 1 << 14, 5, 40
+_ROW = np.complex128
+# The sums that each event moves them towards; no event ever becomes impossible.
+_TARGETS = np.array(
+    [[_LEAST * k if k <= event else _WHOLE - _LEAST * (_EVENTS - k) for k in range(_EVENTS)] for event in range(_EVENTS)],
+    dtype=np.int16,
+).view(_ROW)[:, 0]
+_MIXED_BITS = np.uint64(16)  # the three orders have 4 * _WHOLE places together
 _FOLLOWERS = (512, 1024)  # remembered followers of one id and of two
 _NONE = np.uint32(MOST + 1)
 _LOW = np.uint64((1 << 32) - 1)
@@ -39,61 +48,60 @@ class CorruptBlock(ValueError):
 
 
 class _Model:
-    """Guesses and event counts of ``lanes`` blocks.  Each table entry holds an
-    id and, in its two lowest bits, how often it has been right in a row."""
+    """Guesses and chances of ``lanes`` blocks.  Each table entry holds an id
+    and, in its two lowest bits, how often it has been right in a row."""
 
     def __init__(self, lanes: int):
         self.tables = [np.full(lanes * size, _NONE << np.uint32(2)) for size in (1, *_FOLLOWERS)]
-        self.counts = [np.ones((lanes * 4, _EVENTS), dtype=np.int32) for _ in self.tables]
+        self.chances = np.tile(np.arange(0, _WHOLE, _WHOLE // _EVENTS, dtype=np.int16).view(_ROW), 3 * lanes * 4)
+        self.ends = np.full((lanes, _EVENTS + 1), 4 * _WHOLE, dtype=np.int32)
         self.lane = np.arange(lanes, dtype=np.int64)
         self.last = np.zeros((2, lanes), dtype=np.int64)
-        self.steps = 0
 
-    def predict(self, active: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """The guesses of order 0, 1 and 2 and the mixed cumulative counts."""
+    def predict(self, active: int) -> tuple[np.ndarray, np.ndarray]:
+        """The guesses of order 0, 1 and 2, and where each event starts and
+        the last one ends."""
         lane, (one, two) = self.lane[:active], self.last[:, :active]
+        one = one * 40503
         self.at = [
             lane,
-            lane * _FOLLOWERS[0] + (one * 40503 >> 4) % _FOLLOWERS[0],
-            lane * _FOLLOWERS[1] + (one * 40503 + two * 25717 >> 4) % _FOLLOWERS[1],
+            lane * _FOLLOWERS[0] + (one >> 4 & _FOLLOWERS[0] - 1),
+            lane * _FOLLOWERS[1] + (one + two * 25717 >> 4 & _FOLLOWERS[1] - 1),
         ]
-        self.entries = [table.take(at) for table, at in zip(self.tables, self.at)]
-        self.rows = [lane * 4 + (entry & 3) for entry in self.entries]
-        mixed = sum(counts.take(row, axis=0) for counts, row in zip(self.counts, self.rows))
-        ends = np.zeros((active, _EVENTS + 1), dtype=np.uint64)
-        np.cumsum(mixed, axis=1, out=ends[:, 1:])
-        self.guesses = [entry >> np.uint32(2) for entry in self.entries]
+        self.entries = np.stack([table.take(at) for table, at in zip(self.tables, self.at)])
+        self.trust = self.entries & np.uint32(3)
+        self.guesses = self.entries >> np.uint32(2)
+        self.rows = (lane * 4 + np.arange(3)[:, None] * (4 * len(self.lane))) + self.trust
+        self.own = self.chances.take(self.rows).view(np.int16).reshape(3, active, _EVENTS)
+        zero, first, second = self.own.view(np.uint16)
+        ends = self.ends[:active]
+        ends[:, :-1] = zero + first + second + second
         return self.guesses, ends
 
     def learn(self, ids: np.ndarray, events: np.ndarray) -> None:
         active = len(ids)
-        for table, at, entry, guess in zip(self.tables, self.at, self.entries, self.guesses):
-            right = guess == ids
-            trust = entry & np.uint32(3)
-            fresh = ids << np.uint32(2)
-            if table is self.tables[0]:  # only gives way once it has lost all trust
-                fresh = np.where(trust > 0, entry - np.uint32(1), fresh)
-            table[at] = np.where(right, entry + (trust < 3), fresh)
-        for counts, row in zip(self.counts, self.rows):
-            counts[row, events] += _GAIN
+        fresh = np.where(self.guesses == ids, self.entries + (self.trust < 3), ids << np.uint32(2))
+        # The guess of order 0 only gives way once it has lost all trust.
+        doubted = (self.guesses[0] != ids) & (self.trust[0] > 0)
+        fresh[0] = np.where(doubted, self.entries[0] - np.uint32(1), fresh[0])
+        for table, at, entries in zip(self.tables, self.at, fresh):
+            table[at] = entries
+        self.own += _TARGETS.take(events).view(np.int16).reshape(active, _EVENTS) - self.own >> _RATE
+        self.chances[self.rows] = self.own.view(_ROW)[:, :, 0]
         self.last[1, :active] = self.last[0, :active]
         self.last[0, :active] = ids
-        self.steps += 1
-        if self.steps % _HALVE_EVERY == 0:
-            for counts in self.counts:
-                counts -= counts >> 1
-
-
-def _settle(low: np.ndarray, width: np.ndarray) -> np.ndarray | None:
-    """Lanes whose highest 16 bits are decided; None if there are none.  An
-    interval that has become too narrow is cut at the next boundary."""
-    crosses = (low ^ (low + width)) >= _TOP
-    narrow = width <= _LOW
-    cut = np.flatnonzero(crosses & narrow)
-    if len(cut):
+
+
+def _settle(low: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Lanes whose interval has become narrow, so that their highest 16 bits
+    can go.  Where these are not decided yet, the interval is cut at the next
+    boundary."""
+    ready = np.flatnonzero(width <= _LOW)
+    crosses = (low[ready] ^ (low[ready] + width[ready])) >= _TOP
+    if crosses.any():
+        cut = ready[crosses]
         width[cut] = (~low[cut] + np.uint64(1)) & _LOW
-    ready = np.flatnonzero(narrow | ~crosses)
-    return ready if len(ready) else None
+    return ready
 
 
 def _lanes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +122,7 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[np.ndarray]:
     if ids.size and ids.max() > MOST:
         raise ValueError(f"ids above {MOST} cannot be packed")
     written = (3 + np.searchsorted(1 << _WIDTHS[3:].astype(np.int64), ids, side="right")).astype(np.int64)
-    words = np.zeros((2 * len(active_at) + 16, len(blocks)), dtype=np.uint16)
+    words = np.zeros((len(blocks), 2 * len(active_at) + 16), dtype=np.uint16)
     model, low = _Model(len(blocks)), np.zeros(len(blocks), dtype=np.uint64)
     width, filled = ~low, np.zeros(len(blocks), dtype=np.int64)
     for step, active in enumerate(active_at):
@@ -124,25 +132,26 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[np.ndarray]:
         event[now == zero] = 2
         event[now == one] = 1
         event[now == two] = 0
-        start = ends[lane, event]
-        span //= ends[:, -1]
-        at += span * start
-        span *= ends[lane, event + 1] - start
+        first = lane * (_EVENTS + 1) + event
+        start = ends.take(first)
+        span >>= _MIXED_BITS
+        at += span * start.astype(np.uint64)
+        span *= (ends.take(first + 1) - start).astype(np.uint64)
         span >>= _WIDTHS[event]
         at += np.where(event > 2, now, 0).astype(np.uint64) * span
-        while (ready := _settle(at, span)) is not None:
-            words[filled[ready], ready] = at[ready] >> np.uint64(48)
+        while len(ready := _settle(at, span)):
+            words[ready, filled[ready]] = at[ready] >> np.uint64(48)
             filled[ready] += 1
             at[ready] <<= _SHIFT
             span[ready] <<= _SHIFT
         model.learn(now, event)
     for _ in range(4):
-        words[filled, model.lane] = low >> np.uint64(48)
+        words[model.lane, filled] = low >> np.uint64(48)
         filled += 1
         low <<= _SHIFT
     out: list[np.ndarray] = [None] * len(blocks)
     for lane, block in enumerate(order):
-        out[block] = words[: filled[lane], lane]
+        out[block] = words[lane, : filled[lane]]
     return out
 
 
@@ -150,22 +159,25 @@ def decode_blocks(blocks: Sequence[np.ndarray], lengths: Sequence[int]) -> list[
     """The ids of each block, given its words and its number of ids."""
     lengths = np.array(lengths, dtype=np.int64)
     order, active_at = _lanes(lengths)
-    words = np.zeros((max(map(len, blocks), default=0) + 8, len(blocks)), dtype=np.uint64)
+    words = np.zeros((len(blocks), max(map(len, blocks), default=0) + 8), dtype=np.uint16)
     for lane, block in enumerate(order):
-        words[: len(blocks[block]), lane] = blocks[block]
+        words[lane, : len(blocks[block])] = blocks[block]
     ids = np.zeros((len(active_at), len(blocks)), dtype=np.uint32)
     model, low = _Model(len(blocks)), np.zeros(len(blocks), dtype=np.uint64)
     width, read, code = ~low, np.full(len(blocks), 4, dtype=np.int64), low.copy()
-    for word in words[:4]:
+    for word in words[:, :4].T:
         code = code << _SHIFT | word
     for step, active in enumerate(active_at):
         (zero, one, two), ends = model.predict(active)
         lane, at, span, value = model.lane[:active], low[:active], width[:active], code[:active]
-        span //= ends[:, -1]
-        event = (((value - at) // span)[:, None] >= ends[:, 1:-1]).sum(axis=1)
-        start = ends[lane, event]
-        at += span * start
-        span *= ends[lane, event + 1] - start
+        span >>= _MIXED_BITS
+        place = ((value - at) // span).astype(np.int32)
+        begun = place[:, None] >= ends[:, :-1]
+        event = np.bitwise_count(begun.view(np.uint64)[:, 0]).astype(np.int64) - 1
+        first = lane * (_EVENTS + 1) + event
+        start = ends.take(first)
+        at += span * start.astype(np.uint64)
+        span *= (ends.take(first + 1) - start).astype(np.uint64)
         span >>= _WIDTHS[event]
         literal = np.where(event > 2, (value - at) // span, 0)
         at += literal * span
@@ -173,8 +185,8 @@ def decode_blocks(blocks: Sequence[np.ndarray], lengths: Sequence[int]) -> list[
         for guessed, guess in enumerate((two, one, zero)):
             np.copyto(now, guess, where=event == guessed)
         ids[step, :active] = now
-        while (ready := _settle(at, span)) is not None:
-            value[ready] = value[ready] << _SHIFT | words[np.minimum(read[ready], len(words) - 1), ready]
+        while len(ready := _settle(at, span)):
+            value[ready] = value[ready] << _SHIFT | words[ready, np.minimum(read[ready], words.shape[1] - 1)]
             read[ready] += 1
             at[ready] <<= _SHIFT
             span[ready] <<= _SHIFT
