@@ -28,6 +28,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return sc.getCheckpointDir()
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, for plans that
+    read it several times."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def sort_columns(cols: Sequence[Column | str], nulls_last: bool = True) -> list[Column]:
     out = []
     for c in cols:
@@ -45,10 +53,7 @@ def assign_positions(df: DataFrame, order_by: Sequence[Column], name: str, offse
     its warehouse folder if it has none.
     """
     off = offset if isinstance(offset, Column) else F.lit(offset)
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-    ranged = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    pinned = ranged.checkpoint(eager=True)
+    pinned = staged(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by))
     numbered = pinned.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import id_prefix, is_test_customer, name_initials, parse_day_first, customer_drop_reason
@@ -46,15 +46,16 @@ def distinct_prefixes(df: DataFrame, col: str = "order_id", sep: str = "-") -> D
     return df.select(id_prefix(col, sep).alias("prefix")).distinct()
 
 
+def has_other_initials(customer_id: Column | str) -> Column:
+    """Whether an ID's prefix differs from the initials of ``customer_name``;
+    NULL where either is missing."""
+    return id_prefix(customer_id) != name_initials("customer_name")
+
+
 def customer_initials_mismatches(df: DataFrame) -> DataFrame:
     """Rows whose customer-ID prefix differs from the name's initials
     (case-sensitive; repeats kept; NULL IDs and names excluded)."""
-    cond = (
-        F.col("customer_id").isNotNull()
-        & F.col("customer_name").isNotNull()
-        & (id_prefix("customer_id") != name_initials("customer_name"))
-    )
-    return df.filter(cond).select("customer_id", "customer_name")
+    return df.filter(has_other_initials("customer_id")).select("customer_id", "customer_name")
 
 
 def customer_name_initials(df: DataFrame) -> DataFrame:
@@ -233,16 +234,18 @@ def silver_quality_checks(silver: DataFrame) -> DataFrame:
     return out
 
 
-def correction_diffs(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Order lines present in both silvers whose sales or order date changed
-    (NULL equal to NULL), with the old and new values."""
-    o = old.select(
-        F.col("order_id").alias("__oid"), F.col("product_id").alias("__pid"),
-        F.col("sales").alias("old_sales"), F.col("order_date").alias("old_order_date"),
-    )
-    n = new.select("order_id", "product_id", F.col("sales").alias("new_sales"), F.col("order_date").alias("new_order_date"))
-    both = n.join(o, n["order_id"].eqNullSafe(o["__oid"]) & n["product_id"].eqNullSafe(o["__pid"]), "inner")
-    changed = ~F.col("old_sales").eqNullSafe(F.col("new_sales")) | ~F.col("old_order_date").eqNullSafe(F.col("new_order_date"))
-    return both.filter(changed).select(
-        "order_id", "product_id", "old_sales", "new_sales", "old_order_date", "new_order_date"
+def correction_diffs(rows: DataFrame) -> DataFrame:
+    """Order lines whose sales or order date the delta files changed (NULL equal
+    to NULL), with the old and new values.
+
+    ``rows`` are cleaned rows of the extract and of the delta files, which
+    ``landed`` tells apart.  One aggregation finds each line's latest row of the
+    extract and of both; lines that only the delta files have are left out.
+    """
+    rest = [c for c in rows.columns if c not in (*ORDER_LINE_KEY, "landed")]
+    row = F.struct(*[F.col(c).alias(f"by_{c}") for c in ("order_date", "landed_at", "row_id")], *rest)
+    latest = rows.groupBy(*ORDER_LINE_KEY).agg(F.max(F.when(~F.col("landed"), row)).alias("old"), F.max(row).alias("new"))
+    same = F.col("old.sales").eqNullSafe(F.col("new.sales")) & F.col("old.order_date").eqNullSafe(F.col("new.order_date"))
+    return latest.where(F.col("old").isNotNull() & ~same).select(
+        *ORDER_LINE_KEY, *[F.col(f"{age}.{c}").alias(f"{age}_{c}") for c in ("sales", "order_date") for age in ("old", "new")]
     )

@@ -29,28 +29,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions import parse_day_first
 from ordermill.operators import dimensional as dim
 from ordermill.operators import pricing, profiling, quality, reporting
-from ordermill.operators.cleaning import drop_all_null_rows, extract_rows, fix_order_prefix, keep_latest, stamp_literal
+from ordermill.operators.cleaning import drop_all_null_rows, extract_rows, fix_order_prefix, stamp_literal
 from ordermill.operators.joins import MOST_BROADCAST_GROUPS, distinct_at_most
+from ordermill.operators.keys import staged
 from ordermill.plans import gold
 from ordermill.plans.bronze import bronze_rows, load_bronze
 from ordermill.plans.feedload import ingest_feed, quarantine_table
 from ordermill.plans.nightly import run_nightly_load
-from ordermill.plans.report import exploratory_report
-from ordermill.plans.silver import build_silver, silver_lines, write_silver
+from ordermill.plans.report import exploratory_report, latest_raw_lines
+from ordermill.plans.silver import build_silver, cleaned_rows, silver_lines, write_silver
 from ordermill.plans.silver_state import SilverMerger
-from ordermill.schemas import BRONZE_STAMP, ORDER_LINE_KEY, PRICE_GROUP, SOURCE_COLUMNS
+from ordermill.schemas import BRONZE_STAMP, DESCRIPTIVE_COLUMNS, PRICE_GROUP, SOURCE_COLUMNS
 from ordermill.sources import feed
 from ordermill.sources.warehouse import Warehouse
 
-DESCRIPTIVE_COLUMNS = [
-    "country", "region", "state", "city", "segment",
-    "category", "sub_category", "sales", "product_name", "customer_name",
-]
-
-
 # -- inputs ------------------------------------------------------------------
 
 def source_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,8 +68,7 @@ def latest_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed order date (NULL lowest), then highest row ID.  The repeat removal
     is implied by the per-key reduction, so only all-NULL rows are dropped
     first."""
-    df = fix_order_prefix(drop_all_null_rows(extract(spark, data_dir)))
-    return keep_latest(df, ORDER_LINE_KEY, [parse_day_first("order_date", strict=False), F.col("row_id")])
+    return latest_raw_lines(fix_order_prefix(drop_all_null_rows(extract(spark, data_dir))))
 
 
 def bronze(spark: SparkSession, data_dir: str, at: datetime | None = None) -> DataFrame:
@@ -99,13 +92,17 @@ def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.typed_rows(feed.classify_lines(feed_lines(spark, data_dir)))
 
 
+def feed_bronze(spark: SparkSession, data_dir: str, at: datetime) -> DataFrame:
+    """Loadable feed rows in bronze shape with ``landed_at``."""
+    return feed_rows(spark, data_dir).select(*SOURCE_COLUMNS, "landed_at").withColumn(BRONZE_STAMP, stamp_literal(at))
+
+
 def merged_bronze(spark: SparkSession, data_dir: str, at: datetime | None = None) -> DataFrame:
     """Extract rows (counted as landed earliest) and loadable feed rows, in
     bronze shape with ``landed_at``."""
     at = at or datetime.now()
     base = bronze(spark, data_dir, at).withColumn("landed_at", F.lit(None).cast("timestamp"))
-    delta = feed_rows(spark, data_dir).select(*SOURCE_COLUMNS, "landed_at").withColumn(BRONZE_STAMP, stamp_literal(at))
-    return base.unionByName(delta)
+    return base.unionByName(feed_bronze(spark, data_dir, at))
 
 
 def merged_silver(spark: SparkSession, data_dir: str, at: datetime | None = None) -> DataFrame:
@@ -308,7 +305,7 @@ def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFram
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's invariants, one row per check; fails when one is broken."""
-    checks = quality.silver_quality_checks(silver(spark, data_dir)).cache()
+    checks = staged(quality.silver_quality_checks(staged(silver(spark, data_dir))))
     failed = [r["check"] for r in checks.filter(~F.col("passed")).select("check").collect()]
     if failed:
         raise gold.LoadRejected(f"silver quality checks failed: {failed}")
@@ -456,9 +453,8 @@ def region_segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exploratory_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole profiling and price-analysis script as one job: one row per
-    check with a headline figure."""
-    return exploratory_report(extract(spark, data_dir), latest_extract_lines(spark, data_dir))
+    """Profile, ID checks and price analysis of the extract as one report."""
+    return exploratory_report(extract(spark, data_dir))
 
 
 # -- landed delta files ---------------------------------------------------------------
@@ -511,9 +507,10 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_correction_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose amount or order date the delta files changed."""
     at = datetime.now()
-    old = silver(spark, data_dir, at)
-    new = merged_silver(spark, data_dir, at)
-    return quality.correction_diffs(old, new)
+    given = cleaned_rows(bronze(spark, data_dir, at)).withColumn("landed_at", F.lit(None).cast("timestamp"))
+    landed = cleaned_rows(feed_bronze(spark, data_dir, at))
+    rows = given.withColumn("landed", F.lit(False)).unionByName(landed.withColumn("landed", F.lit(True)))
+    return quality.correction_diffs(rows)
 
 
 def product_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

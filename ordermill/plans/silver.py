@@ -53,11 +53,9 @@ def latest_lines(df: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     return keep_latest(df, list(extra_keys) + ORDER_LINE_KEY, order)
 
 
-def cleaned_lines(bronze: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Silver rules 1 to 6 over bronze-shaped rows: deduplicated order lines
-    with parsed dates and rounded sales, still carrying ``row_id`` (and
-    ``landed_at`` where present).  ``extra_keys`` deduplicates within groups,
-    such as one landing day."""
+def cleaned_rows(bronze: DataFrame) -> DataFrame:
+    """Silver rules 1 to 5 over bronze-shaped rows: parsed dates and rounded
+    sales, without test customers; corrections of a line are still there."""
     df = fix_order_prefix(bronze)
     # The check is part of the filter: a separate step would run after it, and
     # miss bad dates on the rows that go.
@@ -68,8 +66,15 @@ def cleaned_lines(bronze: DataFrame, extra_keys: Sequence[str] = ()) -> DataFram
         keep = F.when(unreadable, F.raise_error(message).cast("boolean")).otherwise(keep)
     df = df.filter(keep)
     df = parse_order_dates(df, strict=False)
-    df = df.withColumn("sales", round_cents("sales"))
-    return latest_lines(df, extra_keys)
+    return df.withColumn("sales", round_cents("sales"))
+
+
+def cleaned_lines(bronze: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Silver rules 1 to 6 over bronze-shaped rows: deduplicated order lines
+    with parsed dates and rounded sales, still carrying ``row_id`` (and
+    ``landed_at`` where present).  ``extra_keys`` deduplicates within groups,
+    such as one landing day."""
+    return latest_lines(cleaned_rows(bronze), extra_keys)
 
 
 def add_price_measures(lines: DataFrame, broadcast_groups: bool) -> DataFrame:

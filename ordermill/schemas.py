@@ -117,3 +117,9 @@ GOLD_TABLES = {
         T.StructField("potential_quantities", T.IntegerType()),
     ]),
 }
+
+# Columns whose distinct values are worth reading one by one.
+DESCRIPTIVE_COLUMNS = [
+    "country", "region", "state", "city", "segment",
+    "category", "sub_category", "sales", "product_name", "customer_name",
+]
