@@ -21,9 +21,9 @@ from ordermill.llm import range_coder
 from ordermill.llm.subwords import opened
 
 # A segment ends with the document that brings it to this many ids.
-SEGMENT_IDS = 16 * range_coder.BLOCK
+SEGMENT_IDS = 64 * range_coder.BLOCK
 # Segments are coded together until they hold this many ids.
-TOGETHER = 1000 * range_coder.BLOCK
+TOGETHER = 2000 * range_coder.BLOCK
 
 SEGMENTS = "part int, part_start long, n_ids long, doc_ids array<long>, lengths array<long>, packed binary"
 
@@ -92,8 +92,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                rows = batch.slice(at, 64)
+            for at in range(0, batch.num_rows, 32):
+                rows = batch.slice(at, 32)
                 lengths = [np.array(x, dtype=np.int64) for x in rows["lengths"].to_pylist()]
                 begins = [s + np.cumsum(n) - n for s, n in zip(rows["start"].to_pylist(), lengths)]
                 ids = [
