@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import unix_date_utc
 from ordermill.operators import dimensional as dim
 from ordermill.operators.cleaning import stamp_literal
-from ordermill.operators.keys import assign_positions, sort_columns
+from ordermill.operators.keys import assign_positions, sort_columns, staged
 from ordermill.operators.quality import dimension_violations, product_constraint_violations
 from ordermill.plans.silver import cleaned_lines
 from ordermill.schemas import BRONZE_STAMP, PRODUCT_ATTRS, PRODUCT_MAX_LENGTHS, SOURCE_COLUMNS
@@ -151,7 +151,7 @@ def replay_product_days(initial: DataFrame, feed_rows: DataFrame, at=None) -> tu
     rows = feed_rows.select(*SOURCE_COLUMNS, day.alias("__day"))
     rows = rows.withColumn(BRONZE_STAMP, stamp_literal(at) if at else F.current_timestamp().cast("timestamp_ntz"))
     lines = cleaned_lines(rows, extra_keys=["__day"])
-    candidates = lines.select("__day", *dim.PRODUCT_TUPLE).distinct()
+    candidates = staged(lines.select("__day", *dim.PRODUCT_TUPLE).distinct())
     bad = rejected_days(candidates)
     days = rows.select("__day").distinct()
     outcomes = days.join(bad.withColumn("__bad", F.lit(True)), "__day", "left").select(
