@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.keys import ensure_checkpoint_dir
+from ordermill.operators.keys import staged
 
 
 def pin(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder,
     so that later stages neither recompute it nor depend on one executor."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-    return df.checkpoint(eager=True)
+    return staged(df)
 
 
 def hashed_sample(df: DataFrame, key: str, bound: int, seed: int = 17) -> DataFrame:
