@@ -1,11 +1,12 @@
 """Quality rules whose cutoffs keep the risk of losing good documents limited.
 
 Fixed rules drop texts that are too short or mostly repeat themselves.  On top
-of them, four measures of noise get a cutoff for each language.  A cutoff may
+of them, four measures of noise get a cutoff for each language.  Cutoffs may
 only be used if labelled good documents prove, by an exact binomial bound,
-that it rejects no more than the allowed share of good documents.  The bound's
-error is divided by the number of cutoffs tried, so all chosen cutoffs hold
-together with the stated confidence.  Where labels are too few to prove
+that together they reject no more than the allowed share of good documents.
+They are tightened in a fixed order up to the first step that is not proven, so
+only one true bound can be missed in each language, and the bound's error is
+divided by the number of languages alone.  Where labels are too few to prove
 anything, nothing is rejected.
 
 Everything is built from Spark's own functions.
@@ -30,6 +31,9 @@ CUTOFFS = {
     "repeated_word_share": (0.05, 0.1, 0.2, 0.3, 0.4),
     "word_length": (8.0, 9.0, 10.0, 12.0, 15.0),
 }
+# Measures tightened together, in this order.  Prose seldom has many symbols or
+# very long words, while lists and verse do repeat themselves.
+TIGHTENED = (("symbol_share", "word_length"), ("repeated_line_share", "repeated_word_share"))
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -121,41 +125,57 @@ def binomial_at_most(k: Column, n: Column, p: float) -> Column:
     return F.when(k > n * p, F.lit(1.0)).otherwise(F.exp(F.aggregate(steps, start, add)["sum"]))
 
 
+def cutoff_steps() -> list[dict[str, float]]:
+    """The cutoffs of all measures at each step, from the loosest to the strictest."""
+    steps = [{name: cutoffs[-1] for name, cutoffs in CUTOFFS.items()}]
+    for names in TIGHTENED:
+        for tighter in zip(*[CUTOFFS[name][-2::-1] for name in names]):
+            steps.append(steps[-1] | dict(zip(names, tighter)))
+    return steps
+
+
 def choose_cutoffs(
     good: DataFrame, stratum: str = "lang", risk: float = 0.02, confidence: float = 0.95
 ) -> DataFrame:
-    """For each stratum the lowest cutoff of each measure that is proven safe.
+    """For each stratum the strictest of the ``cutoff_steps`` that is proven safe.
 
     ``good`` holds the measures of labelled good documents.  With the given
     confidence, the cutoffs together reject at most the share ``risk`` of the
-    good documents of every stratum.  NULL means that no cutoff is proven.
+    good documents of every stratum.  NULL means that no step is proven.
     """
-    rejected = {f"{name}_{i}": F.count_if(F.col(name) > c) for name, cs in CUTOFFS.items() for i, c in enumerate(cs)}
+    steps = cutoff_steps()
+    rejected = [F.count_if(_above({name: F.lit(c) for name, c in step.items()})) for step in steps]
     counts = pin(
         good.groupBy(F.col(stratum).alias("stratum")).agg(
-            F.count(F.lit(1)).alias("n"), *[count.alias(name) for name, count in rejected.items()]
+            F.count(F.lit(1)).alias("n"), *[count.alias(f"rejected_{i}") for i, count in enumerate(rejected)]
         )
     )
-    tried = max(counts.count(), 1) * len(rejected)
-    error = (1 - confidence) / tried
+    error = (1 - confidence) / max(counts.count(), 1)
+    # A step rejects all that looser ones do, so if it is proven, they are too.
+    safe = [
+        F.when(
+            binomial_at_most(F.col(f"rejected_{i}"), F.col("n"), risk) <= error,
+            F.struct(*[F.lit(cutoff).alias(name) for name, cutoff in step.items()]),
+        )
+        for i, step in reversed(list(enumerate(steps)))
+    ]
+    chosen = counts.select("stratum", F.coalesce(*safe).alias("chosen"))
+    return chosen.select("stratum", *[F.col("chosen")[name].alias(f"{name}_cutoff") for name in CUTOFFS])
 
-    def lowest(name: str) -> Column:
-        safe = [
-            F.when(binomial_at_most(F.col(f"{name}_{i}"), F.col("n"), risk / len(CUTOFFS)) <= error, F.lit(cutoff))
-            for i, cutoff in enumerate(CUTOFFS[name])
-        ]
-        return F.coalesce(*safe)
 
-    return counts.select("stratum", *[lowest(name).alias(f"{name}_cutoff") for name in CUTOFFS])
+def _above(cutoffs: dict[str, Column]) -> Column:
+    """Whether any measure lies above its cutoff; a NULL cutoff rejects nothing."""
+    above = F.lit(False)
+    for name, cutoff in cutoffs.items():
+        above = above | F.coalesce(F.col(name) > cutoff, F.lit(False))
+    return above
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Add ``kept``: false if a fixed rule fails or a measure lies above its
     stratum's cutoff.  A stratum without cutoffs only has the fixed rules."""
     cutoffs = pin(cutoffs)  # Spark then knows its size, and broadcasts it only if small
-    above = F.lit(False)
-    for name in CUTOFFS:
-        above = above | F.coalesce(F.col(name) > F.col(f"{name}_cutoff"), F.lit(False))
+    above = _above({name: F.col(f"{name}_cutoff") for name in CUTOFFS})
     joined = measured.join(cutoffs, measured[stratum].eqNullSafe(cutoffs["stratum"]), "left")
     return joined.withColumn("kept", ~(F.col("base_failed") | above)).drop(*cutoffs.columns)
 

@@ -69,6 +69,24 @@ def test_noise_goes_and_good_documents_stay(spark, rng):
     assert all(kept[i] for i, _, _ in rare)
 
 
+def test_few_hundred_labels_prove_cutoffs(spark):
+    """Four languages with 300 good documents each, some of which repeat lines."""
+    i = F.col("id")
+    measures = {"symbol_share": 0.0, "repeated_word_share": 0.0, "word_length": 5.0}
+    good = spark.range(1200).select(
+        (i % 4).cast("string").alias("lang"),
+        F.when(i < 40, 0.4).otherwise(0.0).alias("repeated_line_share"),
+        *[F.lit(value).alias(name) for name, value in measures.items()],
+    )
+    rows = quality.choose_cutoffs(good).collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert (r["symbol_share_cutoff"], r["word_length_cutoff"]) == (0.02, 8.0)
+        assert r["repeated_line_share_cutoff"] == 0.5  # the next step rejects 10 of 300
+    few = quality.choose_cutoffs(good.limit(0).unionByName(good.where("repeated_line_share > 0"))).collect()
+    assert all(r["symbol_share_cutoff"] is None for r in few)
+
+
 def test_odd_and_empty_tables(spark, odd_documents, empty_documents):
     labels = spark.createDataFrame([(7, 1), (8, 0), (8, 0), (9, None), (None, 1)], "doc_id long, quality int")
     judged = quality.apply_quality_rules(odd_documents, labels)
