@@ -1,8 +1,9 @@
 """Personal data in texts, found by expanding anchors.
 
 One pass of an Aho-Corasick automaton finds the characters and words that
-personal data cannot do without: at-signs, plus signs, digits, link schemes
-and words such as "IBAN" that announce an identifier.  From each anchor a
+personal data cannot do without: at-signs, plus signs, digits, link schemes,
+the country codes of IBANs and words such as "account" that announce an
+identifier.  From each anchor a
 small parser finds the exact boundaries and checks what it found, so the rest
 of the text is never searched.
 
@@ -10,7 +11,8 @@ Kinds, in the order in which spans of equal start are listed:
 
 * ``email``, ``ip``, ``card`` (Luhn), ``phone``;
 * ``address``: a link that names a user, as in ``https://user@host/``;
-* ``account``: an identifier after a word that announces one.
+* ``account``: an IBAN (length and check digits), or an identifier after a word
+  that announces one.
 """
 
 from __future__ import annotations
@@ -37,7 +39,29 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _USER_LINK = re.compile(r"://[^\s/@<>\"]+@[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[^\s<>\"]*)?")
-_IDENTIFIER = re.compile(r"(?: ?(?:no|number|id|key)\b\.?)?(?: ?[:=#] ?| )[\"']?([A-Za-z0-9][A-Za-z0-9_-]{7,})")
+# An identifier in one piece, or in groups of digits between blanks.
+_IDENTIFIER = re.compile(
+    r"(?:[ _-]?(?i:no|nr|num|number|id|key)\b\.?)?[\"']?(?: ?[:=#]{1,2} ?| )[\"']?"
+    r"([A-Za-z0-9][A-Za-z0-9_-]{7,}|(?=[0-9 ]{8})[0-9]{2,}(?: [0-9]{2,})+(?![A-Za-z0-9_-]))"
+)
+
+# Characters of an IBAN in each country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+# The number of characters is known, so a blank never leads on into the next word.
+_IBANS = {
+    length: re.compile(rf"[A-Za-z]{{2}}[0-9]{{2}}(?:[ \u00a0-]?[A-Za-z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
+    for length in set(_IBAN_LENGTHS.values())
+}
 
 
 @lru_cache(maxsize=1)
@@ -47,6 +71,10 @@ def anchors() -> ahocorasick.Automaton:
     for character in "0123456789@+":
         found.add_word(character, "digit" if character.isdigit() else character)
     found.add_word("://", "link")
+    for country in _IBAN_LENGTHS:
+        for digit in "0123456789":
+            found.add_word(country + digit, "iban")
+            found.add_word(country.lower() + digit, "iban")
     for cue in CUES:
         for spelling in (cue, cue.upper(), cue.capitalize()):
             found.add_word(spelling, "cue")
@@ -74,6 +102,19 @@ def _is_phone(found: str) -> bool:
     return 10 <= sum(map(str.isdigit, found)) <= 15
 
 
+def _iban_end(text: str, start: int) -> int | None:
+    """Where the IBAN that starts at ``start`` ends, or None if there is none."""
+    length = _IBAN_LENGTHS.get(text[start : start + 2].upper())
+    if not length or (start and text[start - 1].isalnum()):
+        return None
+    match = _IBANS[length].match(text, start)
+    if not match:
+        return None
+    found = re.sub("[^A-Za-z0-9]", "", match[0])
+    number = "".join(str(int(character, 36)) for character in found[4:] + found[:4])
+    return match.end() if int(number) % 97 == 1 else None
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """All (kind, start, end) of a whole text, in code points, end exclusive.
 
@@ -114,10 +155,13 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 start -= 1
             if start < last - 2 and (match := _USER_LINK.match(text, last - 2)):
                 take("address", start, match.end(), True)
+        elif anchor == "iban":
+            if last - 2 >= free["account"] and (end := _iban_end(text, last - 2)):
+                take("account", last - 2, end, True)
         elif last >= free["account"]:
             match = _IDENTIFIER.match(text, last + 1)
             if match and any(map(str.isdigit, match[1])):
-                take("account", match.start(1), match.end(1), True)
+                take("account", match.start(1), _iban_end(text, match.start(1)) or match.end(1), True)
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

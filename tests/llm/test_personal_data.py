@@ -48,6 +48,31 @@ def test_added_kinds():
     assert personal_data.find_spans("an account of the long journey") == []
 
 
+def test_common_spellings_of_identifiers():
+    # All identifiers are made up for the test or taken from public format examples.
+    for before, identifier, after in [
+        ("IBAN: ", "DE89 3704 0044 0532 0130 00", " or cash"),
+        ("pay to ", "GB82 WEST 1234 5698 7654 32", ", thanks"),
+        ("iban ", "fr1420041010050500013m02606", ""),
+        ("IBAN ", "NO93 8601 1117 947", " 5 days"),
+        ("Account No: ", "12345678", ""),
+        ("Account Number: ", "12345678", "."),
+        ("account ", "12345678", " 30 days later"),
+        ("ACCOUNT NUMBER ", "1234 5678 90", " is closed"),
+        ("Passport No. ", "12345678", ""),
+        ("account_id: ", "ab-1234567", ""),
+        ("SSN ", "123 45 6789", ""),
+    ]:
+        text = before + identifier + after
+        assert personal_data.redact(text, personal_data.find_spans(text)) == f"{before}<account>{after}"
+
+
+def test_ibans_are_checked():
+    # Made up: wrong check digits, a missing character, and one too many.
+    for text in ("DE88 3704 0044 0532 0130 00", "DE89 3704 0044 0532 0130 0", "DE89 3704 0044 0532 0130 000"):
+        assert personal_data.find_spans(text) == [], text
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, "mail ann@host.example now"), (2, None), (3, ""), (4, "nothing here")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
