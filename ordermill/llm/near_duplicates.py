@@ -131,6 +131,13 @@ def link_fingerprints(points: DataFrame, distance: int) -> DataFrame:
     return joined.select("fp", F.coalesce("higher", "root").alias("root"))
 
 
+def _rooted(hashed: DataFrame, first: Column, distance: int) -> DataFrame:
+    """The distinct fingerprints of ``hashed`` (fp): one row (fp, first, root) for
+    each, with the aggregate ``first`` of its rows and the root of its component."""
+    points = pin(hashed.groupBy("fp").agg(first.alias("first")))
+    return pin(points.join(link_fingerprints(points.select("fp"), distance), "fp"))
+
+
 def group_near_duplicates(
     documents: DataFrame, shingle: int = 4, distance: int = 4, text: str = "text"
 ) -> DataFrame:
@@ -141,9 +148,7 @@ def group_near_duplicates(
     group in which no document has a doc_id has component NULL.
     """
     hashed = pin(documents.select("doc_id", fingerprints(text, shingle).alias("fp")))
-    points = pin(hashed.groupBy("fp").agg(F.min("doc_id").alias("first")))
-    roots = link_fingerprints(points.select("fp"), distance)
-    rooted = pin(points.join(roots, "fp"))
+    rooted = _rooted(hashed, F.min("doc_id"), distance)
     components = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(components, "root").select("fp", "component_id")
     return hashed.join(named, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
@@ -152,8 +157,22 @@ def group_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle: int = 4, distance: int = 4, text: str = "text"
 ) -> DataFrame:
-    """``documents`` with one document of each group left, that with the
-    smallest doc_id.  Rows without doc_id stay."""
-    groups = group_near_duplicates(documents, shingle, distance, text)
-    extra = groups.where("doc_id <> component_id").select("doc_id")
-    return documents.join(extra, "doc_id", "left_anti")
+    """``documents`` with exactly one row of each group left: one with the
+    smallest doc_id, or any if none has a doc_id.
+
+    Rows are told apart by a number of their own, so it does not matter whether
+    they repeat or lack a doc_id.  The numbers are written with the rows, since
+    they could change if the rows were read again.
+    """
+    numbered = pin(
+        documents.select(
+            F.struct("*").alias("document"),
+            fingerprints(text, shingle).alias("fp"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+    )
+    doc_id = F.col("document")["doc_id"]
+    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row")
+    rooted = _rooted(numbered, F.min(place), distance)
+    kept = rooted.groupBy("root").agg(F.min("first")["row"].alias("row")).select("row")
+    return numbered.join(kept, "row", "left_semi").select("document.*")

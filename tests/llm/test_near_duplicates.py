@@ -100,6 +100,15 @@ def test_groups_of_documents(spark, rng):
     assert kept == set(want.values())
 
 
+def test_one_row_of_each_group_stays(spark, rng):
+    """Repeated rows, different texts that share a doc_id, and no doc_id at all."""
+    a, b, c, d = (" ".join(rng.choices([f"w{i}" for i in range(500)], k=100)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (5, a), (5, b), (None, b), (None, c), (None, c), (7, d), (7, d)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = [tuple(r) for r in near_duplicates.drop_near_duplicates(df).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (5, b), (None, c), (7, d)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     got = connected_components(chain)
