@@ -3,8 +3,8 @@
 Every source has a target repetition rate: its share of the wanted mix over
 its share of the corpus.  A document's number of copies is a Poisson draw with
 that mean, read off the inverted distribution at a number hashed from the
-document's key, so that a rerun gives the same mix and no document waits for
-another.  The copies are then dealt out at random over all partitions.
+document's key, or from its content if it has no key, so that a rerun gives the
+same mix and no document waits for another.  The copies are then dealt out at random over all partitions.
 """
 
 from __future__ import annotations
@@ -73,11 +73,14 @@ def replicate(
     ``rates`` holds one ``rate`` for each ``source``, NULL included; documents
     of other sources are left out.  The columns are those of ``documents`` and
     ``copy``, numbered from 1, which replaces a column of that name.  Rows that
-    repeat a key draw the same number.
+    repeat a key draw the same number, and so do rows without a key whose other
+    columns are all equal.
     """
     # Written first, so that Spark knows its size and broadcasts it only if small.
     steps = pin(rates.select(F.col("source").alias("__source"), poisson_steps(F.col("rate")).alias("__steps")))
-    draw = uniform(F.lit(seed), F.col(key))
+    # Spark cannot hash maps.
+    content = [F.col(f"`{c}`") for c, kind in documents.dtypes if c not in (key, "copy") and "map<" not in kind]
+    draw = F.when(F.col(key).isNull(), uniform(F.lit(seed), *content)).otherwise(uniform(F.lit(seed), F.col(key)))
     copies = F.size(F.filter("__steps", lambda step: step <= F.col("__draw")))
     counted = (
         documents.drop("copy")
@@ -88,5 +91,7 @@ def replicate(
         .drop("__source", "__steps", "__draw")
     )
     dealt = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "__copies"))).drop("__copies")
-    place = F.xxhash64(F.lit(seed + 1), F.col(key), F.col("copy"))
+    place = F.when(F.col(key).isNull(), F.xxhash64(F.lit(seed + 1), *content, F.col("copy"))).otherwise(
+        F.xxhash64(F.lit(seed + 1), F.col(key), F.col("copy"))
+    )
     return dealt.repartition(place).sortWithinPartitions(place)
