@@ -22,7 +22,7 @@ from typing import Sequence
 
 import numpy as np
 
-BLOCK = 1024
+BLOCK = 4096
 MOST = (1 << 20) - 1  # largest id
 
 _WIDTHS = np.array([0, 0, 0, 8, 11, 13, 16, 20], dtype=np.uint64)
@@ -37,7 +37,7 @@ _TARGETS = np.array(
     dtype=np.int16,
 ).view(_ROW)[:, 0]
 _MIXED_BITS = np.uint64(16)  # the three orders have 4 * _WHOLE places together
-_FOLLOWERS = (256, 512)  # remembered followers of one id and of two
+_FOLLOWERS = (512, 1024)  # remembered followers of one id and of two
 _NONE = np.uint32(MOST + 1)
 _LOW = np.uint64((1 << 32) - 1)
 _TOP, _SHIFT = np.uint64(1 << 48), np.uint64(16)

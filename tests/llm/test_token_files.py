@@ -35,6 +35,11 @@ def test_round_trip_and_size():
     assert len(packed[-4]) < 0.75 * 4 * len(given[-4])
 
 
+def test_passages_that_repeat_far_apart_are_guessed():
+    ids = np.tile(np.arange(1000, 1300, dtype=np.uint32), 14)[:4096]
+    assert 8 * len(range_coder.pack([ids])[0]) < 3 * len(ids)
+
+
 def test_blocks_stand_alone():
     ids = np.arange(3 * range_coder.BLOCK, dtype=np.uint32) % 1000
     packed = range_coder.pack([ids])[0]
