@@ -16,6 +16,7 @@ from ordermill.llm import (
     language,
     mixing,
     near_duplicates,
+    packing,
     personal_data,
     quality,
     subwords,
@@ -148,3 +149,11 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = _table(spark, sf_dir, "embeddings").where(vector_search.is_usable("embedding"))
     rows = vectors.select("vec_id", vector_search.scaled("embedding").alias("vector"))
     return vector_search.top_k(rows.where("vec_id % 50 = 0"), rows, k=5)
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens: one row per piece, with
+    its place in its document and in its sequence and a checksum of its ids."""
+    pieces = packing.pack_documents(_table(spark, sf_dir, "documents"), _vocabulary(ENGLISH_VOCABULARY), 2048)
+    places = ["doc_tokens", "sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *places)

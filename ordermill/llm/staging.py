@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.keys import staged
+from ordermill.operators.keys import ensure_checkpoint_dir, staged
 
 
 def pin(df: DataFrame) -> DataFrame:
@@ -14,6 +16,16 @@ def pin(df: DataFrame) -> DataFrame:
     return staged(df)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like :func:`pin`, but as Parquet in the same shared folder: smaller, and
+    later readers need only read the columns that they use."""
+    spark = df.sparkSession
+    shared = ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    path = f"{shared.rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def hashed_sample(df: DataFrame, key: str, bound: int, seed: int = 17) -> DataFrame:
     """At most ``bound`` rows of ``df``, chosen by a hash of ``key``: the same
     rows on every run, whatever the order or the partitioning of the input."""
