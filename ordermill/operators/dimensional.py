@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import null_safe_join
 from ordermill.operators.keys import assign_positions, sort_columns
-from ordermill.schemas import PRODUCT_ATTRS
+from ordermill.schemas import GOLD_RULES, PRODUCT_ATTRS
 
 PRODUCT_TUPLE = ["product_id"] + PRODUCT_ATTRS
 
@@ -71,24 +71,87 @@ def dim_customer(silver: DataFrame) -> DataFrame:
     return keyed(latest_customer_rows(silver), ["customer_id"], "dim_customer_key")
 
 
+def date_rows(silver: DataFrame) -> DataFrame:
+    """The dates seen as an order or ship date."""
+    dates = silver.select(F.explode(F.array("order_date", "ship_date")).alias("dates"))
+    return dates.filter(F.col("dates").isNotNull()).distinct()
+
+
 def dim_date(silver: DataFrame) -> DataFrame:
     """One keyed row per date seen as an order or ship date."""
-    dates = silver.select(F.explode(F.array("order_date", "ship_date")).alias("dates")).filter(F.col("dates").isNotNull()).distinct()
-    return keyed(dates, ["dates"], "dim_date_key")
+    return keyed(date_rows(silver), ["dates"], "dim_date_key")
 
 
-def dimension_candidates(silver: DataFrame) -> dict[str, DataFrame]:
-    """The rows, still without keys, that silver brings to each dimension with
-    declared rules."""
+def latest_product_rows(silver: DataFrame) -> DataFrame:
+    """Per product ID: name and classification of the latest line, chosen as for
+    customers."""
+    best = silver.groupBy("product_id").agg(F.max(F.struct("order_date", "order_id", *PRODUCT_ATTRS)).alias("__b"))
+    return best.select("product_id", *[F.col(f"__b.{a}").alias(a) for a in PRODUCT_ATTRS])
+
+
+# Natural key, surrogate key and its type of each dimension.
+MEMBER_KEYS = {
+    "dim_orders": (["order_id"], "dim_order_key", "int"),
+    "dim_location": (LOCATION_KEY, "dim_location_key", "int"),
+    "dim_shipment": (["ship_mode"], "dim_shipment_key", "int"),
+    "dim_customer": (["customer_id"], "dim_customer_key", "int"),
+    "dim_date": (["dates"], "dim_date_key", "int"),
+    "dim_product": (["product_id"], "dim_product_key", "long"),
+}
+
+
+def star_members(silver: DataFrame) -> dict[str, DataFrame]:
+    """The members, still without keys, that silver brings to each dimension: one
+    row for each natural key."""
     return {
         "dim_orders": silver.select("order_id").distinct(),
         "dim_location": location_rows(silver).distinct(),
         "dim_shipment": silver.select("ship_mode").distinct(),
         "dim_customer": latest_customer_rows(silver),
-        "dim_product": product_candidates(silver),
+        "dim_date": date_rows(silver),
+        "dim_product": latest_product_rows(silver),
     }
 
 
+def dimension_candidates(silver: DataFrame) -> dict[str, DataFrame]:
+    """The rows that the dimensions with declared rules are checked for; products
+    with all the names that silver has for them."""
+    members = star_members(silver) | {"dim_product": product_candidates(silver)}
+    return {table: rows for table, rows in members.items() if table in GOLD_RULES}
+
+
+def too_long_values(rows: DataFrame, table: str, member: str, limits: dict[str, int]) -> DataFrame:
+    """Values of ``rows`` with more characters than their column may have: table_name,
+    member (its ID), column_name and value."""
+    cells = [F.when(F.char_length(c) > n, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c, n in limits.items()]
+    none = F.lit(None).cast("struct<column_name: string, value: string>")
+    found = rows.select(F.lit(table).alias("table_name"), F.col(member).alias("member"), F.explode(F.array(none, *cells)).alias("cell"))
+    return found.where("cell is not null").select("table_name", "member", "cell.*")
+
+
+def refreshed(
+    current: DataFrame, members: DataFrame, natural: Sequence[str], limits: dict[str, int], surrogate: str, key_type: str
+) -> DataFrame:
+    """``current`` with new and changed ``members`` (one row per ``natural`` key).
+
+    Every current row stays and keeps its surrogate key.  The columns of ``limits``
+    take the members' values, NULL included, unless those are longer than the limit.
+    New members are numbered from the greatest key on, in order of their natural key.
+    """
+    fits = [F.coalesce(F.char_length(a) <= n, F.lit(True)).alias(f"__fits_{a}") for a, n in limits.items()]
+    source = members.select(*natural, *[F.col(a).alias(f"__new_{a}") for a in limits], *fits, F.lit(True).alias("__known"))
+    joined = null_safe_join(current, source, natural)
+    updated = joined.select(
+        *natural,
+        *[F.when(F.col("__known") & F.col(f"__fits_{a}"), F.col(f"__new_{a}")).otherwise(F.col(a)).alias(a) for a in limits],
+        F.col(surrogate).cast(key_type).alias(surrogate),
+    )
+    fresh = null_safe_join(members, current.select(*natural).distinct(), natural, "left_anti")
+    values = [F.when(F.char_length(a) <= n, F.col(a)).alias(a) for a, n in limits.items()]
+    top = current.agg(F.max(surrogate)).first()[0]
+    return updated.unionByName(keyed(fresh.select(*natural, *values), natural, surrogate, key_type, int(top or 0)))
+
+
 def fact_sales(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One row per silver line with seven dimension keys and four measures.
 

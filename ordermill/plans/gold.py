@@ -7,6 +7,8 @@ so a failed load leaves the published tables as they were.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ordermill.operators.cleaning import stamp_literal
 from ordermill.operators.keys import assign_positions, sort_columns, staged
 from ordermill.operators.quality import dimension_violations, product_constraint_violations
 from ordermill.plans.silver import cleaned_lines
-from ordermill.schemas import BRONZE_STAMP, PRODUCT_ATTRS, PRODUCT_MAX_LENGTHS, SOURCE_COLUMNS
+from ordermill.schemas import BRONZE_STAMP, GOLD_RULES, PRODUCT_ATTRS, PRODUCT_MAX_LENGTHS, SOURCE_COLUMNS
 from ordermill.sources.warehouse import Warehouse
 
 # The product view: distinct products of silver, numbered in order of their ID.
@@ -35,9 +37,9 @@ shelf_start AS (
     GROUP BY shelf
 )
 SELECT product_id, product_name, category, sub_category,
-       products_before + rank() OVER (
+       CAST(products_before + rank() OVER (
            PARTITION BY shelf ORDER BY product_id, product_name, category, sub_category
-       ) AS dim_product_key
+       ) AS INT) AS dim_product_key
 FROM product JOIN shelf_start ON shelf <=> at
 """
 
@@ -60,10 +62,13 @@ def check_products(wh: Warehouse, candidates: DataFrame) -> DataFrame:
     return violations
 
 
-def check_dimensions(wh: Warehouse, silver: DataFrame) -> DataFrame:
-    """Write what ``silver`` would break in any dimension to
-    ``gold.star_violations`` and return it."""
-    return wh.replace(dimension_violations(dim.dimension_candidates(silver)), "gold", "star_violations")
+def check_members(wh: Warehouse, members: dict[str, DataFrame]) -> DataFrame:
+    """Write what ``members`` (dimension table to rows) would break in any
+    dimension to ``gold.star_violations`` and return it; raise when there is any."""
+    violations = wh.replace(dimension_violations(members), "gold", "star_violations")
+    if not violations.isEmpty():
+        raise LoadRejected("dimension checks failed; see gold.star_violations")
+    return violations
 
 
 def seed_table(wh: Warehouse, layer: str, table: str, rows: DataFrame) -> DataFrame:
@@ -92,37 +97,69 @@ def upsert_products(wh: Warehouse, key_mode: str = "stable") -> DataFrame:
     return wh.replace(merged, "gold", "dim_product")
 
 
-def load_dimensions(wh: Warehouse, silver: DataFrame) -> dict[str, DataFrame]:
-    """Build and replace the five silver-derived dimensions; returns them as written."""
-    return {
-        "orders": wh.replace(dim.dim_orders(silver), "gold", "dim_orders"),
-        "location": wh.replace(dim.dim_location(silver), "gold", "dim_location"),
-        "shipment": wh.replace(dim.dim_shipment(silver), "gold", "dim_shipment"),
-        "customer": wh.replace(dim.dim_customer(silver), "gold", "dim_customer"),
-        "date": wh.replace(dim.dim_date(silver), "gold", "dim_date"),
-    }
+def write_dimension(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Replace one gold dimension, after checking its rows as they were written."""
+    def check(written: dict) -> None:
+        if table in GOLD_RULES:
+            check_members(wh, {table: written["gold", table]})
+
+    return wh.replace_together({("gold", table): rows}, check)["gold", table]
 
 
-def load_fact(wh: Warehouse, silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Stage the sales fact, check it has one row per silver line, publish it."""
-    staged = wh.stage(dim.fact_sales(silver, dims), "gold", "fact_sales")
-    fact_rows = wh.spark.read.parquet(staged).count()
-    silver_rows = silver.count()
-    if fact_rows != silver_rows:
-        raise LoadRejected(f"fact has {fact_rows} rows but silver has {silver_rows}; not published")
-    return wh.publish("gold", "fact_sales", staged)
+def publish_star(wh: Warehouse, silver: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Replace the six dimensions, given by table name, and the sales fact, all at
+    once or not at all; returns the fact and the dimensions.  The fact must have
+    one row for each row of ``silver``."""
+    def by_name(written: dict) -> dict[str, DataFrame]:
+        return {table.removeprefix("dim_"): written["gold", table] for table in dims}
+
+    def check(written: dict) -> None:
+        fact_rows, silver_rows = written["gold", "fact_sales"].count(), silver.count()
+        if fact_rows != silver_rows:
+            raise LoadRejected(f"fact has {fact_rows} rows but silver has {silver_rows}; not published")
+
+    tables = {("gold", table): rows for table, rows in dims.items()}
+    tables["gold", "fact_sales"] = lambda written: dim.fact_sales(silver, by_name(written))
+    written = wh.replace_together(tables, check)
+    return written["gold", "fact_sales"], by_name(written)
 
 
 def load_star(wh: Warehouse) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """All six dimensions and the fact from the silver table; the product
-    dimension is brought up to date by the product upsert first."""
+    """All six dimensions and the fact from the silver table.  The product
+    dimension is brought up to date; the others are numbered anew."""
     silver = wh.read("silver", "order_lines")
-    if not check_dimensions(wh, silver).isEmpty():
-        raise LoadRejected("dimension checks failed; see gold.star_violations")
-    product = upsert_products(wh)
-    dims = load_dimensions(wh, silver)
-    dims["product"] = product
-    return load_fact(wh, silver, dims), dims
+    members = {table: staged(rows) for table, rows in dim.star_members(silver).items()}
+    products = staged(dim.product_candidates(silver))
+    check_members(wh, {t: rows for t, rows in members.items() if t in GOLD_RULES} | {"dim_product": products})
+    publish_product_view(wh)
+    dims = {table: dim.keyed(rows, *dim.MEMBER_KEYS[table]) for table, rows in members.items() if table != "dim_product"}
+    current = wh.read("gold", "dim_product")
+    dims["dim_product"] = dim.scd1_upsert(current, products, "product_id", PRODUCT_ATTRS, "dim_product_key", "long")
+    return publish_star(wh, silver, dims)
+
+
+def refresh_star(wh: Warehouse, silver: DataFrame) -> DataFrame:
+    """Bring the published star up to date with ``silver``; returns the new fact.
+
+    Known members keep their keys, new ones get the next ones, and customers and
+    products take the attributes of their latest line.  An attribute too long for
+    its column is set aside in ``gold.star_quarantine``: the member keeps the value
+    it had.  The seven tables of the star change together; after a failure all are as
+    before, and a second run with the same silver changes nothing.
+    """
+    dims, fitting, set_aside = {}, {}, []
+    for table, rows in dim.star_members(silver).items():
+        rows = staged(rows)
+        natural, surrogate, key_type = dim.MEMBER_KEYS[table]
+        most = GOLD_RULES.get(table, (None, {}))[1]
+        limits = {a: most[a] for a in rows.columns if a not in natural}
+        if most:
+            fitting[table] = rows.select(*natural, *[F.left(a, F.lit(n)).alias(a) for a, n in limits.items()])
+            set_aside.append(dim.too_long_values(rows, table, natural[0], limits))
+        dims[table] = dim.refreshed(wh.read("gold", table), rows, natural, limits, surrogate, key_type)
+    check_members(wh, fitting)
+    wh.replace(reduce(DataFrame.unionByName, set_aside), "gold", "star_quarantine")
+    return publish_star(wh, silver, dims)[0]
 
 
 def upsert_customers(current: DataFrame, merged_silver: DataFrame) -> DataFrame:

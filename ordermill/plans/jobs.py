@@ -374,7 +374,7 @@ def product_view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_dim_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the product upsert would do to each product."""
-    return dim.product_changes(source_table(spark, data_dir, "product_dim"), dim.product_candidates(silver(spark, data_dir)))
+    return dim.product_changes(source_table(spark, data_dir, "product_dim"), dim.product_candidates(unpriced_silver(spark, data_dir)))
 
 
 def product_dim_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,8 +402,8 @@ def gold_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def _dimension_job(spark: SparkSession, data_dir: str, table: str, build) -> DataFrame:
     wh = job_warehouse(spark, data_dir, table + "_load")
     wh.create_layers()
-    s = write_silver(wh, bronze(spark, data_dir))
-    return wh.replace(build(s), "gold", table)
+    s = staged(unpriced_silver(spark, data_dir))
+    return gold.write_dimension(wh, table, build(s))
 
 
 def dim_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,25 +523,35 @@ def gold_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     written to the violations table."""
     wh = job_warehouse(spark, data_dir, "gold_constraint_check")
     wh.create_layers()
-    candidates = dim.product_candidates(merged_silver(spark, data_dir))
+    candidates = dim.product_candidates(silver_lines(merged_bronze(spark, data_dir)))
     return wh.replace(quality.product_constraint_violations(candidates), "gold", "dim_product_violations")
 
 
 def star_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values of merged silver that would break a rule of any gold dimension,
-    written to the violations table; a star load with any is refused."""
+    written to the violations table; no dimension with any is ever published."""
     wh = job_warehouse(spark, data_dir, "star_constraint_violations")
-    return gold.check_dimensions(wh, silver_lines(merged_bronze(spark, data_dir)))
+    candidates = dim.dimension_candidates(staged(silver_lines(merged_bronze(spark, data_dir))))
+    return wh.replace(quality.dimension_violations(candidates), "gold", "star_violations")
 
 
 def customer_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension brought up to date with merged silver."""
     wh = job_warehouse(spark, data_dir, "customer_dim_upsert")
-    at = datetime.now()
-    s = build_silver_tables(wh, extract(spark, data_dir), at)
-    current = wh.replace(dim.dim_customer(s), "gold", "dim_customer")
-    updated = gold.upsert_customers(current, merged_silver(spark, data_dir, at))
-    return wh.replace(updated, "gold", "dim_customer")
+    current = gold.write_dimension(wh, "dim_customer", dim.dim_customer(unpriced_silver(spark, data_dir)))
+    merged = silver_lines(merged_bronze(spark, data_dir))
+    return gold.write_dimension(wh, "dim_customer", gold.upsert_customers(current, merged))
+
+
+def gold_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star of the extract brought up to date with merged silver; returns the
+    new fact."""
+    wh = job_warehouse(spark, data_dir, "gold_star_refresh")
+    loaded = staged(unpriced_silver(spark, data_dir))
+    members = dim.star_members(loaded)
+    star = {("gold", t): dim.keyed(rows, *dim.MEMBER_KEYS[t]) for t, rows in members.items()}
+    wh.replace_together(star | {("gold", "dim_product"): source_table(spark, data_dir, "product_dim")})
+    return gold.refresh_star(wh, write_silver(wh, merged_bronze(spark, data_dir)))
 
 
 def product_dim_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:

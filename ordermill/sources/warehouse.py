@@ -1,27 +1,26 @@
 """The warehouse: bronze, silver and gold namespaces of Parquet tables.
 
 Every write goes to a fresh version folder under the table's folder and is
-published only after the write job has committed: the catalog table is then
-pointed at the new folder and the version is recorded in the table's publish
-log.  A failed write therefore leaves the published table as it was, a rerun
-simply publishes a newer version, and a DataFrame already read from an older
-version keeps reading the files it started with.  Old versions are left in
-place for readers that still use them.
-
-The session catalog is the fast path for finding a table; the publish log lets
-a new session with an empty catalog find the latest version again.
+published only after the write job has committed.  Publishing appends one line
+to the warehouse's log, which names the version and all tables that change with
+it: either all of them are replaced or none.  A failed write therefore leaves the
+published tables as they were, a rerun simply publishes a newer version, and a
+DataFrame already read from an older version keeps reading the files it started
+with.  Old versions are left in place for readers that still use them.
+
+The log decides which version counts.  The session catalog only gives tables
+their names for SQL; a reader that finds it behind the log brings it up to date.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from typing import Iterable
+from typing import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ordermill.schemas import GOLD_TABLES
 
@@ -84,29 +83,26 @@ class Warehouse:
         return rows[0]["data_type"] if rows else None
 
     def _logged_location(self, layer: str, table: str) -> str | None:
-        log = f"{self.table_dir(layer, table)}/_published"
+        words = F.split("value", " ")
         try:
-            row = self.spark.read.text(log).agg(F.max("value").alias("v")).first()
+            log = self.spark.read.text(f"{self.root}/_published")
+            found = log.where(F.array_contains(words, f"{layer}.{table}")).agg(F.max(words[0])).first()[0]
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None  # the table was never published
-        if row is None or row["v"] is None:
-            return None
-        return f"{self.table_dir(layer, table)}/{row['v']}"
+            return None  # nothing was ever published
+        return found and f"{self.table_dir(layer, table)}/{found}"
 
     def current_location(self, layer: str, table: str) -> str | None:
-        return self._catalog_location(layer, table) or self._logged_location(layer, table)
+        return self._logged_location(layer, table) or self._catalog_location(layer, table)
 
     def read(self, layer: str, table: str) -> DataFrame:
         """The published version of a table."""
-        loc = self._catalog_location(layer, table)
-        if loc is not None:
-            return self.spark.table(self.name(layer, table))
-        loc = self._logged_location(layer, table)
-        if loc is None:
+        location, named = self._logged_location(layer, table), self._catalog_location(layer, table)
+        if location is None and named is None:
             raise FileNotFoundError(f"table {self.name(layer, table)} has never been published")
-        self._register(layer, table, loc)
+        if location is not None and not (named or "").endswith(location.rsplit("/", 1)[1]):
+            self._register(layer, table, location)
         return self.spark.table(self.name(layer, table))
 
     # -- writing -------------------------------------------------------------
@@ -126,10 +122,11 @@ class Warehouse:
         else:
             self.spark.catalog.createTable(name, path=location, source="parquet")
 
-    def stage(self, df: DataFrame, layer: str, table: str, partition_by: Iterable[str] = ()) -> str:
+    def stage(
+        self, df: DataFrame, layer: str, table: str, partition_by: Iterable[str] = (), version: str | None = None
+    ) -> str:
         """Write ``df`` to a new, unpublished version folder and return it."""
-        version = self._new_version()
-        path = f"{self.table_dir(layer, table)}/{version}"
+        path = f"{self.table_dir(layer, table)}/{version or self._new_version()}"
         writer = df.write.mode("errorifexists")
         cols = list(partition_by)
         if cols:
@@ -139,16 +136,39 @@ class Warehouse:
 
     def publish(self, layer: str, table: str, path: str) -> DataFrame:
         """Make a staged version the table's current contents."""
-        version = path.rsplit("/", 1)[1]
-        self._register(layer, table, path)
-        log = self.spark.createDataFrame([(version,)], T.StructType([T.StructField("value", T.StringType())]))
-        log.coalesce(1).write.mode("append").text(f"{self.table_dir(layer, table)}/_published")
+        self._switch(path.rsplit("/", 1)[1], [(layer, table)])
         return self.spark.read.parquet(path)
 
+    def _switch(self, version: str, tables: list[tuple[str, str]]) -> None:
+        """Publish ``version`` of all ``tables`` with one line of the log."""
+        line = " ".join([version, *(f"{layer}.{table}" for layer, table in tables)])
+        log = self.spark.createDataFrame([(line,)], "value string")
+        log.coalesce(1).write.mode("append").text(f"{self.root}/_published")
+        for layer, table in tables:
+            self._register(layer, table, f"{self.table_dir(layer, table)}/{version}")
+
     def replace(self, df: DataFrame, layer: str, table: str, partition_by: Iterable[str] = ()) -> DataFrame:
         """Replace a table's schema and contents; returns the written rows."""
         return self.publish(layer, table, self.stage(df, layer, table, partition_by))
 
+    def replace_together(
+        self, tables: dict[tuple[str, str], DataFrame | Callable], check: Callable[[dict], None] | None = None
+    ) -> dict[tuple[str, str], DataFrame]:
+        """Replace several tables, given by (layer, table), all at once.
+
+        A table may be given as a function of the tables before it as written.  Once
+        all are written, ``check`` gets them and may raise to refuse them.  Until the
+        end readers see the old version of every table.
+        """
+        version, written = self._new_version(), {}
+        for (layer, table), rows in tables.items():
+            rows = rows(written) if callable(rows) else rows
+            written[layer, table] = self.spark.read.parquet(self.stage(rows, layer, table, version=version))
+        if check:
+            check(written)
+        self._switch(version, list(tables))
+        return written
+
     def publish_view(self, layer: str, view: str, select_sql: str) -> DataFrame:
         """Create or replace a catalog view; it is evaluated whenever read."""
         self.create_layers()
