@@ -29,14 +29,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions import is_test_customer
 from ordermill.operators import dimensional as dim
-from ordermill.operators import pricing, profiling, quality, reporting
+from ordermill.operators import baskets, pricing, profiling, quality, reporting
 from ordermill.operators.cleaning import drop_all_null_rows, extract_rows, fix_order_prefix, stamp_literal
+from ordermill.operators.history import daily_load_history, product_versions
 from ordermill.operators.joins import MOST_BROADCAST_GROUPS, distinct_at_most
 from ordermill.operators.keys import staged
 from ordermill.plans import gold
 from ordermill.plans.bronze import bronze_rows, load_bronze
-from ordermill.plans.feedload import ingest_feed, quarantine_table
+from ordermill.plans.feedload import ingest_feed, quarantine_table, reload_quarantine
 from ordermill.plans.nightly import run_nightly_load
 from ordermill.plans.report import exploratory_report, latest_raw_lines
 from ordermill.plans.silver import build_silver, cleaned_rows, silver_lines, write_silver
@@ -539,7 +541,7 @@ def customer_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension brought up to date with merged silver."""
     wh = job_warehouse(spark, data_dir, "customer_dim_upsert")
     current = gold.write_dimension(wh, "dim_customer", dim.dim_customer(unpriced_silver(spark, data_dir)))
-    merged = silver_lines(merged_bronze(spark, data_dir))
+    merged = merged_lines(spark, data_dir)
     return gold.write_dimension(wh, "dim_customer", gold.upsert_customers(current, merged))
 
 
@@ -554,6 +556,56 @@ def gold_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.refresh_star(wh, write_silver(wh, merged_bronze(spark, data_dir)))
 
 
+def merged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged silver without the price measures."""
+    return silver_lines(merged_bronze(spark, data_dir))
+
+
+def quarantine_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the quarantined lines whose fault has one clear reading and load them
+    into bronze; the rest stays in quarantine."""
+    wh = job_warehouse(spark, data_dir, "quarantine_reload")
+    lines = feed_lines(spark, data_dir)
+    ingest_feed(wh, lines)
+    return reload_quarantine(wh, lines)
+
+
+def product_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each product's name and classification, written to gold."""
+    wh = job_warehouse(spark, data_dir, "product_history_build")
+    landed = feed_rows(spark, data_dir).where(~is_test_customer("customer_name"))
+    history = product_versions(unpriced_silver(spark, data_dir), landed)
+    return wh.replace(history, "gold", "product_history")
+
+
+def silver_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: what its files added to silver and corrected in it."""
+    loaded = feed_rows(spark, data_dir)
+    rows = cleaned_rows(merged_bronze(spark, data_dir))
+    return daily_load_history(rows, feed_lines(spark, data_dir), loaded)
+
+
+def postal_code_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver lines without a postal code, and the code on which all other lines of
+    their place agree; it is written into silver."""
+    wh = job_warehouse(spark, data_dir, "postal_code_recovery")
+    found = staged(baskets.recovered_postal_codes(write_silver(wh, merged_bronze(spark, data_dir))))
+    filled = found.withColumn("postal_code", F.coalesce("recovered_code", "postal_code"))
+    wh.replace(filled.drop("known_codes", "recovered_code"), "silver", "order_lines")
+    columns = ["order_id", "product_id", *baskets.PLACE, "known_codes", "recovered_code"]
+    return found.where("known_codes is not null").select(*columns)
+
+
+def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together in merged silver."""
+    return baskets.product_pairs(merged_lines(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returning customers of merged silver by the month of their first order."""
+    return baskets.cohort_retention(merged_lines(spark, data_dir))
+
+
 def product_dim_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension after one upsert per landing day."""
     wh = job_warehouse(spark, data_dir, "product_dim_daily_replay")

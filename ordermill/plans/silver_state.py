@@ -1,11 +1,14 @@
 """Silver kept current by merging each delivery into what is there.
 
-The state holds one row per (order ID, product ID), in buckets by a hash of
-that key.  A row never changes its bucket, whatever a correction does to its
-dates, so a delivery rewrites only the buckets of its own keys.  The cheapest
-sale of each sub-category and the totals of each order date are kept for every
-bucket and refreshed with it; :meth:`SilverMerger.silver` and
-:meth:`SilverMerger.daily_sales` put the buckets together.
+The state holds one row per (order ID, product ID), in buckets by a hash of that
+key.  A row never changes its hash, whatever a correction does to its dates, so a
+delivery rewrites only the buckets of its own keys.  They are written to new
+files; a small table that lists the files of every bucket is then replaced, and
+with it the whole state.  A merge that stops at any point loses nothing.
+
+A bucket is named by the lowest bits of the hashes in it, with a 1 before them.
+One that would outgrow its size is split by the next bit, without touching the
+others, so a task never gets more than one bucket's rows however large silver is.
 """
 
 from __future__ import annotations
@@ -14,79 +17,114 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermill.functions import postal_code_text
 from ordermill.operators.cleaning import keep_latest, stamp_literal
 from ordermill.operators.joins import null_safe_join
-from ordermill.operators.keys import ensure_checkpoint_dir
+from ordermill.operators.keys import staged
 from ordermill.plans.feedload import ingest_feed
 from ordermill.plans.silver import cleaned_lines, price_measures_from_min
-from ordermill.schemas import BRONZE_STAMP, ORDER_LINE_KEY, PRICE_GROUP, SILVER_COLUMNS, SOURCE_COLUMNS
+from ordermill.schemas import BRONZE_STAMP, ORDER_LINE_KEY, PRICE_GROUP, SILVER_COLUMNS, SOURCE_COLUMNS, SOURCE_SCHEMA
 from ordermill.sources.warehouse import Warehouse
 
+# Bits of the hash that can tell buckets apart.
+_MOST_BITS = 24
+# A list of this many buckets is a few MB.
+_MOST_BROADCAST_SLOTS = 200_000
 
-class SilverMerger:
-    """Silver of the warehouse ``wh``.  Choose ``buckets`` so that one bucket
-    suits one task; the number stays fixed for the life of the state."""
-
-    def __init__(self, wh: Warehouse, at: datetime | None = None, buckets: int = 16):
-        self.wh, self.at, self.buckets = wh, at or datetime.now(), buckets
-
-    def _path(self, table: str) -> str:
-        return f"{self.wh.table_dir('silver', table)}/by_bucket"
+BUCKETS = "bucket int, version string, lines long"
 
-    def _read(self, table: str) -> DataFrame:
-        return self.wh.spark.read.parquet(self._path(table))
 
-    def _replace_buckets(self, rows: DataFrame, table: str) -> None:
-        writer = rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("bucket").parquet(self._path(table))
-
-    def _cleaned(self, bronze_rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*ORDER_LINE_KEY), F.lit(self.buckets)).cast("int")
-        lines = cleaned_lines(bronze_rows).withColumn("bucket", bucket)
-        return lines.withColumn("postal_code", postal_code_text("postal_code"))
+class SilverMerger:
+    """Silver of the warehouse ``wh``, with at most about ``bucket_lines`` lines to
+    a bucket."""
+
+    def __init__(self, wh: Warehouse, at: datetime | None = None, bucket_lines: int = 2_000_000):
+        self.wh, self.at, self.bucket_lines = wh, at or datetime.now(), bucket_lines
+        none = wh.spark.createDataFrame([], T.StructType([*SOURCE_SCHEMA, T.StructField("landed_at", T.TimestampType())]))
+        self._schema = self._cleaned(none).schema
+
+    def _buckets(self) -> DataFrame:
+        return self.wh.read("silver", "order_line_buckets")
+
+    def _read(self, buckets: list) -> DataFrame:
+        """The lines of some buckets, given by their rows in the list."""
+        folder = self.wh.table_dir("silver", "order_line_state")
+        paths = [f"{folder}/{b['version']}/bucket={b['bucket']}" for b in buckets if b["lines"]]
+        reader = self.wh.spark.read.schema(self._schema)
+        return reader.parquet(*paths) if paths else self.wh.spark.createDataFrame([], self._schema)
+
+    def _placed(self, lines: DataFrame, buckets: list[int]) -> DataFrame:
+        """Add to each line its ``bucket`` of those given."""
+        spark, depth = self.wh.spark, max(b.bit_length() for b in buckets) - 1
+        names = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+        bits = F.length(F.bin("bucket")) - 1
+        step = F.pow(F.lit(2), bits).cast("int")
+        # All endings of ``depth`` bits that belong to the bucket.
+        slots = names.select("bucket", F.explode(F.sequence(F.col("bucket") - step, F.lit((1 << depth) - 1), step)).alias("slot"))
+        if 1 << depth <= _MOST_BROADCAST_SLOTS:
+            slots = F.broadcast(slots)
+        slot = F.xxhash64(*ORDER_LINE_KEY).bitwiseAND(F.lit((1 << depth) - 1)).cast("int")
+        return lines.withColumn("slot", slot).join(slots, "slot").drop("slot")
+
+    def _cleaned(self, rows: DataFrame) -> DataFrame:
+        """Rows of the source columns and landed_at as lines of the state."""
+        stamped = rows.select(*SOURCE_COLUMNS, "landed_at").withColumn(BRONZE_STAMP, stamp_literal(self.at))
+        return cleaned_lines(stamped).withColumn("postal_code", postal_code_text("postal_code"))
+
+    def _split(self, bucket: int, lines: int) -> list[int]:
+        """The buckets into which one is split so that each takes its share."""
+        bits = bucket.bit_length() - 1
+        if lines <= self.bucket_lines or bits >= _MOST_BITS:
+            return [bucket]
+        low, high = bucket ^ (3 << bits), bucket | (2 << bits)
+        return [*self._split(low, -(-lines // 2)), *self._split(high, -(-lines // 2))]
 
     def initialize(self, bronze: DataFrame) -> None:
         """Start from the bronze extract, whose rows count as landed earliest."""
-        self._write(self._cleaned(bronze.withColumn("landed_at", F.lit(None).cast("timestamp"))), None)
+        lines = staged(self._cleaned(bronze.withColumn("landed_at", F.lit(None).cast("timestamp"))))
+        self._publish(lines, self._split(1, lines.count()), [])
 
     def merge(self, feed_rows: DataFrame) -> None:
         """Merge loaded feed rows (source columns and landed_at).  Merging the
         same rows again, or deliveries in another order, gives the same silver."""
-        spark = self.wh.spark
-        ensure_checkpoint_dir(spark, f"{self.wh.root}/_checkpoints")
-        rows = feed_rows.select(*SOURCE_COLUMNS, "landed_at").withColumn(BRONZE_STAMP, stamp_literal(self.at))
-        new = self._cleaned(rows).checkpoint()
-        # At most one number for each bucket.
-        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        new = staged(self._cleaned(feed_rows))
+        # One row for each bucket.
+        known = self._buckets().collect()
+        arrived = {r["bucket"]: r["count"] for r in self._placed(new, [b["bucket"] for b in known]).groupBy("bucket").count().collect()}
+        touched = [b for b in known if b["bucket"] in arrived]
         if not touched:
             return
-        old = self._read("order_line_state").where(F.col("bucket").isin(touched))
-        merged = keep_latest(old.unionByName(new), [*ORDER_LINE_KEY, "bucket"], ["order_date", "landed_at", "row_id"])
-        # The checkpoint cuts the rows loose from the files that they replace.
-        self._write(merged.checkpoint(), touched)
-
-    def _write(self, lines: DataFrame, touched: list[int] | None) -> None:
-        self._replace_buckets(lines, "order_line_state")
-        state = self._read("order_line_state")
-        if touched is not None:
-            state = state.where(F.col("bucket").isin(touched))
-        self._replace_buckets(state.groupBy("bucket", *PRICE_GROUP).agg(F.min("sales").alias("lowest")), "bucket_prices")
-        totals = state.groupBy("bucket", "order_date").agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"))
-        self._replace_buckets(totals, "bucket_days")
+        merged = keep_latest(self._read(touched).unionByName(new), ORDER_LINE_KEY, ["order_date", "landed_at", "row_id"])
+        parts = [part for b in touched for part in self._split(b["bucket"], b["lines"] + arrived[b["bucket"]])]
+        self._publish(merged, parts, [b for b in known if b["bucket"] not in arrived])
+
+    def _publish(self, lines: DataFrame, buckets: list[int], untouched: list) -> None:
+        """Write ``lines`` into new files of ``buckets``, then switch to them."""
+        placed = self._placed(lines, buckets).repartition(len(buckets), "bucket")
+        path = self.wh.stage(placed, "silver", "order_line_state", ["bucket"])
+        version, spark = path.rsplit("/", 1)[1], self.wh.spark
+        counts = spark.read.schema("bucket int").parquet(path).groupBy("bucket").count()
+        written = {r["bucket"]: r["count"] for r in counts.collect()}
+        listed = [*map(tuple, untouched), *((b, version, written.get(b, 0)) for b in buckets)]
+        self.wh.replace(spark.createDataFrame(listed, BUCKETS).coalesce(1), "silver", "order_line_buckets")
+
+    def lines(self) -> DataFrame:
+        """The lines as of the last merge, without prices."""
+        return self._read(self._buckets().collect())
 
     def silver(self) -> DataFrame:
         """Silver as of the last merge, with prices over all of it."""
-        prices = self._read("bucket_prices").groupBy(*PRICE_GROUP).agg(F.min("lowest").alias("__group_min"))
-        lines = null_safe_join(self._read("order_line_state"), prices, PRICE_GROUP)
-        priced = price_measures_from_min(lines)
+        lines = self.lines()
+        prices = lines.groupBy(*PRICE_GROUP).agg(F.min("sales").alias("__group_min"))
+        priced = price_measures_from_min(null_safe_join(lines, prices, PRICE_GROUP))
         return priced.withColumn("data_ingestion_timestamp_silver", stamp_literal(self.at)).select(*SILVER_COLUMNS)
 
     def daily_sales(self) -> DataFrame:
         """Lines and sales per order date as of the last merge."""
-        return self._read("bucket_days").groupBy("order_date").agg(
-            F.sum("lines").alias("lines"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales")
+        return self.lines().groupBy("order_date").agg(
+            F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales")
         )
 
     def sink(self):

@@ -92,39 +92,61 @@ def _value(c: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every non-header line with its 18 raw column values (by header name),
-    ``kind`` ('skipped' or 'data') and ``reason``: NULL for a loadable line,
-    otherwise the first broken rule."""
-    split = split_lines(lines)
-    positions = header_positions(lines)
-    data = split.filter(F.col("kind") != "header").join(positions, "file_name", "left")
-    vals = {c: _value(c) for c in SOURCE_COLUMNS}
-
+def reject_reason(vals: dict[str, Column]) -> Column:
+    """The first rule that a line with these 18 column values breaks, or NULL.  The
+    number of its fields is in the column ``fields``."""
     def empty(v: Column) -> Column:
         return v.isNull() | (v == "")
 
     def bad_date(v: Column) -> Column:
         return ~empty(v) & ~F.coalesce(is_day_first_date(v), F.lit(False))
 
-    reason = (
+    return (
         F.when(F.size("fields") != len(SOURCE_COLUMNS), "field_count")
         .when(~F.coalesce(vals["row_id"].rlike(INTEGER_PATTERN), F.lit(False)) | vals["row_id"].try_cast("long").isNull(), "row_id")
         .when(bad_date(vals["order_date"]) | bad_date(vals["ship_date"]), "date")
         .when(~empty(vals["postal_code"]) & ~vals["postal_code"].rlike(DIGITS_PATTERN), "postal_code")
         .when(~empty(vals["sales"]) & ~vals["sales"].rlike(DECIMAL_PATTERN), "sales")
     )
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every non-header line with its 18 raw column values (by header name),
+    ``kind`` ('skipped' or 'data') and ``reason``: NULL for a loadable line,
+    otherwise the first broken rule."""
+    split = split_lines(lines)
+    positions = header_positions(lines)
+    data = split.filter(F.col("kind") != "header").join(positions, "file_name", "left")
+    vals = {c: _value(c) for c in SOURCE_COLUMNS}
     return data.select(
         "file_name", "line_no", "landed_at", "line", "kind",
-        F.when(F.col("kind") == "data", reason).alias("reason"),
+        F.when(F.col("kind") == "data", reject_reason(vals)).alias("reason"),
         *[vals[c].alias(f"__v_{c}") for c in SOURCE_COLUMNS],
     )
 
 
-def typed_rows(classified: DataFrame) -> DataFrame:
-    """Loadable lines as bronze rows: the 18 columns typed as in the extract
-    (empty text becomes NULL), plus file_name, line_no and landed_at."""
-    ok = classified.filter((F.col("kind") == "data") & F.col("reason").isNull())
+def repaired_value(column: str, value: Column) -> Column:
+    """``value`` with the faults mended that can only be meant one way: a date
+    written year first, an amount with a dollar sign or a decimal comma."""
+    if column in ("order_date", "ship_date"):
+        return F.regexp_replace(value, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", "$3/$2/$1")
+    if column == "sales":
+        amount = F.regexp_replace(value, r"^\$", "")
+        return F.regexp_replace(amount, r"^([^,.]*),([0-9]{1,2})$", "$1.$2")
+    return value
+
+
+def repaired_rows(rejected: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``rejected`` lines that are valid once repaired, as bronze rows with their
+    former ``reason``.  ``lines`` has at least the header of each of their files."""
+    data = split_lines(rejected).join(header_positions(lines), "file_name", "left").where(F.size("fields") == len(SOURCE_COLUMNS))
+    values = data.select("*", *[repaired_value(c, _value(c)).alias(f"__v_{c}") for c in SOURCE_COLUMNS])
+    valid = values.where(reject_reason({c: F.col(f"__v_{c}") for c in SOURCE_COLUMNS}).isNull())
+    return valid.select(*typed_columns(), "file_name", "line_no", "landed_at", "reason")
+
+
+def typed_columns() -> list[Column]:
+    """The 18 columns typed as in the extract; empty text becomes NULL."""
     cols = []
     for c in SOURCE_COLUMNS:
         v = F.col(f"__v_{c}")
@@ -134,7 +156,14 @@ def typed_rows(classified: DataFrame) -> DataFrame:
         elif c in ("postal_code", "sales"):
             v = v.cast("double")
         cols.append(v.alias(c))
-    return ok.select(*cols, "file_name", "line_no", "landed_at")
+    return cols
+
+
+def typed_rows(classified: DataFrame) -> DataFrame:
+    """Loadable lines as bronze rows: the 18 columns typed as in the extract
+    (empty text becomes NULL), plus file_name, line_no and landed_at."""
+    ok = classified.filter((F.col("kind") == "data") & F.col("reason").isNull())
+    return ok.select(*typed_columns(), "file_name", "line_no", "landed_at")
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
