@@ -64,12 +64,14 @@ def train(labelled: DataFrame, sample: int = 20_000, smoothing: float = 0.3) ->
     """Learn from ``labelled`` (doc_id, text, lang).
 
     At most ``sample`` documents are used, chosen by a hash of doc_id; rows
-    without text or language are left out.  With no rows at all the model
+    without text or language are left out.  Of rows that share a doc_id one
+    counts, with the first language and text.  With no rows at all the model
     answers ``und`` for every text.
     """
     usable = labelled.where("text is not null and lang is not null")
-    chosen = hashed_sample(usable.select("doc_id", "lang"), "doc_id", sample)
-    rows = usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
+    languages = usable.groupBy("doc_id").agg(F.min("lang").alias("lang"))
+    texts = usable.select("doc_id", "text").join(F.broadcast(hashed_sample(languages, "doc_id", sample)), "doc_id")
+    rows = texts.groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.staging import pin
+from ordermill.operators.joins import MOST_BROADCAST_GROUPS, has_at_most
 
 
 def _source_sizes(documents: DataFrame, source: str) -> DataFrame:
@@ -76,8 +77,10 @@ def replicate(
     repeat a key draw the same number, and so do rows without a key whose other
     columns are all equal.
     """
-    # Written first, so that Spark knows its size and broadcasts it only if small.
     steps = pin(rates.select(F.col("source").alias("__source"), poisson_steps(F.col("rate")).alias("__steps")))
+    # Spark cannot tell that this table is small, and would shuffle every text by source.
+    if has_at_most(steps, MOST_BROADCAST_GROUPS):
+        steps = F.broadcast(steps)
     # Spark cannot hash maps.
     content = [F.col(f"`{c}`") for c, kind in documents.dtypes if c not in (key, "copy") and "map<" not in kind]
     draw = F.when(F.col(key).isNull(), uniform(F.lit(seed), *content)).otherwise(uniform(F.lit(seed), F.col(key)))

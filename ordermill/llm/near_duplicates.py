@@ -6,9 +6,9 @@ do all documents that a chain of such pairs connects.
 Comparing all pairs is out of the question, so fingerprints are embedded: each
 is cut into 32 segments of two bits, and the number of set bits of each segment
 is a coordinate.  The Manhattan distance of two such points never exceeds the
-number of differing bits.  The segments form a grid of ``distance + 2`` groups;
-points within the distance agree completely in at least two groups, so every
-pair to be found meets in a cell given by two groups' coordinates.  Pairs that
+number of differing bits.  The segments form a grid of up to ``distance + 4``
+groups; points within the distance agree completely in all but ``distance`` of
+them, so every pair to be found meets in a cell given by four groups' coordinates.  Pairs that
 meet are filtered by Manhattan distance and then compared exactly.
 
 Cells full of copies are not expanded into pairs: their members are first
@@ -81,10 +81,12 @@ def manhattan(counts: Column, others: Column) -> Column:
 
 
 def grid_cells(points: DataFrame, distance: int) -> DataFrame:
-    """Each row once for every pair of groups, with the ``slot`` of the pair and
-    the ``cell``: the coordinates of the segments in both groups."""
-    groups = np.array_split(np.arange(_SEGMENTS), distance + 2)
-    masks = [sum(3 << (2 * int(s)) for s in (*a, *b)) for a, b in combinations(groups, 2)]
+    """Each row once for every set of groups that may be the ones to agree, with the
+    ``slot`` of the set and the ``cell``: the coordinates of the segments in it.
+    More groups in a set make more rows, but far fewer points to a cell."""
+    agreeing = max(1, min(distance, 4))
+    groups = np.array_split(np.arange(_SEGMENTS), distance + agreeing)
+    masks = [sum(3 << (2 * int(s)) for group in chosen for s in group) for chosen in combinations(groups, agreeing)]
     signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
     cells = F.array(*[segment_counts(F.col("fp")).bitwiseAND(F.lit(mask)) for mask in signed])
     return points.select("*", F.posexplode(cells).alias("slot", "cell"))

@@ -45,6 +45,13 @@ _IDENTIFIER = re.compile(
     r"([A-Za-z0-9][A-Za-z0-9_-]{7,}|(?=[0-9 ]{8})[0-9]{2,}(?: [0-9]{2,})+(?![A-Za-z0-9_-]))"
 )
 
+# Days and spans of years look like numbers in groups.
+_DATE = re.compile(
+    r"(?:(?:19|20)[0-9]{2}[ -][0-9]{1,2}[ -][0-9]{1,2}|[0-9]{1,2}[ -][0-9]{1,2}[ -](?:19|20)[0-9]{2}"
+    r"|(?:19|20)[0-9]{2}[ -](?:19|20)[0-9]{2})(?![0-9])"
+)
+_LETTERS_OR_DIGITS = re.compile("[A-Za-z]+|[0-9]+")
+
 # Characters of an IBAN in each country.
 _IBAN_LENGTHS = {
     country: length
@@ -115,6 +122,16 @@ def _iban_end(text: str, start: int) -> int | None:
     return match.end() if int(number) % 97 == 1 else None
 
 
+def _is_identifier(found: str, announced: bool) -> bool:
+    """Whether what follows a cue is an identifier.  It has digits and is no date; if
+    it is not ``announced`` by more than a blank, it must also be a long number or
+    look random, with letters and digits that change places at least three times."""
+    if not any(map(str.isdigit, found)) or _DATE.match(found):
+        return False
+    parts = _LETTERS_OR_DIGITS.findall(found)
+    return announced or len(parts) > 3 or "".join(parts).isdigit()
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """All (kind, start, end) of a whole text, in code points, end exclusive.
 
@@ -160,8 +177,11 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 take("account", last - 2, end, True)
         elif last >= free["account"]:
             match = _IDENTIFIER.match(text, last + 1)
-            if match and any(map(str.isdigit, match[1])):
-                take("account", match.start(1), _iban_end(text, match.start(1)) or match.end(1), True)
+            if match:
+                start = match.start(1)
+                end = _iban_end(text, start)
+                if end or _is_identifier(match[1], text[last + 1 : start] != " "):
+                    take("account", start, end or match.end(1), True)
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

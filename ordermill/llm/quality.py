@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.staging import pin
+from ordermill.operators.joins import MOST_BROADCAST_GROUPS, has_at_most
 
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -174,7 +175,9 @@ def _above(cutoffs: dict[str, Column]) -> Column:
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Add ``kept``: false if a fixed rule fails or a measure lies above its
     stratum's cutoff.  A stratum without cutoffs only has the fixed rules."""
-    cutoffs = pin(cutoffs)  # Spark then knows its size, and broadcasts it only if small
+    cutoffs = pin(cutoffs)
+    if has_at_most(cutoffs, MOST_BROADCAST_GROUPS):
+        cutoffs = F.broadcast(cutoffs)
     above = _above({name: F.col(f"{name}_cutoff") for name in CUTOFFS})
     joined = measured.join(cutoffs, measured[stratum].eqNullSafe(cutoffs["stratum"]), "left")
     return joined.withColumn("kept", ~(F.col("base_failed") | above)).drop(*cutoffs.columns)

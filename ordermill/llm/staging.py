@@ -22,7 +22,7 @@ def written(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     shared = ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
     path = f"{shared.rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 

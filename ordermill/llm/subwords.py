@@ -19,6 +19,7 @@ from typing import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
@@ -29,8 +30,10 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 # How the rank files' vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Stretches remembered per worker; the memory is emptied when it is full.
+# Stretches remembered per worker; the memory is emptied when it is full.  Longer
+# ones seldom come again and are not remembered, so that it stays below 150 MB.
 REMEMBERED = 250_000
+LONGEST_REMEMBERED = 32
 
 # Texts are looked up together until they have this many characters.
 TOGETHER = 500_000
@@ -41,6 +44,8 @@ DECODED = 1_000_000
 # A blank between white space on both sides belongs to the white space.
 _LOOSE_BLANK = re.compile(r"\s (?:\s|\Z)")
 _AFTER_WORD = re.compile(r"(?<=\S)(?= )")
+# Scripts without blanks: no match of the pattern has a letter before a sign.
+_AFTER_LETTER = regex.compile(r"(?<=\p{L})(?=[^\s\p{L}\p{N}])", regex.V1)
 
 
 @lru_cache(maxsize=1)
@@ -84,11 +89,16 @@ def tokenizer_from_ranks(ranks: dict[bytes, int]) -> Tokenizer:
 
 
 def _stretches(text: str) -> list[str]:
-    """``text`` cut before blanks, only where no match of the pattern spans."""
+    """``text`` cut before blanks, and long stretches before signs as well, only
+    where no match of the pattern spans."""
     if _LOOSE_BLANK.search(text):
-        return _AFTER_WORD.split(text)
-    first, *rest = text.split(" ")
-    return [first, *map(" ".__add__, rest)]
+        found = _AFTER_WORD.split(text)
+    else:
+        first, *rest = text.split(" ")
+        found = [first, *map(" ".__add__, rest)]
+    if len(text) > LONGEST_REMEMBERED * len(found):
+        return [part for one in found for part in (_AFTER_LETTER.split(one) if len(one) > LONGEST_REMEMBERED else [one])]
+    return found
 
 
 class Subwords:
@@ -123,8 +133,8 @@ class Subwords:
         library.encode_special_tokens = True
         return library
 
-    def _learn(self, stretches: set[str]) -> None:
-        """Encode the stretches not met before.  Those that start with a blank
+    def _learn(self, stretches: set[str]) -> list[str]:
+        """Encode the stretches not met before, and return those to be forgotten.  Those that start with a blank
         and a sign are encoded as one text, in which the pattern cuts between
         them; the lengths of the tokens tell where each one ends."""
         words, others = [], []
@@ -140,6 +150,7 @@ class Subwords:
             self.known.update(zip(part, map(found.__getitem__, map(slice, cuts, cuts[1:]))))
         for stretch, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):
             self.known[stretch] = array("I", found.ids).tobytes()
+        return [stretch for part in (words, others) for stretch in part if len(stretch) > LONGEST_REMEMBERED]
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Ids of each whole text, as unsigned 32-bit integers; None is empty."""
@@ -156,9 +167,12 @@ class Subwords:
     def _look_up(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
         if len(self.known) > REMEMBERED:
             self.known = {}
-        self._learn(set().union(*texts))
-        for stretches in texts:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, stretches)), dtype=np.uint32)
+        long = self._learn(set().union(*texts))
+        found = [b"".join(map(self.known.__getitem__, stretches)) for stretches in texts]
+        for stretch in long:
+            del self.known[stretch]
+        for ids in found:
+            yield np.frombuffer(ids, dtype=np.uint32)
 
     def encode(self, text: str | None) -> np.ndarray:
         return next(self.encode_all([text]))

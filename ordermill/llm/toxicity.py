@@ -95,10 +95,12 @@ def train(
 
     At most ``sample`` labelled documents are used, chosen by a hash of doc_id;
     their features are made in parallel and the bounded sample is fitted in
-    one task.  NULL labels are left out.  Without labels every score is 0.5.
+    one task.  NULL labels are left out; of rows that share a doc_id one counts,
+    with the greatest label and the first text.  Without labels every score is 0.5.
     """
-    chosen = hashed_sample(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id", sample)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    found = documents.select("doc_id", "text").join(F.broadcast(hashed_sample(known, "doc_id", sample)), "doc_id")
+    texts = found.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
     @F.arrow_udf("array<int>")
     def features(column: pa.Array) -> pa.Array:

@@ -55,3 +55,12 @@ def test_odd_and_empty_tables(odd_documents, empty_documents):
     untrained = language.train(empty_documents)
     assert {r["lang_pred"] for r in language.identify(odd_documents, untrained).select("lang_pred").collect()} == {"und"}
     assert language.identify(empty_documents, model).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    # Made-up texts; one document was loaded a thousand times.
+    rows = [(1, "the cat sat on the mat", "en"), (2, "die katze liegt auf der matte", "de"), (3, "der hund schläft", "de")]
+    once = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    often = language.train(spark.createDataFrame(rows + rows[:1] * 1000, "doc_id long, text string, lang string"))
+    assert once.languages == often.languages
+    assert (once.log_priors == often.log_priors).all() and (once.log_probabilities == often.log_probabilities).all()

@@ -67,6 +67,15 @@ def test_common_spellings_of_identifiers():
         assert personal_data.redact(text, personal_data.find_spans(text)) == f"{before}<account>{after}"
 
 
+def test_ordinary_words_and_dates_after_a_cue_stay():
+    # Made-up sentences; the keys in the second list are made up too.
+    for text in ("account 2019-02-04", "account: 2019-02-04", "account 2018-2019 season", "secret ingredient99",
+                 "token 04-02-2019", "the token economy2020 conference", "account 2018 2019 and later"):
+        assert personal_data.find_spans(text) == [], text
+    for text in ("token ab12cd34ef", "secret: ingredient99", "account 99887766"):
+        assert [s[0] for s in personal_data.find_spans(text)] == ["account"], text
+
+
 def test_ibans_are_checked():
     # Made up: wrong check digits, a missing character, and one too many.
     for text in ("DE88 3704 0044 0532 0130 00", "DE89 3704 0044 0532 0130 0", "DE89 3704 0044 0532 0130 000"):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 
 import pytest
 import tiktoken
@@ -69,5 +70,16 @@ def test_stream_joins_split_characters(ranks_path):
     assert "".join(subwords.decode_stream([[i] for i in ids], ranks_path)) == text
 
 
+def test_texts_without_blanks_take_bounded_memory(rng, ranks_path, peer):
+    # Made-up texts in scripts that write no blanks.
+    characters = [*map(chr, range(0x4E00, 0x4F00)), *map(chr, range(0x0E01, 0x0E3A)), *"。、「」's9"]
+    texts = ["".join(rng.choices(characters, k=2100)) for _ in range(600)] + ["\u6f22" * 50_000, "漢字。" * 20_000]
+    encoder = subwords.Subwords(ranks_path)
+    for text, ids in zip(texts, encoder.encode_all(texts)):
+        assert ids.tolist() == peer.encode_ordinary(text)
+    assert max(map(len, encoder.known)) <= subwords.LONGEST_REMEMBERED
+    assert sum(sys.getsizeof(s) + sys.getsizeof(ids) for s, ids in encoder.known.items()) < 600 * len(encoder.known)
+
+
 def test_empty_table(empty_documents, ranks_path):
     assert subwords.encode_documents(empty_documents, ranks_path).count() == 0

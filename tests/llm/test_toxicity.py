@@ -59,3 +59,14 @@ def test_odd_and_empty_tables(spark, odd_documents, empty_documents):
     untrained = toxicity.train(empty_documents, labels)
     assert {r["toxicity"] for r in toxicity.score(odd_documents, untrained).select("toxicity").collect()} == {0.5}
     assert math.isclose(untrained.bias, 0.0) and toxicity.score(empty_documents, model).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    # Made-up texts; one document and its label were loaded a thousand times.
+    rows = [(i, "you vile fool" if i % 3 == 0 else f"a calm note {i}", int(i % 3 == 0)) for i in range(60)]
+    models = []
+    for more in ([], rows[:1] * 1000):
+        table = spark.createDataFrame(rows + more, "doc_id long, text string, toxic int")
+        models.append(toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic")))
+    assert len(models[0].buckets) and (models[0].buckets == models[1].buckets).all()
+    assert (models[0].weights == models[1].weights).all() and models[0].bias == models[1].bias
