@@ -6,12 +6,13 @@ These are pure DataFrame-to-DataFrame steps; the silver build composes them.
 from __future__ import annotations
 
 from datetime import datetime
-from typing import Iterable, Sequence
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions import is_test_customer, replace_prefix
+from ordermill.functions import replace_prefix
+from ordermill.schemas import snake_name
 
 
 def drop_all_null_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -39,22 +40,13 @@ def extract_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return distinct_rows(drop_all_null_rows(df, cols))
 
 
-def normalize_column_names(df: DataFrame, trim: str = "right", hyphens: bool = True) -> DataFrame:
-    """Rename columns to lower snake case.
-
-    ``trim="right"`` strips trailing blanks (the silver rule); ``"both"`` strips
-    both ends.  With ``hyphens`` a hyphen also becomes ``_``.  Raises when two
-    columns would get the same name.
-    """
-    names = []
-    for c in df.columns:
-        n = c.rstrip() if trim == "right" else c.strip()
-        n = n.replace(" ", "_")
-        if hyphens:
-            n = n.replace("-", "_")
-        names.append(n.lower())
-    if len(set(names)) != len(names):
-        raise ValueError(f"column names collide after normalization: {names}")
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Rename columns as :func:`ordermill.schemas.snake_name` does.  Raises when two
+    columns would get the same name."""
+    names = [snake_name(c) for c in df.columns]
+    repeated = sorted({n for n in names if names.count(n) > 1})
+    if repeated:
+        raise ValueError(f"several columns would be called {', '.join(repeated)}")
     return df.toDF(*names)
 
 
@@ -63,14 +55,6 @@ def fix_order_prefix(df: DataFrame, col: str = "order_id", old: str = "CA", new:
     return df.withColumn(col, replace_prefix(col, old, new))
 
 
-def exclude_test_customers(df: DataFrame, col: str = "customer_name", words: Iterable[str] | None = None) -> DataFrame:
-    """Drop rows whose name is NULL or contains a test keyword (substring
-    match on the lower-cased name, so 'Desdemona' goes for 'demo')."""
-    if words is None:
-        return df.filter(~is_test_customer(col))
-    return df.filter(~is_test_customer(col, list(words)))
-
-
 def stamp_literal(at: datetime) -> Column:
     """A wall-clock instant as a ``timestamp_ntz`` literal, whole seconds."""
     return F.lit(at.replace(microsecond=0).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.cleaning import add_ingestion_timestamp
-from ordermill.schemas import BRONZE_COLUMNS, SOURCE_COLUMNS, SOURCE_TYPES, snake_name
+from ordermill.operators.cleaning import add_ingestion_timestamp, normalize_column_names
+from ordermill.schemas import BRONZE_COLUMNS, SOURCE_COLUMNS, SOURCE_TYPES
 from ordermill.sources.warehouse import Warehouse
 
 
@@ -27,7 +27,7 @@ def read_extract_csv(spark: SparkSession, path: str, multiline: bool = False) ->
         .option("multiLine", multiline)
         .csv(path)
     )
-    df = raw.toDF(*[snake_name(c) for c in raw.columns])
+    df = normalize_column_names(raw)
     return df.select(*[
         F.col(c).cast(SOURCE_TYPES[c]).alias(c) if c in SOURCE_TYPES else F.col(c) for c in df.columns
     ])

@@ -18,6 +18,7 @@ from ordermill.functions import (
     customer_drop_reason,
     unix_date_utc,
 )
+from ordermill.operators.cleaning import normalize_column_names
 
 
 def one_col(spark, values, dtype):
@@ -87,3 +88,10 @@ def test_unix_date_utc_ignores_session_zone(spark):
         assert df.select(unix_date_utc("t")).first()[0] == datetime.date(2019, 2, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_column_names_of_a_file(spark):
+    df = spark.createDataFrame([(1, 2)], ["Sub-Category ", "Postal Code"])
+    assert normalize_column_names(df).columns == ["sub_category", "postal_code"]
+    with pytest.raises(ValueError, match="ship_date"):
+        normalize_column_names(spark.createDataFrame([(1, 2)], ["Ship Date", "ship-date  "]))
