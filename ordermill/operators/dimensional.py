@@ -287,6 +287,25 @@ def key_collisions(dim: DataFrame, surrogate: str = "dim_product_key") -> DataFr
     return counted.filter("key_count > 1").select(surrogate, "product_id", "product_name", F.col("key_count").cast("long"))
 
 
+def with_own_keys(members: DataFrame, natural: str, surrogate: str) -> DataFrame:
+    """``members`` with a surrogate key that no other row has, and the one they had as
+    ``old_key``.
+
+    Of the rows that share a key, the one with the smallest ``natural`` key (NULL last)
+    keeps it.  The others, and rows without a key, get the next ones after the
+    greatest, in order of the old key and then ``natural``.
+    """
+    rest = [c for c in members.columns if c not in (surrogate, natural)]
+    placed = assign_positions(members, sort_columns([surrogate, natural, *rest]), "__place")
+    firsts = placed.groupBy(F.col(surrogate).alias("old_key")).agg(F.min("__place").alias("__first"))
+    judged = placed.withColumnRenamed(surrogate, "old_key").join(firsts, "old_key", "left")
+    keeps = F.coalesce(F.col("__place") == F.col("__first"), F.lit(False))
+    top = members.agg(F.max(surrogate)).first()[0]
+    moved = assign_positions(judged.where(~keeps), [F.col("__place").asc()], surrogate, int(top or 0))
+    columns = [*members.columns, "old_key"]
+    return judged.where(keeps).withColumn(surrogate, F.col("old_key")).select(*columns).unionByName(moved.select(*columns))
+
+
 def view_numbering(candidates: DataFrame) -> DataFrame:
     """The product view's numbering as a distributed computation: each
     distinct tuple's 1-based position in product-ID order, NULL last."""

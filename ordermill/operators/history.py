@@ -38,6 +38,22 @@ def product_versions(silver: DataFrame, feed_rows: DataFrame) -> DataFrame:
     )
 
 
+def line_lineage(rows: DataFrame) -> DataFrame:
+    """Where each silver line comes from, given the cleaned rows of the extract and of all
+    files (file_name, line_no and landed_at NULL for the extract).
+
+    One row per order and product: row_id, file_name, line_no and landed_at of the row
+    that silver keeps, the number of source rows, and of the files among them.
+    """
+    source = F.struct("order_date", "landed_at", "row_id", "file_name", "line_no")
+    by_file = rows.groupBy(*ORDER_LINE_KEY, "file_name").agg(F.count(F.lit(1)).alias("lines"), F.max(source).alias("kept"))
+    lines = by_file.groupBy(*ORDER_LINE_KEY).agg(
+        F.max("kept").alias("kept"), F.sum("lines").alias("source_lines"), F.count("file_name").alias("feed_files")
+    )
+    kept = [f"kept.{c}" for c in ("row_id", "file_name", "line_no", "landed_at")]
+    return lines.select(*ORDER_LINE_KEY, *kept, "source_lines", "feed_files")
+
+
 def daily_load_history(rows: DataFrame, files: DataFrame, loaded: DataFrame) -> DataFrame:
     """What each landing day's load did to silver, one row per (UTC) day.
 

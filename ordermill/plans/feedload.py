@@ -10,6 +10,8 @@ only the attempts that loaded them, however much was loaded before.
 
 Rejected lines that can be repaired are loaded later by an attempt of their own:
 naming it puts them into bronze and takes them out of quarantine in one step.
+
+A file can be withdrawn: its rows then no longer count, and it is not loaded again.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from ordermill.sources.warehouse import Warehouse
 FEED_TABLE = "feed_order_lines"
 QUARANTINE_TABLE = "feed_quarantine"
 FILES_TABLE = "feed_files"
+WITHDRAWN_TABLE = "feed_withdrawn_files"
 
 _PLACE = [
     T.StructField("file_name", T.StringType()),
@@ -73,9 +76,21 @@ def _name_files(wh: Warehouse, rows: DataFrame, attempt: str) -> None:
     _append(wh, FILES_TABLE, rows.select("file_name").distinct().coalesce(1), attempt)
 
 
+def withdrawn_files(wh: Warehouse) -> DataFrame:
+    """The names of the files that were taken back."""
+    if wh.exists("bronze", WITHDRAWN_TABLE):
+        return wh.read("bronze", WITHDRAWN_TABLE)
+    return wh.spark.createDataFrame([], "file_name string")
+
+
+def loaded_files(wh: Warehouse) -> DataFrame:
+    """The files whose rows count, with the attempts that loaded them."""
+    return _read(wh, FILES_TABLE).join(withdrawn_files(wh), "file_name", "left_anti")
+
+
 def _loaded(wh: Warehouse, table: str, files: DataFrame | None = None) -> DataFrame:
     """The rows that count, of all files or only of ``files`` (file_name)."""
-    named = _read(wh, FILES_TABLE)
+    named = loaded_files(wh)
     if files is not None:
         named = staged(named.join(files.distinct(), "file_name", "left_semi"))
         # No more attempts than files.

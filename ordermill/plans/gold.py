@@ -106,6 +106,13 @@ def write_dimension(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     return wh.replace_together({("gold", table): rows}, check)["gold", table]
 
 
+def check_fact(fact: DataFrame, silver: DataFrame) -> None:
+    """Raise unless the fact has one row for each row of silver."""
+    fact_rows, silver_rows = fact.count(), silver.count()
+    if fact_rows != silver_rows:
+        raise LoadRejected(f"fact has {fact_rows} rows but silver has {silver_rows}; not published")
+
+
 def publish_star(wh: Warehouse, silver: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Replace the six dimensions, given by table name, and the sales fact, all at
     once or not at all; returns the fact and the dimensions.  The fact must have
@@ -114,9 +121,7 @@ def publish_star(wh: Warehouse, silver: DataFrame, dims: dict[str, DataFrame]) -
         return {table.removeprefix("dim_"): written["gold", table] for table in dims}
 
     def check(written: dict) -> None:
-        fact_rows, silver_rows = written["gold", "fact_sales"].count(), silver.count()
-        if fact_rows != silver_rows:
-            raise LoadRejected(f"fact has {fact_rows} rows but silver has {silver_rows}; not published")
+        check_fact(written["gold", "fact_sales"], silver)
 
     tables = {("gold", table): rows for table, rows in dims.items()}
     tables["gold", "fact_sales"] = lambda written: dim.fact_sales(silver, by_name(written))
@@ -162,6 +167,34 @@ def refresh_star(wh: Warehouse, silver: DataFrame) -> DataFrame:
     return publish_star(wh, silver, dims)[0]
 
 
+def repair_product_keys(wh: Warehouse, silver: DataFrame) -> DataFrame:
+    """Give every product row a surrogate key of its own and point the fact, which must
+    belong to ``silver``, to the new keys.
+
+    Both tables change together or not at all.  Returns one row for each product row:
+    product_id, old_product_key, dim_product_key and fact_lines, the fact rows that now
+    carry its key.  A second repair changes nothing.
+    """
+    products = staged(dim.with_own_keys(wh.read("gold", "dim_product"), "product_id", "dim_product_key"))
+    others = {t.removeprefix("dim_"): wh.read("gold", t) for t in dim.MEMBER_KEYS if t != "dim_product"}
+
+    def check(written: dict) -> None:
+        keys = written["gold", "dim_product"].groupBy("dim_product_key").count()
+        if not keys.where("count > 1").isEmpty():
+            raise LoadRejected("a product key still occurs twice; not published")
+        check_fact(written["gold", "fact_sales"], silver)
+
+    written = wh.replace_together({
+        ("gold", "dim_product"): products.drop("old_key"),
+        ("gold", "fact_sales"): lambda done: dim.fact_sales(silver, others | {"product": done["gold", "dim_product"]}),
+    }, check)
+    lines = written["gold", "fact_sales"].groupBy("dim_product_key").agg(F.count(F.lit(1)).alias("fact_lines"))
+    return products.join(lines, "dim_product_key", "left").select(
+        "product_id", F.col("old_key").cast("long").alias("old_product_key"), F.col("dim_product_key").cast("long"),
+        F.coalesce("fact_lines", F.lit(0)).cast("long").alias("fact_lines"),
+    )
+
+
 def upsert_customers(current: DataFrame, merged_silver: DataFrame) -> DataFrame:
     """Type-1 upsert of the latest name and segment of every customer of
     ``merged_silver`` into a customer dimension."""

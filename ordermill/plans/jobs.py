@@ -24,16 +24,17 @@ The frames the analysis jobs start from:
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions import is_test_customer
+from ordermill.functions import is_test_customer, unix_date_utc
 from ordermill.operators import dimensional as dim
-from ordermill.operators import baskets, pricing, profiling, quality, reporting
+from ordermill.operators import baskets, pricing, profiling, quality, reporting, returning
 from ordermill.operators.cleaning import drop_all_null_rows, extract_rows, fix_order_prefix, stamp_literal
-from ordermill.operators.history import daily_load_history, product_versions
+from ordermill.operators.history import daily_load_history, line_lineage, product_versions
 from ordermill.operators.joins import MOST_BROADCAST_GROUPS, distinct_at_most
 from ordermill.operators.keys import staged
 from ordermill.plans import gold
@@ -45,6 +46,7 @@ from ordermill.plans.silver import build_silver, cleaned_rows, silver_lines, wri
 from ordermill.plans.silver_state import SilverMerger
 from ordermill.schemas import BRONZE_STAMP, DESCRIPTIVE_COLUMNS, PRICE_GROUP, SOURCE_COLUMNS
 from ordermill.sources import feed
+from ordermill.sources.export import export_silver
 from ordermill.sources.warehouse import Warehouse
 
 # -- inputs ------------------------------------------------------------------
@@ -506,6 +508,54 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.replace(merger.silver(), "silver", "order_lines")
 
 
+def feed_file_withdrawal(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
+    """Take a landed file, by default the earliest, back out of bronze and silver; returns
+    the order lines that this changes."""
+    wh = job_warehouse(spark, data_dir, "feed_file_withdrawal")
+    merger, lines = SilverMerger(wh), feed_lines(spark, data_dir)
+    merger.initialize(load_bronze(wh, extract(spark, data_dir), merger.at))
+    merger.merge(ingest_feed(wh, lines, merger.at))
+    earliest = F.min(F.struct("landed_at", "file_name"))["file_name"]
+    return merger.withdraw(file_name or lines.agg(earliest).first()[0] or "")
+
+
+def silver_version_cleanup(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
+    """Merge the landed files month by month, then clear all but the newest ``keep``
+    versions of silver; returns those that are left."""
+    wh = job_warehouse(spark, data_dir, "silver_version_cleanup")
+    merger, lines = SilverMerger(wh), feed_lines(spark, data_dir)
+    merger.initialize(bronze(spark, data_dir, merger.at))
+    month = F.trunc(unix_date_utc("landed_at"), "month")
+    months = [r["month"] for r in lines.select(month.alias("month")).distinct().orderBy("month").collect()]
+    for landed in months:
+        merger.merge(ingest_feed(wh, lines.where(month == F.lit(landed)), merger.at))
+    merger.clean_up(keep)
+    left = [
+        rows.agg(
+            F.lit(age).alias("version_age"), F.lit(landed).cast("date").alias("landed_month"),
+            F.count(F.lit(1)).alias("silver_lines"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("silver_sales"),
+        )
+        for age, (rows, landed) in enumerate(zip(merger.versions(keep), [*reversed(months), None]))
+    ]
+    return reduce(DataFrame.unionByName, left)
+
+
+def silver_line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source line of every line of merged silver, and how many it superseded."""
+    wh = job_warehouse(spark, data_dir, "silver_line_lineage")
+    given = extract(spark, data_dir).withColumns({
+        "file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long"), "landed_at": F.lit(None).cast("timestamp"),
+    })
+    landed = feed_rows(spark, data_dir).select(*given.columns)
+    return wh.replace(line_lineage(cleaned_rows(given.unionByName(landed))), "silver", "order_line_lineage")
+
+
+def silver_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged silver as CSV files by order month; returns their control totals."""
+    wh = job_warehouse(spark, data_dir, "silver_file_export")
+    return export_silver(wh, write_silver(wh, merged_bronze(spark, data_dir)))
+
+
 def feed_correction_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose amount or order date the delta files changed."""
     at = datetime.now()
@@ -545,15 +595,29 @@ def customer_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.write_dimension(wh, "dim_customer", gold.upsert_customers(current, merged))
 
 
-def gold_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The star of the extract brought up to date with merged silver; returns the
-    new fact."""
-    wh = job_warehouse(spark, data_dir, "gold_star_refresh")
+def refreshed_star(spark: SparkSession, data_dir: str, job: str) -> tuple[Warehouse, DataFrame, DataFrame]:
+    """A job warehouse whose star was loaded from the extract and then brought up to
+    date with merged silver; also merged silver and the fact."""
+    wh = job_warehouse(spark, data_dir, job)
     loaded = staged(unpriced_silver(spark, data_dir))
     members = dim.star_members(loaded)
     star = {("gold", t): dim.keyed(rows, *dim.MEMBER_KEYS[t]) for t, rows in members.items()}
     wh.replace_together(star | {("gold", "dim_product"): source_table(spark, data_dir, "product_dim")})
-    return gold.refresh_star(wh, write_silver(wh, merged_bronze(spark, data_dir)))
+    merged = write_silver(wh, merged_bronze(spark, data_dir))
+    return wh, merged, gold.refresh_star(wh, merged)
+
+
+def gold_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star of the extract brought up to date with merged silver; returns the
+    new fact."""
+    return refreshed_star(spark, data_dir, "gold_star_refresh")[2]
+
+
+def product_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each product row of the refreshed star a key of its own, in the dimension
+    and in the fact."""
+    wh, merged, _ = refreshed_star(spark, data_dir, "product_key_repair")
+    return gold.repair_product_keys(wh, merged)
 
 
 def merged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -606,6 +670,15 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.cohort_retention(merged_lines(spark, data_dir))
 
 
+def customer_return_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2018, 7, 1)) -> DataFrame:
+    """How likely each customer is to order again within six months of ``cutoff``, and
+    whether that happened; the model is kept in gold."""
+    wh = job_warehouse(spark, data_dir, "customer_return_prediction")
+    lines = staged(unpriced_silver(spark, data_dir).select("customer_id", "order_id", "order_date"))
+    model = wh.replace(returning.fit_return_model(lines, cutoff), "gold", "customer_return_model")
+    return returning.predict_returns(lines, model, cutoff)
+
+
 def product_dim_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension after one upsert per landing day."""
     wh = job_warehouse(spark, data_dir, "product_dim_daily_replay")

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions import postal_code_text
-from ordermill.operators.cleaning import keep_latest, stamp_literal
+from ordermill.operators.cleaning import fix_order_prefix, keep_latest, stamp_literal
 from ordermill.operators.joins import null_safe_join
 from ordermill.operators.keys import staged
-from ordermill.plans.feedload import ingest_feed
+from ordermill.plans.feedload import WITHDRAWN_TABLE, ingest_feed, loaded_files, loaded_rows, withdrawn_files
 from ordermill.plans.silver import cleaned_lines, price_measures_from_min
 from ordermill.schemas import BRONZE_STAMP, ORDER_LINE_KEY, PRICE_GROUP, SILVER_COLUMNS, SOURCE_COLUMNS, SOURCE_SCHEMA
 from ordermill.sources.warehouse import Warehouse
@@ -36,6 +36,18 @@ _MOST_BROADCAST_SLOTS = 200_000
 BUCKETS = "bucket int, version string, lines long"
 
 
+def withdrawal_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Order lines of ``before`` that ``after`` lacks or has with other source values."""
+    given = F.struct(*[c for c in SOURCE_COLUMNS if c != "row_id"])
+    new = after.select(*ORDER_LINE_KEY, given.alias("new"))
+    both = null_safe_join(before.select(*ORDER_LINE_KEY, given.alias("old")), new, ORDER_LINE_KEY)
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *ORDER_LINE_KEY, F.when(F.col("new").isNull(), "removed").otherwise("restored").alias("change"),
+        F.col("old.sales").alias("old_sales"), F.col("new.sales").alias("new_sales"),
+        F.col("old.order_date").alias("old_order_date"), F.col("new.order_date").alias("new_order_date"),
+    )
+
+
 class SilverMerger:
     """Silver of the warehouse ``wh``, with at most about ``bucket_lines`` lines to
     a bucket."""
@@ -95,6 +107,7 @@ class SilverMerger:
         arrived = {r["bucket"]: r["count"] for r in self._placed(new, [b["bucket"] for b in known]).groupBy("bucket").count().collect()}
         touched = [b for b in known if b["bucket"] in arrived]
         if not touched:
+            self._switch(self._list([*map(tuple, known)]))
             return
         merged = keep_latest(self._read(touched).unionByName(new), ORDER_LINE_KEY, ["order_date", "landed_at", "row_id"])
         parts = [part for b in touched for part in self._split(b["bucket"], b["lines"] + arrived[b["bucket"]])]
@@ -102,13 +115,70 @@ class SilverMerger:
 
     def _publish(self, lines: DataFrame, buckets: list[int], untouched: list) -> None:
         """Write ``lines`` into new files of ``buckets``, then switch to them."""
+        self._switch(self._written(lines, buckets, untouched))
+
+    def _switch(self, buckets: DataFrame) -> None:
+        self.wh.replace(buckets, "silver", "order_line_buckets")
+
+    def _list(self, buckets: list[tuple]) -> DataFrame:
+        return self.wh.spark.createDataFrame(buckets, BUCKETS).coalesce(1)
+
+    def _written(self, lines: DataFrame, buckets: list[int], untouched: list) -> DataFrame:
+        """Write ``lines`` into new files of ``buckets``; returns the new list of all."""
         placed = self._placed(lines, buckets).repartition(len(buckets), "bucket")
         path = self.wh.stage(placed, "silver", "order_line_state", ["bucket"])
         version, spark = path.rsplit("/", 1)[1], self.wh.spark
         counts = spark.read.schema("bucket int").parquet(path).groupBy("bucket").count()
         written = {r["bucket"]: r["count"] for r in counts.collect()}
-        listed = [*map(tuple, untouched), *((b, version, written.get(b, 0)) for b in buckets)]
-        self.wh.replace(spark.createDataFrame(listed, BUCKETS).coalesce(1), "silver", "order_line_buckets")
+        return self._list([*map(tuple, untouched), *((b, version, written.get(b, 0)) for b in buckets)])
+
+    def withdraw(self, file_name: str) -> DataFrame:
+        """Take a loaded file back out, as if it had never landed.
+
+        Its rows leave bronze and quarantine, later loads skip it, and the order lines
+        that it sent are found again among the bronze extract and the other files.  All
+        of this changes at once, together with the silver table and its prices, or not
+        at all.  Returns the order lines that changed: 'removed', or 'restored' to
+        what other sources say.  A file that is unknown or already withdrawn changes
+        nothing.
+        """
+        spark, wh = self.wh.spark, self.wh
+        rows, is_file = loaded_rows(wh), F.col("file_name") == file_name
+        keys = staged(self._cleaned(rows.where(is_file)).select(*ORDER_LINE_KEY))
+        bronze = wh.read("bronze", "order_lines").withColumn("landed_at", F.lit(None).cast("timestamp"))
+        columns = [*SOURCE_COLUMNS, "landed_at"]
+        others = fix_order_prefix(bronze.select(*columns).unionByName(rows.where(~is_file).select(*columns)))
+        after = staged(self._cleaned(null_safe_join(others, keys, ORDER_LINE_KEY, "left_semi")))
+
+        known = self._buckets().collect()
+        sent = {r["bucket"] for r in self._placed(keys, [b["bucket"] for b in known]).select("bucket").distinct().collect()}
+        held = self._read([b for b in known if b["bucket"] in sent])
+        changes = withdrawal_changes(null_safe_join(held, keys, ORDER_LINE_KEY, "left_semi"), after)
+        if loaded_files(wh).where(is_file).isEmpty():
+            return changes
+
+        buckets = self._list([*map(tuple, known)])
+        if sent:
+            lines = null_safe_join(held, keys, ORDER_LINE_KEY, "left_anti").unionByName(after)
+            buckets = self._written(lines, sorted(sent), [b for b in known if b["bucket"] not in sent])
+        listed = ("silver", "order_line_buckets")
+        wh.replace_together({
+            listed: buckets,
+            ("silver", "order_lines"): lambda written: self._priced(self._read(written[listed].collect())),
+            ("bronze", WITHDRAWN_TABLE): withdrawn_files(wh).union(spark.createDataFrame([(file_name,)], "file_name string")),
+        })
+        return changes
+
+    def clean_up(self, keep: int = 3) -> None:
+        """Delete what this run wrote and the newest ``keep`` versions do not need."""
+        lists = [self.wh.spark.read.parquet(path) for path in self.wh.published("silver", "order_line_buckets", keep)]
+        folder = self.wh.table_dir("silver", "order_line_state")
+        self.wh.remove_superseded(keep, {f"{folder}/{b['version']}" for listed in lists for b in listed.collect()})
+
+    def versions(self, most: int) -> list[DataFrame]:
+        """The lines as of the newest merges, newest first."""
+        lists = self.wh.published("silver", "order_line_buckets", most)
+        return [self._read(self.wh.spark.read.parquet(path).collect()) for path in lists]
 
     def lines(self) -> DataFrame:
         """The lines as of the last merge, without prices."""
@@ -116,7 +186,9 @@ class SilverMerger:
 
     def silver(self) -> DataFrame:
         """Silver as of the last merge, with prices over all of it."""
-        lines = self.lines()
+        return self._priced(self.lines())
+
+    def _priced(self, lines: DataFrame) -> DataFrame:
         prices = lines.groupBy(*PRICE_GROUP).agg(F.min("sales").alias("__group_min"))
         priced = price_measures_from_min(null_safe_join(lines, prices, PRICE_GROUP))
         return priced.withColumn("data_ingestion_timestamp_silver", stamp_literal(self.at)).select(*SILVER_COLUMNS)

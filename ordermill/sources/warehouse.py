@@ -6,7 +6,8 @@ to the warehouse's log, which names the version and all tables that change with
 it: either all of them are replaced or none.  A failed write therefore leaves the
 published tables as they were, a rerun simply publishes a newer version, and a
 DataFrame already read from an older version keeps reading the files it started
-with.  Old versions are left in place for readers that still use them.
+with.  Old versions stay for readers that still use them until
+:meth:`Warehouse.remove_superseded` clears those that this run wrote.
 
 The log decides which version counts.  The session catalog only gives tables
 their names for SQL; a reader that finds it behind the log brings it up to date.
@@ -35,6 +36,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._written: list[tuple[str, str, str]] = []  # layer, table and folder
 
     # -- names ---------------------------------------------------------------
     def db(self, layer: str) -> str:
@@ -62,7 +64,7 @@ class Warehouse:
         self.create_layers()
         for table, schema in GOLD_TABLES.items():
             if not self.exists("gold", table):
-                path = f"{self.table_dir('gold', table)}/{self._new_version()}"
+                path = f"{self.table_dir('gold', table)}/{self.new_version()}"
                 self.spark.catalog.createTable(self.name("gold", table), path=path, source="parquet", schema=schema)
 
     def setup(self) -> None:
@@ -82,16 +84,21 @@ class Warehouse:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").collect()
         return rows[0]["data_type"] if rows else None
 
-    def _logged_location(self, layer: str, table: str) -> str | None:
+    def published(self, layer: str, table: str, most: int) -> list[str]:
+        """The folders of a table's newest published versions, newest first."""
         words = F.split("value", " ")
         try:
             log = self.spark.read.text(f"{self.root}/_published")
-            found = log.where(F.array_contains(words, f"{layer}.{table}")).agg(F.max(words[0])).first()[0]
+            versions = log.where(F.array_contains(words, f"{layer}.{table}")).select(words[0].alias("version"))
+            newest = versions.orderBy(F.desc("version")).limit(most).collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None  # nothing was ever published
-        return found and f"{self.table_dir(layer, table)}/{found}"
+            return []  # nothing was ever published
+        return [f"{self.table_dir(layer, table)}/{v['version']}" for v in newest]
+
+    def _logged_location(self, layer: str, table: str) -> str | None:
+        return next(iter(self.published(layer, table, 1)), None)
 
     def current_location(self, layer: str, table: str) -> str | None:
         return self._logged_location(layer, table) or self._catalog_location(layer, table)
@@ -106,7 +113,7 @@ class Warehouse:
         return self.spark.table(self.name(layer, table))
 
     # -- writing -------------------------------------------------------------
-    def _new_version(self) -> str:
+    def new_version(self) -> str:
         return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
     def _register(self, layer: str, table: str, location: str) -> None:
@@ -126,7 +133,8 @@ class Warehouse:
         self, df: DataFrame, layer: str, table: str, partition_by: Iterable[str] = (), version: str | None = None
     ) -> str:
         """Write ``df`` to a new, unpublished version folder and return it."""
-        path = f"{self.table_dir(layer, table)}/{version or self._new_version()}"
+        path = f"{self.table_dir(layer, table)}/{version or self.new_version()}"
+        self._written.append((layer, table, path))
         writer = df.write.mode("errorifexists")
         cols = list(partition_by)
         if cols:
@@ -160,7 +168,7 @@ class Warehouse:
         all are written, ``check`` gets them and may raise to refuse them.  Until the
         end readers see the old version of every table.
         """
-        version, written = self._new_version(), {}
+        version, written = self.new_version(), {}
         for (layer, table), rows in tables.items():
             rows = rows(written) if callable(rows) else rows
             written[layer, table] = self.spark.read.parquet(self.stage(rows, layer, table, version=version))
@@ -169,6 +177,27 @@ class Warehouse:
         self._switch(version, list(tables))
         return written
 
+    def remove_superseded(self, keep: int = 3, in_use: Iterable[str] = ()) -> list[str]:
+        """Delete the version folders that this object wrote and nobody needs any more;
+        returns them.
+
+        The newest ``keep`` published versions of every table stay, and so do the
+        folders ``in_use``.  The rest are older versions, staged copies and what loads
+        that stopped left behind.  Folders that other runs wrote are never touched.
+        No other load may be under way through this object.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        needed = set(in_use)
+        for layer, table in {(layer, table) for layer, table, _ in self._written}:
+            needed.update(self.published(layer, table, keep))
+        removed = [path for _, _, path in self._written if path not in needed]
+        for path in removed:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._written = [made for made in self._written if made[2] in needed]
+        return removed
+
     def publish_view(self, layer: str, view: str, select_sql: str) -> DataFrame:
         """Create or replace a catalog view; it is evaluated whenever read."""
         self.create_layers()
