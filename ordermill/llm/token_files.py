@@ -1,10 +1,11 @@
 """Corpora as files of packed token ids.
 
-A file set is a folder of Parquet files.  Each row is a segment: some whole
-documents in ascending doc_id order, their ids packed by the range coder in
-blocks that can each be decoded and verified alone.  ``part`` and
-``part_start`` place a segment in the corpus, so that any document's position
-in the whole sequence of ids follows without decoding anything.
+A file set is a folder with two tables in Parquet.  ``frequencies`` tells how often
+each id occurs in the corpus, which is where the range coder starts from.  Each row of
+``segments`` holds some whole documents in ascending doc_id order, their ids packed in
+blocks that can each be decoded and verified alone.  ``part`` and ``part_start`` place
+a segment in the corpus, so that any document's position in the whole sequence of ids
+follows without decoding anything.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm import range_coder
+from ordermill.llm.staging import written
 from ordermill.llm.subwords import opened
 
 # A segment ends with the document that brings it to this many ids.
@@ -28,6 +30,40 @@ TOGETHER = 1000 * range_coder.BLOCK
 SEGMENTS = "part int, part_start long, n_ids long, doc_ids array<long>, lengths array<long>, packed binary"
 
 
+def _encoded(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+    """doc_id and ids (little-endian unsigned 32-bit integers) of every document."""
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, end = opened(vocabulary), np.uint32(end_id)
+        for batch in batches:
+            ids = [np.append(own, end).astype("<u4").tobytes() for own in subwords.encode_all(batch["text"].to_pylist())]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+
+    return documents.mapInArrow(encode, "doc_id long, ids binary")
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    """How often each id occurs: counted in every task first."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                own = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"), minlength=len(total))
+                own[: len(total)] += total
+                total = own
+        found = np.flatnonzero(total)
+        yield pa.record_batch({"id": pa.array(found, pa.int64()), "n": pa.array(total[found], pa.int64())})
+
+    return encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def _frequencies(spark: SparkSession, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and counts of a file set; no more rows than the vocabulary has ids."""
+    table = spark.read.parquet(f"{path}/frequencies").toArrow()
+    return table["id"].to_numpy(), table["n"].to_numpy()
+
+
 def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id: int = 0, text: str = "text") -> None:
     """Encode every document of ``documents`` (doc_id, text), append ``end_id``
     to each and write the ids to the new folder ``path``.
@@ -35,9 +71,13 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
     NULL texts count as empty.  Documents without doc_id come first; documents
     that share one are kept apart, in no particular order.
     """
+    texts = documents.select("doc_id", F.col(text).alias("text"))
+    encoded = written(_encoded(texts, vocabulary, end_id))
+    _counted(encoded).coalesce(1).write.parquet(f"{path}/frequencies")
+    counts = _frequencies(documents.sparkSession, path)
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, part, start = opened(vocabulary), TaskContext.get().partitionId(), 0
+        known, part, start = range_coder.Frequencies(*counts), TaskContext.get().partitionId(), 0
         rows: list[tuple[list[int | None], list[np.ndarray]]] = [([], [])]
         open_ids = waiting = 0
 
@@ -55,12 +95,12 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
                     "n_ids": pa.array(sizes, pa.int64()),
                     "doc_ids": pa.array([docs for docs, _ in full], pa.list_(pa.int64())),
                     "lengths": pa.array([[len(i) for i in ids] for _, ids in full], pa.list_(pa.int64())),
-                    "packed": pa.array(range_coder.pack(sequences), pa.binary()),
+                    "packed": pa.array(range_coder.pack(sequences, known), pa.binary()),
                 }
             )
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), subwords.encode_all(batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
                 if open_ids >= SEGMENT_IDS:
                     if waiting >= TOGETHER:
                         yield packed()
@@ -68,22 +108,21 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
                     rows.append(([], []))
                     open_ids = 0
                 rows[-1][0].append(doc_id)
-                rows[-1][1].append(np.append(ids, np.uint32(end_id)))
-                open_ids += len(ids) + 1
-                waiting += len(ids) + 1
+                rows[-1][1].append(np.frombuffer(ids, dtype="<u4"))
+                open_ids += len(ids) // 4
+                waiting += len(ids) // 4
         if waiting:
             yield packed()
 
-    ordered = documents.select("doc_id", F.col(text).alias("text"))
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(segments, SEGMENTS).write.parquet(path)
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(segments, SEGMENTS).write.parquet(f"{path}/segments")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: ``doc_id``, ``start`` (number of ids before it in
     the whole corpus) and ``ids``, its ids as little-endian unsigned 32-bit
     integers, end id included.  Every block's checksum is verified."""
-    segments = spark.read.parquet(path)
+    segments, counts = spark.read.parquet(f"{path}/segments"), _frequencies(spark, path)
     # One row for each partition that wrote files.
     sizes = segments.groupBy("part").agg(F.sum("n_ids").alias("size"))
     before = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
@@ -91,6 +130,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     placed = segments.join(F.broadcast(starts), "part").withColumn("start", F.col("part_offset") + F.col("part_start"))
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = range_coder.Frequencies(*counts)
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 rows = batch.slice(at, 64)
@@ -98,7 +138,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 begins = [s + np.cumsum(n) - n for s, n in zip(rows["start"].to_pylist(), lengths)]
                 ids = [
                     part.astype("<u4").tobytes()
-                    for own, n in zip(range_coder.unpack(rows["packed"].to_pylist()), lengths)
+                    for own, n in zip(range_coder.unpack(rows["packed"].to_pylist(), known), lengths)
                     for part in np.split(own, np.cumsum(n)[:-1])
                 ]
                 yield pa.record_batch(

@@ -25,10 +25,16 @@ def sequences():
         yield np.tile(np.arange(50, dtype=np.uint32), n // 50 + 1)[:n]
 
 
+def packed_alone(ids):
+    known = range_coder.Frequencies.of([ids])
+    return range_coder.pack([ids], known)[0], known
+
+
 def test_round_trip_and_size():
     given = list(sequences())
-    packed = range_coder.pack(given)
-    for want, got in zip(given, range_coder.unpack(packed), strict=True):
+    known = range_coder.Frequencies.of(given)
+    packed = range_coder.pack(given, known)
+    for want, got in zip(given, range_coder.unpack(packed, known), strict=True):
         assert np.array_equal(want, got)
     # What repeats is guessed and costs little; random ids cost their width.
     assert len(packed[-1]) < 0.1 * 4 * len(given[-1])
@@ -37,28 +43,39 @@ def test_round_trip_and_size():
 
 def test_passages_that_repeat_far_apart_are_guessed():
     ids = np.tile(np.arange(1000, 1300, dtype=np.uint32), 14)[:4096]
-    assert 8 * len(range_coder.pack([ids])[0]) < 3 * len(ids)
+    assert 8 * len(packed_alone(ids)[0]) < 3 * len(ids)
 
 
 def test_blocks_stand_alone():
     ids = np.arange(3 * range_coder.BLOCK, dtype=np.uint32) % 1000
-    packed = range_coder.pack([ids])[0]
+    packed, known = packed_alone(ids)
     words = np.frombuffer(packed, dtype="<u4", count=2)[1]
     rest = packed[12 + 2 * int(words) :]
-    assert np.array_equal(range_coder.unpack([rest])[0], ids[range_coder.BLOCK :])
+    assert np.array_equal(range_coder.unpack([rest], known)[0], ids[range_coder.BLOCK :])
 
 
 def test_damage_is_found():
     ids = (np.arange(5000, dtype=np.uint32) * 7919) % 50000
-    packed = bytearray(range_coder.pack([ids])[0])
+    packed, known = packed_alone(ids)
+    packed = bytearray(packed)
     packed[200] ^= 1
     with pytest.raises(range_coder.CorruptBlock):
-        range_coder.unpack([bytes(packed)])
+        range_coder.unpack([bytes(packed)], known)
 
 
 def test_ids_too_large_are_refused():
     with pytest.raises(ValueError):
-        range_coder.pack([np.array([range_coder.MOST + 1], dtype=np.uint32)])
+        range_coder.Frequencies.of([np.array([range_coder.MOST + 1], dtype=np.uint32)])
+    for unknown in (4, 9):
+        with pytest.raises(ValueError):
+            range_coder.pack([np.array([unknown], dtype=np.uint32)], range_coder.Frequencies(np.array([3, 5]), np.array([1, 1])))
+
+
+def test_independent_ids_cost_little_more_than_their_entropy():
+    ids = (np.random.default_rng(5).zipf(1.3, 200_000) % 50257).astype(np.uint32)
+    packed, known = packed_alone(ids)
+    chances = known.counts / known.counts.sum()
+    assert 8 * len(packed) < -1.1 * len(ids) * (chances * np.log2(chances)).sum()
 
 
 def check_files(spark, documents, folder, vocabulary):
