@@ -123,7 +123,6 @@ class _Model:
         self.last[1, :active] = self.last[0, :active]
         self.last[0, :active] = ids
 
-
     def _weigh(self, events: np.ndarray) -> None:
         """Move weight to the orders that gave ``events`` the better chances."""
         active = len(events)
