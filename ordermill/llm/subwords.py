@@ -12,14 +12,14 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-import re
 from array import array
+from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from typing import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
@@ -32,20 +32,26 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Stretches remembered per worker; the memory is emptied when it is full.  Longer
 # ones seldom come again and are not remembered, so that it stays below 150 MB.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 32
 
 # Texts are looked up together until they have this many characters.
-TOGETHER = 500_000
+TOGETHER = 8_000_000
 
 # Tokens decoded at a time.
 DECODED = 1_000_000
 
-# A blank between white space on both sides belongs to the white space.
-_LOOSE_BLANK = re.compile(r"\s (?:\s|\Z)")
-_AFTER_WORD = re.compile(r"(?<=\S)(?= )")
-# Scripts without blanks: no match of the pattern has a letter before a sign.
-_AFTER_LETTER = regex.compile(r"(?<=\p{L})(?=[^\s\p{L}\p{N}])", regex.V1)
+# No match of the pattern has a blank after anything but white space, nor a letter
+# before a sign.  Letters and signs are those of common scripts; a cut more or less
+# makes no difference to the ids.
+_SPACE = r"\s\v\x1c-\x1f\x{85}\pZ"
+_BEFORE_BLANK = rf"([^{_SPACE}]) "
+_AFTER_SPACE = rf"[{_SPACE}] "
+_LETTER = r"A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}\x{400}-\x{481}\x{3041}-\x{3096}\x{30A1}-\x{30FA}\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}"
+_BEFORE_SIGN = rf"([{_LETTER}])([\n!-/:-@\[-`{{-~\x{{3001}}\x{{3002}}\x{{FF01}}\x{{FF0C}}\x{{FF1F}}])"
+
+# Characters of which one marks the cuts: one that the texts do not hold.
+_MARKS = (0, *range(0xE000, 0xF900), *range(0xF0000, 0xFFFFE))
 
 
 @lru_cache(maxsize=1)
@@ -88,17 +94,47 @@ def tokenizer_from_ranks(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
-def _stretches(text: str) -> list[str]:
-    """``text`` cut before blanks, and long stretches before signs as well, only
-    where no match of the pattern spans."""
-    if _LOOSE_BLANK.search(text):
-        found = _AFTER_WORD.split(text)
-    else:
-        first, *rest = text.split(" ")
-        found = [first, *map(" ".__add__, rest)]
-    if len(text) > LONGEST_REMEMBERED * len(found):
-        return [part for one in found for part in (_AFTER_LETTER.split(one) if len(one) > LONGEST_REMEMBERED else [one])]
-    return found
+def _free_mark(texts: pa.Array) -> str:
+    return next(mark for mark in map(chr, _MARKS) if not pc.any(pc.match_substring(texts, mark)).as_py())
+
+
+def _words(texts: pa.Array) -> pa.Array:
+    """Each text as a list of words, cut before single blanks."""
+    mark = _free_mark(texts)
+    marked = pc.replace_substring(texts, " ", f"{mark} ")
+    # The plain replacement is faster, but right only where no blank follows white space.
+    spaced = pc.match_substring_regex(texts, _AFTER_SPACE)
+    if pc.any(spaced).as_py():
+        careful = pc.replace_substring_regex(texts.filter(spaced), _BEFORE_BLANK, rf"\1{mark} ")
+        marked = pc.replace_with_mask(marked, spaced, careful)
+    return pc.split_pattern(marked, mark)
+
+
+def _without_signs(words: pa.Array) -> pa.Array:
+    """Each word as a list of stretches, cut between letters and signs."""
+    mark = _free_mark(words)
+    return pc.split_pattern(pc.replace_substring_regex(words, _BEFORE_SIGN, rf"\1{mark}\2"), mark)
+
+
+@dataclass(frozen=True)
+class Rows:
+    """Rows of different lengths, one after the other in ``values``."""
+
+    values: np.ndarray
+    ends: np.ndarray  # with 0 before the first
+
+    def at(self, rows: np.ndarray) -> Rows:
+        """The given rows, in their order."""
+        lengths = np.diff(self.ends)[rows]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat(self.ends[rows] - ends[:-1], lengths)
+        places += np.arange(len(places))
+        return Rows(self.values[places], ends)
+
+    def joined(self, lists: pa.Array, numbers: np.ndarray) -> Rows:
+        """One row for each of ``lists``, whose members are the rows ``numbers``."""
+        members = self.at(numbers)
+        return Rows(members.values, members.ends[lists.offsets.to_numpy()])
 
 
 class Subwords:
@@ -133,14 +169,15 @@ class Subwords:
         library.encode_special_tokens = True
         return library
 
-    def _learn(self, stretches: set[str]) -> list[str]:
-        """Encode the stretches not met before, and return those to be forgotten.  Those that start with a blank
+    def _learn(self, stretches: Iterable[str]) -> None:
+        """Encode the stretches not met before.  Those that start with a blank
         and a sign are encoded as one text, in which the pattern cuts between
         them; the lengths of the tokens tell where each one ends."""
         words, others = [], []
-        for stretch in stretches.difference(self.known):
-            starts_word = stretch[:1] == " " and (stretch[1:2].isalnum() or "!" <= stretch[1:2] <= "~")
-            (words if starts_word else others).append(stretch)
+        for stretch in stretches:
+            if stretch not in self.known:
+                starts_word = stretch[:1] == " " and (stretch[1:2].isalnum() or "!" <= stretch[1:2] <= "~")
+                (words if starts_word else others).append(stretch)
         for at in range(0, len(words), 10_000):
             part = words[at : at + 10_000]
             ids = np.array(self.library.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, dtype=np.uint32)
@@ -150,29 +187,40 @@ class Subwords:
             self.known.update(zip(part, map(found.__getitem__, map(slice, cuts, cuts[1:]))))
         for stretch, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):
             self.known[stretch] = array("I", found.ids).tobytes()
-        return [stretch for part in (words, others) for stretch in part if len(stretch) > LONGEST_REMEMBERED]
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Ids of each whole text, as unsigned 32-bit integers; None is empty."""
-        waiting: list[list[str]] = []
+        waiting: list[str] = []
         size = 0
         for text in texts:
-            waiting.append(_stretches(text or ""))
+            waiting.append(text or "")
             size += len(text or "")
             if size >= TOGETHER:
                 yield from self._look_up(waiting)
                 waiting, size = [], 0
         yield from self._look_up(waiting)
 
-    def _look_up(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
+    def _look_up(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Texts are cut into words, and each distinct word into stretches without
+        the signs after it, so that the library sees few of them."""
+        words = _words(pa.array(texts, pa.large_string()))
+        distinct_words = words.values.dictionary_encode()
+        parts = _without_signs(distinct_words.dictionary)
+        distinct_parts = parts.values.dictionary_encode()
+
+        stretches = distinct_parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known = {}
-        long = self._learn(set().union(*texts))
-        found = [b"".join(map(self.known.__getitem__, stretches)) for stretches in texts]
-        for stretch in long:
-            del self.known[stretch]
-        for ids in found:
-            yield np.frombuffer(ids, dtype=np.uint32)
+        self._learn(stretches)
+        found = list(map(self.known.__getitem__, stretches))
+        for stretch in stretches:
+            if len(stretch) > LONGEST_REMEMBERED:
+                del self.known[stretch]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = Rows(np.frombuffer(b"".join(found), dtype=np.uint32), ends)
+        ids = ids.joined(parts, distinct_parts.indices.to_numpy()).joined(words, distinct_words.indices.to_numpy())
+        for start, end in zip(ids.ends.tolist(), ids.ends[1:].tolist()):
+            yield ids.values[start:end]
 
     def encode(self, text: str | None) -> np.ndarray:
         return next(self.encode_all([text]))
