@@ -1,10 +1,14 @@
 """Silver kept current by merging each delivery into what is there.
 
-The state holds one row per (order ID, product ID), in buckets by a hash of that
-key.  A row never changes its hash, whatever a correction does to its dates, so a
-delivery rewrites only the buckets of its own keys.  They are written to new
-files; a small table that lists the files of every bucket is then replaced, and
-with it the whole state.  A merge that stops at any point loses nothing.
+The state holds rows by (order ID, product ID), in buckets by a hash of that key.
+A row never changes its hash, whatever a correction does to its dates.  A delivery
+adds a part to the buckets of its own keys, and takes up those earlier parts that
+are no larger than it.  So a row is written again only when its part at least doubles,
+however many deliveries come, and a bucket has few parts.  Readers keep the latest row
+of each key.
+
+New parts are new files; a small table that lists the parts of every bucket is then
+replaced, and with it the whole state.  A merge that stops at any point loses nothing.
 
 A bucket is named by the lowest bits of the hashes in it, with a 1 before them.
 One that would outgrow its size is split by the next bit, without touching the
@@ -20,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions import postal_code_text
-from ordermill.operators.cleaning import fix_order_prefix, keep_latest, stamp_literal
-from ordermill.operators.joins import null_safe_join
+from ordermill.operators.cleaning import fix_order_prefix, stamp_literal
+from ordermill.operators.joins import MOST_BROADCAST_GROUPS, distinct_at_most, null_safe_join
 from ordermill.operators.keys import staged
 from ordermill.plans.feedload import WITHDRAWN_TABLE, ingest_feed, loaded_files, loaded_rows, withdrawn_files
-from ordermill.plans.silver import cleaned_lines, price_measures_from_min
+from ordermill.plans.silver import add_price_measures, cleaned_rows, latest_lines
 from ordermill.schemas import BRONZE_STAMP, ORDER_LINE_KEY, PRICE_GROUP, SILVER_COLUMNS, SOURCE_COLUMNS, SOURCE_SCHEMA
 from ordermill.sources.warehouse import Warehouse
 
@@ -61,7 +65,7 @@ class SilverMerger:
         return self.wh.read("silver", "order_line_buckets")
 
     def _read(self, buckets: list) -> DataFrame:
-        """The lines of some buckets, given by their rows in the list."""
+        """The rows of some parts, given by their rows in the list."""
         folder = self.wh.table_dir("silver", "order_line_state")
         paths = [f"{folder}/{b['version']}/bucket={b['bucket']}" for b in buckets if b["lines"]]
         reader = self.wh.spark.read.schema(self._schema)
@@ -70,7 +74,7 @@ class SilverMerger:
     def _placed(self, lines: DataFrame, buckets: list[int]) -> DataFrame:
         """Add to each line its ``bucket`` of those given."""
         spark, depth = self.wh.spark, max(b.bit_length() for b in buckets) - 1
-        names = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+        names = spark.createDataFrame([(b,) for b in sorted(set(buckets))], "bucket int")
         bits = F.length(F.bin("bucket")) - 1
         step = F.pow(F.lit(2), bits).cast("int")
         # All endings of ``depth`` bits that belong to the bucket.
@@ -81,9 +85,13 @@ class SilverMerger:
         return lines.withColumn("slot", slot).join(slots, "slot").drop("slot")
 
     def _cleaned(self, rows: DataFrame) -> DataFrame:
-        """Rows of the source columns and landed_at as lines of the state."""
+        """Rows of the source columns and landed_at as rows of the state."""
         stamped = rows.select(*SOURCE_COLUMNS, "landed_at").withColumn(BRONZE_STAMP, stamp_literal(self.at))
-        return cleaned_lines(stamped).withColumn("postal_code", postal_code_text("postal_code"))
+        return cleaned_rows(stamped)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """The order lines that rows of the state stand for, one for each key."""
+        return latest_lines(rows).withColumn("postal_code", postal_code_text("postal_code"))
 
     def _split(self, bucket: int, lines: int) -> list[int]:
         """The buckets into which one is split so that each takes its share."""
@@ -95,23 +103,30 @@ class SilverMerger:
 
     def initialize(self, bronze: DataFrame) -> None:
         """Start from the bronze extract, whose rows count as landed earliest."""
-        lines = staged(self._cleaned(bronze.withColumn("landed_at", F.lit(None).cast("timestamp"))))
-        self._publish(lines, self._split(1, lines.count()), [])
+        rows = self._cleaned(bronze.withColumn("landed_at", F.lit(None).cast("timestamp")))
+        self._publish(rows, self._split(1, bronze.count()), [])
 
     def merge(self, feed_rows: DataFrame) -> None:
         """Merge loaded feed rows (source columns and landed_at).  Merging the
         same rows again, or deliveries in another order, gives the same silver."""
-        new = staged(self._cleaned(feed_rows))
-        # One row for each bucket.
+        new = staged(latest_lines(self._cleaned(feed_rows)))
+        # A few rows for each bucket.
         known = self._buckets().collect()
-        arrived = {r["bucket"]: r["count"] for r in self._placed(new, [b["bucket"] for b in known]).groupBy("bucket").count().collect()}
-        touched = [b for b in known if b["bucket"] in arrived]
-        if not touched:
+        counts = self._placed(new, [p["bucket"] for p in known]).groupBy("bucket").count()
+        buckets, taken = [], []
+        for bucket, arrived in counts.collect():
+            parts, lines = [p for p in known if p["bucket"] == bucket], arrived
+            full = arrived + sum(p["lines"] for p in parts) > self.bucket_lines
+            for part in sorted(parts, key=lambda p: p["lines"]):
+                if full or part["lines"] <= lines:
+                    taken.append(part)
+                    lines += part["lines"]
+            buckets += self._split(bucket, lines)
+        if not buckets:
             self._switch(self._list([*map(tuple, known)]))
             return
-        merged = keep_latest(self._read(touched).unionByName(new), ORDER_LINE_KEY, ["order_date", "landed_at", "row_id"])
-        parts = [part for b in touched for part in self._split(b["bucket"], b["lines"] + arrived[b["bucket"]])]
-        self._publish(merged, parts, [b for b in known if b["bucket"] not in arrived])
+        merged = latest_lines(self._read(taken).unionByName(new)) if taken else new
+        self._publish(merged, buckets, [p for p in known if p not in taken])
 
     def _publish(self, lines: DataFrame, buckets: list[int], untouched: list) -> None:
         """Write ``lines`` into new files of ``buckets``, then switch to them."""
@@ -125,7 +140,8 @@ class SilverMerger:
 
     def _written(self, lines: DataFrame, buckets: list[int], untouched: list) -> DataFrame:
         """Write ``lines`` into new files of ``buckets``; returns the new list of all."""
-        placed = self._placed(lines, buckets).repartition(len(buckets), "bucket")
+        # A bucket with very many rows is shared between tasks.
+        placed = self._placed(lines, buckets).hint("rebalance", F.col("bucket"))
         path = self.wh.stage(placed, "silver", "order_line_state", ["bucket"])
         version, spark = path.rsplit("/", 1)[1], self.wh.spark
         counts = spark.read.schema("bucket int").parquet(path).groupBy("bucket").count()
@@ -144,16 +160,16 @@ class SilverMerger:
         """
         spark, wh = self.wh.spark, self.wh
         rows, is_file = loaded_rows(wh), F.col("file_name") == file_name
-        keys = staged(self._cleaned(rows.where(is_file)).select(*ORDER_LINE_KEY))
+        keys = staged(self._cleaned(rows.where(is_file)).select(*ORDER_LINE_KEY).distinct())
         bronze = wh.read("bronze", "order_lines").withColumn("landed_at", F.lit(None).cast("timestamp"))
         columns = [*SOURCE_COLUMNS, "landed_at"]
         others = fix_order_prefix(bronze.select(*columns).unionByName(rows.where(~is_file).select(*columns)))
-        after = staged(self._cleaned(null_safe_join(others, keys, ORDER_LINE_KEY, "left_semi")))
+        after = staged(latest_lines(self._cleaned(null_safe_join(others, keys, ORDER_LINE_KEY, "left_semi"))))
 
         known = self._buckets().collect()
         sent = {r["bucket"] for r in self._placed(keys, [b["bucket"] for b in known]).select("bucket").distinct().collect()}
         held = self._read([b for b in known if b["bucket"] in sent])
-        changes = withdrawal_changes(null_safe_join(held, keys, ORDER_LINE_KEY, "left_semi"), after)
+        changes = withdrawal_changes(self._current(null_safe_join(held, keys, ORDER_LINE_KEY, "left_semi")), self._current(after))
         if loaded_files(wh).where(is_file).isEmpty():
             return changes
 
@@ -164,7 +180,7 @@ class SilverMerger:
         listed = ("silver", "order_line_buckets")
         wh.replace_together({
             listed: buckets,
-            ("silver", "order_lines"): lambda written: self._priced(self._read(written[listed].collect())),
+            ("silver", "order_lines"): lambda written: self._priced(written[listed].collect()),
             ("bronze", WITHDRAWN_TABLE): withdrawn_files(wh).union(spark.createDataFrame([(file_name,)], "file_name string")),
         })
         return changes
@@ -178,19 +194,20 @@ class SilverMerger:
     def versions(self, most: int) -> list[DataFrame]:
         """The lines as of the newest merges, newest first."""
         lists = self.wh.published("silver", "order_line_buckets", most)
-        return [self._read(self.wh.spark.read.parquet(path).collect()) for path in lists]
+        return [self._current(self._read(self.wh.spark.read.parquet(path).collect())) for path in lists]
 
     def lines(self) -> DataFrame:
         """The lines as of the last merge, without prices."""
-        return self._read(self._buckets().collect())
+        return self._current(self._read(self._buckets().collect()))
 
     def silver(self) -> DataFrame:
         """Silver as of the last merge, with prices over all of it."""
-        return self._priced(self.lines())
+        return self._priced(self._buckets().collect())
 
-    def _priced(self, lines: DataFrame) -> DataFrame:
-        prices = lines.groupBy(*PRICE_GROUP).agg(F.min("sales").alias("__group_min"))
-        priced = price_measures_from_min(null_safe_join(lines, prices, PRICE_GROUP))
+    def _priced(self, parts: list) -> DataFrame:
+        rows = self._read(parts)
+        small = distinct_at_most(rows, PRICE_GROUP, MOST_BROADCAST_GROUPS)
+        priced = add_price_measures(self._current(rows), small)
         return priced.withColumn("data_ingestion_timestamp_silver", stamp_literal(self.at)).select(*SILVER_COLUMNS)
 
     def daily_sales(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.plans import feedload, jobs
 from ordermill.plans.silver_state import SilverMerger
@@ -50,6 +51,20 @@ def test_buckets_split_and_a_stopped_merge_loses_nothing(spark, small_dir, wh, m
     assert rows(merger.silver().drop(*STAMPS)) == rows(jobs.merged_silver(spark, small_dir).drop(*STAMPS))
 
 
+def test_deliveries_do_not_write_silver_again(spark, small_dir, wh):
+    merger = SilverMerger(wh)
+    merger.initialize(jobs.bronze(spark, small_dir))
+    start = merger._buckets().collect()
+    loaded = feedload.ingest_feed(wh, jobs.feed_lines(spark, small_dir)).cache()
+    for third in range(3):
+        merger.merge(loaded.where(F.col("line_no") % 3 == third))
+    parts = merger._buckets().collect()
+    assert len(start) == 1 and start[0] in parts
+    # The second delivery is about as large as the first, and may take it up.
+    assert 2 <= len(parts) <= 4 and sum(p["lines"] for p in parts) <= start[0]["lines"] + loaded.count()
+    assert rows(merger.silver().drop(*STAMPS)) == rows(jobs.merged_silver(spark, small_dir).drop(*STAMPS))
+
+
 def test_a_load_reads_the_attempts_of_its_own_files(spark, wh):
     for name in ("a.csv", "b.csv"):
         loaded = feedload.ingest_feed(wh, feed_file(spark, name, *as_text(order_line())))
