@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +11,15 @@ from ordermill.operators.keys import ensure_checkpoint_dir, staged
 def pin(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder,
     so that later stages neither recompute it nor depend on one executor."""
-    return staged(df)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    return df.checkpoint(eager=True)
 
 
 def written(df: DataFrame) -> DataFrame:
     """Like :func:`pin`, but as Parquet in the same shared folder: smaller, and
     later readers need only read the columns that they use."""
-    spark = df.sparkSession
-    shared = ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-    path = f"{shared.rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.parquet(path)
+    return staged(df)
 
 
 def hashed_sample(df: DataFrame, key: str, bound: int, seed: int = 17) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 import random
+from urllib.parse import urlparse
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.cleaning import keep_latest
-from ordermill.operators.keys import assign_positions, sort_columns
+from ordermill.operators.keys import assign_positions, sort_columns, staged
 from ordermill.plans import jobs
 
 
@@ -78,3 +80,11 @@ def test_keep_latest_combines_before_the_shuffle(spark):
     assert "partial_max" in text and text.index("partial_max") > text.index("Exchange")
     hot = [r for r in out.collect() if r["k"] == "hot"]
     assert hot == [max((x for x in rows if x[0] == "hot"), key=lambda x: (x[1], x[2]))]
+
+
+def test_staged_rows_are_compressed_files(spark):
+    rows = spark.range(20_000).selectExpr("id", "'the same long text in every row' AS text")
+    kept = staged(rows)
+    size = sum(os.path.getsize(urlparse(f).path) for f in kept.inputFiles())
+    assert kept.dtypes == rows.dtypes and kept.count() == 20_000
+    assert 0 < size < 20_000 * 10
