@@ -24,16 +24,29 @@ FEATURES = ["orders", "orders_last_year", "days_since_first", "days_since_last"]
 def customer_activity(lines: DataFrame, cutoffs: list[Column]) -> DataFrame:
     """For each customer and date of ``cutoffs`` with an order before it: ``orders_before``,
     the features, and whether the customer ``returned`` within the horizon."""
-    orders = lines.where("customer_id is not null and order_date is not null").select("customer_id", "order_id", "order_date").distinct()
-    at = orders.withColumn("cutoff", F.explode(F.array(*cutoffs)))
-    known, end = F.col("order_date") < F.col("cutoff"), F.add_months("cutoff", HORIZON_MONTHS)
-    recent = known & (F.col("order_date") >= F.add_months("cutoff", -12))
-    activity = at.where(F.col("order_date") < end).groupBy("customer_id", "cutoff").agg(
-        F.countDistinct(F.when(known, F.col("order_id"))).alias("orders_before"),
-        F.countDistinct(F.when(recent, F.col("order_id"))).alias("recent"),
-        F.min("order_date").alias("first"), F.max(F.when(known, F.col("order_date"))).alias("last"),
-        F.max(~known).alias("returned"),
-    )
+    dated, day = lines.where("customer_id is not null and order_date is not null"), F.col("order_date")
+    # One row for each order and then for each customer, whatever the number of dates.
+    of_order, of_customer = [F.min(day).alias("first")], [F.min("first").alias("first")]
+    for i, cutoff in enumerate(cutoffs):
+        known, end = day < cutoff, F.add_months(cutoff, HORIZON_MONTHS)
+        of_order += [
+            F.max(F.when(known, day)).alias(f"last{i}"), F.max(known & (day >= F.add_months(cutoff, -12))).alias(f"recent{i}"),
+            F.max(~known & (day < end)).alias(f"returned{i}"),
+        ]
+        named = F.col("order_id").isNotNull()
+        of_customer += [
+            F.count_if(named & F.col(f"last{i}").isNotNull()).alias(f"orders{i}"), F.count_if(named & F.col(f"recent{i}")).alias(f"recent{i}"),
+            F.max(f"last{i}").alias(f"last{i}"), F.max(f"returned{i}").alias(f"returned{i}"),
+        ]
+    customers = dated.groupBy("customer_id", "order_id").agg(*of_order).groupBy("customer_id").agg(*of_customer)
+    at = [
+        F.struct(
+            cutoffs[i].alias("cutoff"), F.col(f"orders{i}").alias("orders_before"), F.col(f"recent{i}").alias("recent"),
+            F.col(f"last{i}").alias("last"), F.col(f"returned{i}").alias("returned"),
+        )
+        for i in range(len(cutoffs))
+    ]
+    activity = customers.select("customer_id", "first", F.explode(F.array(*at)).alias("at")).select("customer_id", "first", "at.*")
 
     def steps(count: Column) -> Column:
         """Quarter steps of the logarithm."""

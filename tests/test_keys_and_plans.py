@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.cleaning import keep_latest
 from ordermill.operators.keys import assign_positions, sort_columns, staged
+from ordermill.operators.returning import customer_activity
 from ordermill.plans import jobs
 
 
@@ -88,3 +89,10 @@ def test_staged_rows_are_compressed_files(spark):
     size = sum(os.path.getsize(urlparse(f).path) for f in kept.inputFiles())
     assert kept.dtypes == rows.dtypes and kept.count() == 20_000
     assert 0 < size < 20_000 * 10
+
+
+def test_customer_activity_does_not_multiply_the_lines(spark):
+    lines = spark.sql("SELECT 'C1' AS customer_id, 'O1' AS order_id, DATE '2018-01-01' AS order_date")
+    activity = customer_activity(lines, [F.lit(f"2018-0{m}-02").cast("date") for m in range(1, 5)])
+    assert "Expand" not in activity._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["orders_before"] for r in activity.collect()] == [1, 1, 1, 1]
