@@ -68,7 +68,7 @@ REPAIR = "repair-"
 
 def _append(wh: Warehouse, table: str, rows: DataFrame, attempt: str) -> None:
     """Add rows to a table; those of an attempt lie in a folder of their own."""
-    rows.write.mode("append").parquet(f"{_path(wh, table)}/attempt={attempt}")
+    rows.write.mode("append").option("compression", "zstd").parquet(f"{_path(wh, table)}/attempt={attempt}")
 
 
 def _name_files(wh: Warehouse, rows: DataFrame, attempt: str) -> None:
