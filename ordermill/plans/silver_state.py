@@ -34,6 +34,8 @@ from ordermill.sources.warehouse import Warehouse
 
 # Bits of the hash that can tell buckets apart.
 _MOST_BITS = 24
+# Up to this many buckets, tasks write large tables straight into all of them.
+_MOST_OPEN_BUCKETS = 256
 # A list of this many buckets is a few MB.
 _MOST_BROADCAST_SLOTS = 200_000
 
@@ -104,7 +106,7 @@ class SilverMerger:
     def initialize(self, bronze: DataFrame) -> None:
         """Start from the bronze extract, whose rows count as landed earliest."""
         rows = self._cleaned(bronze.withColumn("landed_at", F.lit(None).cast("timestamp")))
-        self._publish(rows, self._split(1, bronze.count()), [])
+        self._switch(self._written(rows, self._split(1, bronze.count()), [], gather=False))
 
     def merge(self, feed_rows: DataFrame) -> None:
         """Merge loaded feed rows (source columns and landed_at).  Merging the
@@ -126,11 +128,7 @@ class SilverMerger:
             self._switch(self._list([*map(tuple, known)]))
             return
         merged = latest_lines(self._read(taken).unionByName(new)) if taken else new
-        self._publish(merged, buckets, [p for p in known if p not in taken])
-
-    def _publish(self, lines: DataFrame, buckets: list[int], untouched: list) -> None:
-        """Write ``lines`` into new files of ``buckets``, then switch to them."""
-        self._switch(self._written(lines, buckets, untouched))
+        self._switch(self._written(merged, buckets, [p for p in known if p not in taken]))
 
     def _switch(self, buckets: DataFrame) -> None:
         self.wh.replace(buckets, "silver", "order_line_buckets")
@@ -138,10 +136,17 @@ class SilverMerger:
     def _list(self, buckets: list[tuple]) -> DataFrame:
         return self.wh.spark.createDataFrame(buckets, BUCKETS).coalesce(1)
 
-    def _written(self, lines: DataFrame, buckets: list[int], untouched: list) -> DataFrame:
-        """Write ``lines`` into new files of ``buckets``; returns the new list of all."""
-        # A bucket with very many rows is shared between tasks.
-        placed = self._placed(lines, buckets).hint("rebalance", F.col("bucket"))
+    def _written(self, lines: DataFrame, buckets: list[int], untouched: list, gather: bool = True) -> DataFrame:
+        """Write ``lines`` into new files of ``buckets``; returns the new list of all.
+
+        Rows are gathered by bucket first, so that a small delivery makes few files.  All
+        of silver can do without: each task then writes its own file in every bucket, and
+        no row is shuffled.
+        """
+        placed = self._placed(lines, buckets)
+        if gather or len(buckets) > _MOST_OPEN_BUCKETS:
+            # A bucket with very many rows is shared between tasks.
+            placed = placed.hint("rebalance", F.col("bucket"))
         path = self.wh.stage(placed, "silver", "order_line_state", ["bucket"])
         version, spark = path.rsplit("/", 1)[1], self.wh.spark
         counts = spark.read.schema("bucket int").parquet(path).groupBy("bucket").count()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.plans import feedload, jobs
+from ordermill.plans.bronze import load_bronze
 from ordermill.plans.silver_state import SilverMerger
 from ordermill.sources.warehouse import Warehouse
 from test_loads import STAMPS, as_text, feed_file, order_line, rows
@@ -65,6 +66,24 @@ def test_deliveries_do_not_write_silver_again(spark, small_dir, wh):
     assert rows(merger.silver().drop(*STAMPS)) == rows(jobs.merged_silver(spark, small_dir).drop(*STAMPS))
 
 
+def test_only_deliveries_are_gathered_by_bucket(spark, small_dir, wh, monkeypatch):
+    gathered, stage = [], Warehouse.stage
+
+    def watched(self, df, layer, table, *args, **named):
+        if table == "order_line_state":
+            gathered.append("RebalancePartitions" in df._jdf.queryExecution().optimizedPlan().toString())
+        return stage(self, df, layer, table, *args, **named)
+
+    monkeypatch.setattr(Warehouse, "stage", watched)
+    merger = SilverMerger(wh, bucket_lines=700)
+    merger.initialize(load_bronze(wh, jobs.extract(spark, small_dir)))
+    old = rows(merger.lines())
+    merger.merge(feedload.ingest_feed(wh, feed_file(spark, "a.csv", *as_text(order_line()))))
+    merger.withdraw("a.csv")
+    assert gathered == [False, True, True]
+    assert rows(merger.lines()) == old
+
+
 def test_a_load_reads_the_attempts_of_its_own_files(spark, wh):
     for name in ("a.csv", "b.csv"):
         loaded = feedload.ingest_feed(wh, feed_file(spark, name, *as_text(order_line())))
