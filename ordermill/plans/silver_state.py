@@ -181,7 +181,7 @@ class SilverMerger:
         buckets = self._list([*map(tuple, known)])
         if sent:
             lines = null_safe_join(held, keys, ORDER_LINE_KEY, "left_anti").unionByName(after)
-            buckets = self._written(lines, sorted(sent), [b for b in known if b["bucket"] not in sent])
+            buckets = self._written(lines, sorted(sent), [b for b in known if b["bucket"] not in sent], gather=False)
         listed = ("silver", "order_line_buckets")
         wh.replace_together({
             listed: buckets,

@@ -80,7 +80,7 @@ def test_only_deliveries_are_gathered_by_bucket(spark, small_dir, wh, monkeypatc
     old = rows(merger.lines())
     merger.merge(feedload.ingest_feed(wh, feed_file(spark, "a.csv", *as_text(order_line()))))
     merger.withdraw("a.csv")
-    assert gathered == [False, True, True]
+    assert gathered == [False, True, False]
     assert rows(merger.lines()) == old
 
 
