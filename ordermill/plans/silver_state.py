@@ -18,17 +18,18 @@ others, so a task never gets more than one bucket's rows however large silver is
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions import postal_code_text
-from ordermill.operators.cleaning import fix_order_prefix, stamp_literal
+from ordermill.operators.cleaning import fix_order_prefix, ranked_row, stamp_literal
 from ordermill.operators.joins import MOST_BROADCAST_GROUPS, distinct_at_most, null_safe_join
 from ordermill.operators.keys import staged
 from ordermill.plans.feedload import WITHDRAWN_TABLE, ingest_feed, loaded_files, loaded_rows, withdrawn_files
-from ordermill.plans.silver import add_price_measures, cleaned_rows, latest_lines
+from ordermill.plans.silver import add_price_measures, cleaned_rows, latest_lines, latest_order
 from ordermill.schemas import BRONZE_STAMP, ORDER_LINE_KEY, PRICE_GROUP, SILVER_COLUMNS, SOURCE_COLUMNS, SOURCE_SCHEMA
 from ordermill.sources.warehouse import Warehouse
 
@@ -201,6 +202,36 @@ class SilverMerger:
         lists = self.wh.published("silver", "order_line_buckets", most)
         return [self._current(self._read(self.wh.spark.read.parquet(path).collect())) for path in lists]
 
+    def version_totals(self, most: int) -> DataFrame:
+        """Lines and sales as of the newest merges: version_age (0 for the last one),
+        silver_lines and silver_sales.
+
+        Versions share most of their parts.  Each part is read once, and its rows are
+        compared for all versions together.
+        """
+        ages: dict[tuple, list[int]] = {}
+        lists = self.wh.published("silver", "order_line_buckets", most)
+        for age, path in enumerate(lists):
+            for part in self.wh.spark.read.parquet(path).collect():
+                ages.setdefault(tuple(part), []).append(age)
+        rows = reduce(DataFrame.unionByName, [
+            self._read([Row(bucket=b, version=v, lines=n) for (b, v, n), held in ages.items() if held == own])
+            .withColumn("ages", F.array(*map(F.lit, own)))
+            for own in map(list, sorted({tuple(held) for held in ages.values()}))
+        ])
+        row = ranked_row(rows.drop("ages"), ORDER_LINE_KEY, latest_order(rows))
+        latest = rows.groupBy(*ORDER_LINE_KEY).agg(
+            *[F.max(F.when(F.array_contains("ages", age), row)).alias(f"v{age}") for age in range(len(lists))]
+        )
+        totals = latest.agg(F.array(*[
+            F.struct(
+                F.lit(age).alias("version_age"), F.count(f"v{age}").alias("silver_lines"),
+                F.coalesce(F.sum(f"v{age}.sales"), F.lit(0.0)).alias("silver_sales"),
+            )
+            for age in range(len(lists))
+        ]).alias("totals"))
+        return totals.select(F.inline("totals"))
+
     def lines(self) -> DataFrame:
         """The lines as of the last merge, without prices."""
         return self._current(self._read(self._buckets().collect()))

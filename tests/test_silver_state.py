@@ -9,7 +9,7 @@ from ordermill.plans import feedload, jobs
 from ordermill.plans.bronze import load_bronze
 from ordermill.plans.silver_state import SilverMerger
 from ordermill.sources.warehouse import Warehouse
-from test_loads import STAMPS, as_text, feed_file, order_line, rows
+from test_loads import STAMPS, as_text, extract, feed_file, order_line, rows
 
 
 @pytest.fixture()
@@ -84,6 +84,19 @@ def test_only_deliveries_are_gathered_by_bucket(spark, small_dir, wh, monkeypatc
     assert rows(merger.lines()) == old
 
 
+def test_totals_of_all_versions_take_one_shuffle_of_the_lines(spark, wh):
+    merger = SilverMerger(wh)
+    merger.initialize(jobs.bronze_rows(extract(spark, order_line(), order_line(order_id="US-2018-9", sales=None))))
+    for i, sales in enumerate((4.0, 7.0)):
+        # The first line is corrected, and another one is new.
+        lines = as_text(order_line(row_id=50 + i, sales=sales), order_line(order_id=f"US-2018-{i}", sales=1.0))
+        merger.merge(feedload.ingest_feed(wh, feed_file(spark, f"{i}.csv", *lines)))
+    totals = merger.version_totals(5)
+    want = [(age, v.count(), v.agg(F.sum("sales")).first()[0]) for age, v in enumerate(merger.versions(5))]
+    assert [tuple(r) for r in totals.orderBy("version_age").collect()] == want and len(want) == 3
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(order_id") == 1
+
+
 def test_a_load_reads_the_attempts_of_its_own_files(spark, wh):
     for name in ("a.csv", "b.csv"):
         loaded = feedload.ingest_feed(wh, feed_file(spark, name, *as_text(order_line())))
