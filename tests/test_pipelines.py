@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from ordermill.operators.cleaning import stamp_literal
 from ordermill.operators.quality import product_constraint_violations
 from ordermill.plans import gold, jobs
 from ordermill.plans import sql as reference_sql
-from ordermill.plans.silver import cleaned_lines
+from ordermill.plans.silver import build_silver, cleaned_lines, write_silver
 from ordermill.schemas import BRONZE_STAMP, GOLD_TABLES, PRODUCT_ATTRS, SOURCE_COLUMNS
 from ordermill.sources.warehouse import Warehouse
 
@@ -77,3 +78,13 @@ def test_warehouse_finds_tables_from_the_publish_log(spark, scratch_dir):
 def test_fact_matches_silver_line_for_line(spark, small_dir):
     recon = jobs.fact_reconciliation(spark, small_dir)
     assert recon.filter(~F.col("agrees")).count() == 0
+
+
+def test_silver_is_written_without_a_copy_in_between(spark, small_dir, scratch_dir):
+    wh = Warehouse(spark, scratch_dir, prefix="one_copy_")
+    wh.create_layers()
+    write_silver(wh, jobs.bronze(spark, small_dir, AT), AT)
+    assert {p.name for p in Path(scratch_dir, "silver").iterdir()} <= {"_db", "order_lines"}
+    silver = build_silver(jobs.bronze(spark, small_dir, AT), AT)
+    silver.collect()
+    assert "ReusedExchange" in silver._jdf.queryExecution().executedPlan().toString()
