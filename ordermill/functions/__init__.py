@@ -1,7 +1,6 @@
 """Column-level functions: money rounding, date parsing, ID and name helpers."""
 
 from ordermill.functions.columns import (
-    DAY_FIRST_FORMAT,
     DAY_FIRST_PATTERN,
     TEST_CUSTOMER_WORDS,
     double_text,
@@ -18,7 +17,6 @@ from ordermill.functions.columns import (
 )
 
 __all__ = [
-    "DAY_FIRST_FORMAT",
     "DAY_FIRST_PATTERN",
     "TEST_CUSTOMER_WORDS",
     "double_text",

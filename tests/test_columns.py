@@ -52,6 +52,14 @@ def test_parse_day_first_lenient_gives_null(spark):
     assert [r[0] for r in df.select(parse_day_first("x", strict=False)).collect()] == [None, None, None]
 
 
+def test_parse_day_first_reads_what_the_format_reads(spark):
+    days, months, years = ("0", "1", "01", "29", "30", "31", "32"), ("0", "2", "02", "4", "12", "13"), ("0000", "1582", "1900", "2016", "9999")
+    texts = [f"{d}/{m}/{y}" for d in days for m in months for y in years] + ["10/10/1582", " 1/1/2017", "1/1/17", "1-1-2017", "", None]
+    df = one_col(spark, texts, "string")
+    by_format = F.when(F.col("x").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date("x", "d/M/yyyy"))
+    assert df.where(~parse_day_first("x", strict=False).eqNullSafe(by_format)).count() == 0
+
+
 def test_parse_day_first_strict_fails_on_bad_text(spark):
     df = one_col(spark, ["31/02/2017"], "string")
     with pytest.raises(Exception):
