@@ -112,3 +112,19 @@ def test_refresh_of_the_sample(spark, small_dir):
 def test_product_view_has_the_types_of_its_table(spark, small_dir):
     view = jobs.product_view_publish(spark, small_dir)
     assert dict(view.dtypes)["dim_product_key"] == "int"
+
+
+def test_lines_are_shuffled_by_order_without_the_texts_of_other_dimensions(spark, wh):
+    lines = silver(wh, *FIRST)
+    gold.refresh_star(wh, lines)
+    names = ("orders", "location", "shipment", "customer", "date", "product")
+    dims = {name: wh.read("gold", f"dim_{name}") for name in names}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = dim.fact_sales(lines, dims)
+        plan = fact._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(coalesce(order_id" in line]
+    assert shuffled and not any(text in below for below in shuffled for text in ("city#", "ship_mode#", "customer_id#"))
