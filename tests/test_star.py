@@ -128,3 +128,19 @@ def test_lines_are_shuffled_by_order_without_the_texts_of_other_dimensions(spark
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     shuffled = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(coalesce(order_id" in line]
     assert shuffled and not any(text in below for below in shuffled for text in ("city#", "ship_mode#", "customer_id#"))
+
+
+def test_customer_upsert_reads_merged_silver_once(spark, wh):
+    lines = silver(wh, *FIRST)
+    gold.refresh_star(wh, lines)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    seen = lines.mapInArrow(counted, lines.schema)
+    customers = gold.upsert_customers(wh.read("gold", "dim_customer"), seen)
+    assert customers.count() == 2
+    assert read.value == lines.count()
