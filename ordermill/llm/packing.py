@@ -15,6 +15,10 @@ Sets that fill a sequence exactly come first.  The others are strung together,
 and the sequences cut from that string, so that only these cut pieces in two.
 What remains for the last sequence is cut into powers of two, which need no
 padding.
+
+A piece's place follows from its length and from how many pieces of that length
+come before it.  Every task numbers its own pieces, so the ids themselves are
+never shuffled.
 """
 
 from __future__ import annotations
@@ -25,14 +29,14 @@ from typing import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.staging import written
 from ordermill.llm.subwords import opened
-from ordermill.operators.keys import assign_positions
 
-PIECE = "doc_id long, start long, length int, doc_tokens long, ids binary"
+PIECE = "doc_id long, start long, length int, doc_tokens long, ids binary, task int, number long"
 
 
 def best_fill(available: Mapping[int, int], room: int) -> dict[int, int]:
@@ -127,20 +131,23 @@ def sequence_bounds(total: int, capacity: int) -> list[int]:
 def cut_documents(documents: DataFrame, vocabulary: str, capacity: int, end_id: int = 1, text: str = "text") -> DataFrame:
     """The token ids of every document, followed by ``end_id``, in pieces of at most
     ``capacity``: doc_id, start (ids before it in its document), length, doc_tokens
-    and ids, as little-endian unsigned 32-bit integers."""
+    and ids, as little-endian unsigned 32-bit integers; also the task that cut it and
+    the number of pieces of its length which that task had cut before."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = opened(vocabulary)
+        subwords, task = opened(vocabulary), TaskContext.get().partitionId()
+        given = [0] * (capacity + 1)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), subwords.encode_all(batch["text"].to_pylist())):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     part = ids[start : start + capacity]
-                    rows.append((doc_id, start, len(part), len(ids), part.tobytes()))
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
+                    rows.append((doc_id, start, len(part), len(ids), part.tobytes(), task, given[len(part)]))
+                    given[len(part)] += 1
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
             columns = zip(*rows) if rows else [()] * len(types)
-            names = ("doc_id", "start", "length", "doc_tokens", "ids")
+            names = ("doc_id", "start", "length", "doc_tokens", "ids", "task", "number")
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     return documents.select("doc_id", F.col(text).alias("text")).mapInArrow(cut, PIECE)
@@ -159,21 +166,22 @@ def pack_documents(
     separate documents.
     """
     spark = documents.sparkSession
-    cut = cut_documents(documents, vocabulary, capacity, end_id, text)
     # Written with their numbers, which another reading could change.
-    pieces = written(cut.withColumn("piece", F.monotonically_increasing_id()))
-    # One row for each length up to the capacity.
-    numbers = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    filling = fill_sequences(numbers, capacity)
-    shorter = np.zeros(capacity + 2, dtype=np.int64)
-    shorter[[n + 1 for n in numbers]] = list(numbers.values())
-    shared = spark.sparkContext.broadcast((filling, np.cumsum(shorter), sequence_bounds(filling.total, capacity)))
+    pieces = written(cut_documents(documents, vocabulary, capacity, end_id, text))
+    # At most one row for each task and length.
+    counts = pieces.groupBy("task", "length").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    tasks, lengths, n = (counts[name].to_numpy() for name in ("task", "length", "n"))
+    cut = np.zeros((int(tasks.max(initial=-1)) + 2, capacity + 1), dtype=np.int64)
+    cut[tasks + 1, lengths] = n
+    before = np.cumsum(cut, axis=0)
+    filling = fill_sequences({length: int(before[-1, length]) for length in np.unique(lengths).tolist()}, capacity)
+    shared = spark.sparkContext.broadcast((filling, before, sequence_bounds(filling.total, capacity)))
 
     @F.arrow_udf("array<struct<skipped: bigint, length: bigint, sequence_id: bigint, offset: bigint>>")
-    def place(lengths: pa.Array, positions: pa.Array) -> pa.Array:
-        filling, shorter, bounds = shared.value
+    def place(lengths: pa.Array, tasks: pa.Array, numbers: pa.Array) -> pa.Array:
+        filling, before, bounds = shared.value
         length = lengths.to_numpy()
-        begins = filling.places(length, positions.to_numpy() - 1 - shorter[length])
+        begins = filling.places(length, before[tasks.to_numpy(), length] + numbers.to_numpy())
         parts, ends = [], [0]
         for first, end in zip(begins.tolist(), (begins + length).tolist()):
             at = first
@@ -191,10 +199,7 @@ def pack_documents(
         structs = pa.StructArray.from_arrays([pa.array(c) for c in columns], names=["skipped", "length", "sequence_id", "offset"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs)
 
-    order = [F.col("length"), F.col("piece")]
-    ranked = assign_positions(pieces.select("length", "piece"), order, "position")
-    placed = ranked.select("piece", place("length", "position").alias("parts"))
-    parts = pieces.drop("length").join(placed, "piece").withColumn("part", F.explode("parts"))
+    parts = pieces.withColumn("part", F.explode(place("length", "task", "number")))
     return parts.select(
         "doc_id",
         (F.col("start") + F.col("part.skipped")).alias("start"),

@@ -87,6 +87,19 @@ def test_pieces_make_up_the_documents_and_the_sequences(odd_documents, vocabular
             assert ids[4 * start :].startswith(part) and 4 * total == len(ids)
 
 
+def test_ids_are_not_shuffled(spark, odd_documents, vocabulary_dir):
+    # As for a table too large to be sent to every task.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        packed = packing.pack_documents(odd_documents.repartition(5), os.path.join(vocabulary_dir, "byte_bpe_50k.json"), 16)
+        plan = packed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "Scan parquet" in plan and "Exchange" not in plan
+
+
 def test_empty_table(empty_documents, vocabulary_dir):
     packed = packing.pack_documents(empty_documents, os.path.join(vocabulary_dir, "byte_bpe_50k.json"))
     assert packed.count() == 0
