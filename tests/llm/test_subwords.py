@@ -6,6 +6,7 @@ import base64
 import os
 import sys
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -81,5 +82,27 @@ def test_texts_without_blanks_take_bounded_memory(rng, ranks_path, peer):
     assert sum(sys.getsizeof(s) + sys.getsizeof(ids) for s, ids in encoder.known.items()) < 600 * len(encoder.known)
 
 
+def test_portions_are_bounded_and_whole(monkeypatch):
+    monkeypatch.setattr(subwords, "TOGETHER", 10)
+    texts = pa.array(["", "abc", None, "defghij", "k", "x" * 25, "é" * 4, "", None])
+    for rows in (texts, pa.array([None if t is None else list(t.encode()) for t in texts.to_pylist()], pa.list_(pa.int32()))):
+        parts = list(subwords.portions(rows))
+        assert [len(p) for p in parts] == [4, 1, 1, 3]
+        assert pa.concat_arrays(parts).equals(rows)
+        rest = rows.slice(3)
+        assert pa.concat_arrays(list(subwords.portions(rest))).equals(rest)
+    assert list(subwords.portions(texts.slice(0, 0))) == []
+
+
+def test_columns_need_not_fit_one_portion(spark, ranks_path, peer):
+    # More characters than are looked up together, in one batch.
+    texts = [f"line {i} " * 40_000 for i in range(12)] + [None, ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    encoded = rows.withColumn("ids", subwords.token_ids("text", ranks_path))
+    back = encoded.select("doc_id", "ids", subwords.decoded_bytes("ids", ranks_path).alias("back")).collect()
+    assert {r["doc_id"]: bytes(r["back"]).decode() for r in back} == {i: t or "" for i, t in enumerate(texts)}
+    assert all(r["ids"] == peer.encode_ordinary(texts[r["doc_id"]] or "") for r in back)
+
+
 def test_empty_table(empty_documents, ranks_path):
     assert subwords.encode_documents(empty_documents, ranks_path).count() == 0
