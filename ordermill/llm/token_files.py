@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import range_coder
 from ordermill.llm.staging import written
-from ordermill.llm.subwords import opened
+from ordermill.llm.subwords import opened, portions
 
 # A segment ends with the document that brings it to this many ids.
 SEGMENT_IDS = 16 * range_coder.BLOCK
@@ -31,15 +31,22 @@ SEGMENTS = "part int, part_start long, n_ids long, doc_ids array<long>, lengths
 
 
 def _encoded(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """doc_id and ids (little-endian unsigned 32-bit integers) of every document."""
+    """doc_id and ids of every document, as little-endian unsigned integers of
+    ``width`` bytes: two where all its ids fit, else four."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, end = opened(vocabulary), np.uint32(end_id)
         for batch in batches:
-            ids = [np.append(own, end).astype("<u4").tobytes() for own in subwords.encode_all(batch["text"].to_pylist())]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+            at = 0
+            for texts in portions(batch["text"]):
+                found = [np.append(own, end) for own in subwords.encode_all(texts.to_pylist())]
+                widths = [2 if own.max() < 1 << 16 else 4 for own in found]
+                ids = [own.astype(f"<u{width}").tobytes() for own, width in zip(found, widths)]
+                columns = {"width": pa.array(widths, pa.int32()), "ids": pa.array(ids, pa.binary())}
+                yield pa.record_batch({"doc_id": batch["doc_id"].slice(at, len(texts)), **columns})
+                at += len(texts)
 
-    return documents.mapInArrow(encode, "doc_id long, ids binary")
+    return documents.mapInArrow(encode, "doc_id long, width int, ids binary")
 
 
 def _counted(encoded: DataFrame) -> DataFrame:
@@ -48,14 +55,14 @@ def _counted(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                own = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"), minlength=len(total))
+            for width, ids in zip(batch["width"].to_pylist(), batch["ids"]):
+                own = np.bincount(np.frombuffer(ids.as_buffer(), dtype=f"<u{width}"), minlength=len(total))
                 own[: len(total)] += total
                 total = own
         found = np.flatnonzero(total)
         yield pa.record_batch({"id": pa.array(found, pa.int64()), "n": pa.array(total[found], pa.int64())})
 
-    return encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return encoded.select("width", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def _frequencies(spark: SparkSession, path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +91,7 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
         def packed() -> pa.RecordBatch:
             nonlocal start
             full = [row for row in rows if row[0]]
-            sequences = [np.concatenate(ids) for _, ids in full]
+            sequences = [np.concatenate(ids, dtype=np.uint32) for _, ids in full]
             sizes = [len(s) for s in sequences]
             starts = start + np.cumsum([0, *sizes])
             start = int(starts[-1])
@@ -100,7 +107,7 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
             )
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
+            for doc_id, width, ids in zip(*(batch[name].to_pylist() for name in ("doc_id", "width", "ids"))):
                 if open_ids >= SEGMENT_IDS:
                     if waiting >= TOGETHER:
                         yield packed()
@@ -108,9 +115,9 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
                     rows.append(([], []))
                     open_ids = 0
                 rows[-1][0].append(doc_id)
-                rows[-1][1].append(np.frombuffer(ids, dtype="<u4"))
-                open_ids += len(ids) // 4
-                waiting += len(ids) // 4
+                rows[-1][1].append(np.frombuffer(ids, dtype=f"<u{width}"))
+                open_ids += len(ids) // width
+                waiting += len(ids) // width
         if waiting:
             yield packed()
 

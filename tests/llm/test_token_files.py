@@ -106,6 +106,17 @@ def test_files_of_many_segments(spark, scratch_dir, vocabulary_dir, monkeypatch)
     check_files(spark, documents, f"{scratch_dir}/many", os.path.join(vocabulary_dir, "byte_bpe_50k.json"))
 
 
+@pytest.mark.parametrize(("end_id", "width"), [(0, 2), (65_535, 2), (65_536, 4)])
+def test_ids_are_moved_in_the_bytes_that_they_need(spark, vocabulary_dir, scratch_dir, end_id, width):
+    vocabulary = os.path.join(vocabulary_dir, "byte_bpe_50k.json")
+    documents = spark.createDataFrame([(1, "alpha beta"), (2, None)], "doc_id long, text string")
+    moved = token_files._encoded(documents, vocabulary, end_id).collect()
+    assert [r["width"] for r in moved] == [width, width] and len(moved[1]["ids"]) == width
+    token_files.write_token_files(documents, f"{scratch_dir}/end-{end_id}", vocabulary, end_id)
+    for r in token_files.read_token_files(spark, f"{scratch_dir}/end-{end_id}").collect():
+        assert np.frombuffer(r["ids"], dtype="<u4")[-1] == end_id
+
+
 def test_empty_table(spark, empty_documents, scratch_dir, vocabulary_dir):
     folder = f"{scratch_dir}/none"
     token_files.write_token_files(empty_documents, folder, os.path.join(vocabulary_dir, "byte_bpe_50k.json"))
